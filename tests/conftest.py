@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from eventflow.session import configure
+from eventflow.session import configure, ship_package
 
 
 def data_root() -> str:
@@ -26,6 +26,7 @@ def spark():
     )
     s.sparkContext.setLogLevel("ERROR")
     configure(s)
+    ship_package(s)
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventflow-test-ckpt-"))
     yield s
