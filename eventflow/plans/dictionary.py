@@ -10,7 +10,7 @@ from eventflow.functions.time import epoch_ms, window_start
 from eventflow.operators import lookups, running
 from eventflow.operators.routing import key_skew, route_by_id
 from eventflow.plans.sql_common import UPDATES
-from eventflow.session import work_dir
+from eventflow.session import job, work_dir
 from eventflow.sources import files
 from eventflow.sources.tables import read_table
 
@@ -27,6 +27,7 @@ def parsed_updates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def parse_dict_updates(spark: SparkSession, root: str) -> DataFrame:
     """Typed dictionary updates with a validity flag, one row per input row."""
     return parsed_updates(spark, root)
@@ -52,6 +53,7 @@ def probes(spark: SparkSession, root: str) -> DataFrame:
 
 # --- lookups -----------------------------------------------------------------
 
+@job
 def code_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each probe with the latest earlier dictionary name of its code:
     ``seq, code, name, matched`` (default ``not match``)."""
@@ -83,6 +85,7 @@ FROM scan WHERE NOT is_u
 """
 
 
+@job
 def code_lookup_ttl(spark: SparkSession, root: str, ttl_ms: int = 100_000) -> DataFrame:
     """Lookup where a value lives ``ttl_ms`` after its latest write:
     ``seq, code, name, status`` (hit, expired or miss; default ``no match``)."""
@@ -101,6 +104,7 @@ FROM scan WHERE NOT is_u
 """
 
 
+@job
 def code_lookup_salted(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     """``code_lookup`` with probes salted into ``n`` keys per code:
     ``seq, code, name, matched, salt`` (default ``not match!``)."""
@@ -109,6 +113,7 @@ def code_lookup_salted(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     )
 
 
+@job
 def dict_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Lookup results and dictionary updates in one stream:
     ``kind, seq, code, text``."""
@@ -126,6 +131,7 @@ SELECT 'update', seq, code, '(' || code || ',' || name || ')' FROM """ + UPDATES
 """
 
 
+@job
 def dict_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """After every update, every current entry: ``upd_seq, code, name, text``."""
     return lookups.snapshots(valid_updates(spark, root))
@@ -141,6 +147,7 @@ FROM u JOIN v ON v.from_seq <= u.seq AND (v.to_seq IS NULL OR u.seq < v.to_seq)
 """
 
 
+@job
 def code_counts_per_window(spark: SparkSession, root: str, size_ms: int = 10_000,
                            offset_ms: int = 2_000) -> DataFrame:
     """Enriched probes per name and tumbling window of probe time:
@@ -167,11 +174,13 @@ def polls(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dict_polls", "path", "poll", "polled_at", "content")
 
 
+@job
 def dict_file_changes(spark: SparkSession, root: str) -> DataFrame:
     """All lines of each changed file version: ``path, poll, line_no, line``."""
     return files.dict_file_changes(polls(spark, root))
 
 
+@job
 def dict_file_changes_resumable(spark: SparkSession, root: str, cut: int = 90) -> DataFrame:
     """``dict_file_changes`` run twice: over the polls before ``cut``, then,
     after a restart from the manifest, over all polls.  Returns the emitted
@@ -192,6 +201,7 @@ def update_log(spark: SparkSession, root: str) -> DataFrame:
     return files.update_log(lines).select("path", "poll", "polled_at", "line_no", "code", "name")
 
 
+@job
 def dict_polls_to_update_log(spark: SparkSession, root: str) -> DataFrame:
     """The update log appended to a change-log table and read back."""
     path = work_dir(spark, "update-log")
@@ -199,6 +209,7 @@ def dict_polls_to_update_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@job
 def code_lookup_broadcast(spark: SparkSession, root: str) -> DataFrame:
     """Probes enriched from the dictionary polled from files, replicated to
     every task: ``seq, code, name, matched``."""
@@ -210,6 +221,7 @@ def code_lookup_broadcast(spark: SparkSession, root: str) -> DataFrame:
 
 # --- probes ------------------------------------------------------------------
 
+@job
 def probe_code_skew(spark: SparkSession, root: str) -> DataFrame:
     """Probes per code with share and rank: ``code, probes, share, rank``."""
     return key_skew(read_table(spark, root, "code_probes", "code"), "code")
@@ -222,6 +234,7 @@ FROM code_probes GROUP BY code
 """
 
 
+@job
 def route_probes_by_salt(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     """Probes laid out in ``n`` partitions, partition i holding salt
     ``seq mod n`` = i: ``seq, code, salt``."""
@@ -235,6 +248,7 @@ SELECT seq, code, CAST(((seq % 8) + 8) % 8 AS INTEGER) AS salt FROM code_probes
 """
 
 
+@job
 def keyed_state_counter(spark: SparkSession, root: str) -> DataFrame:
     """Per code, the running probe count after every probe: ``seq, code, count``."""
     rows = read_table(spark, root, "code_probes", "seq", "code").filter(F.col("code").isNotNull())

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.operators import windows
-from eventflow.session import work_dir
+from eventflow.session import job, work_dir
 from eventflow.sinks import files as sinks
 from eventflow.sources.tables import read_table, stream_table
 from eventflow.streaming.ingest import ingest_to_parquet
 
 
+@job
 def minute_bucket_text_output(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
     """Text lines written under ``minute=yyyyMMddHHmm`` folders of their
     arrival time and read back: ``minute, value``."""
@@ -22,6 +23,7 @@ def minute_bucket_text_output(spark: SparkSession, root: str, zone: str = "UTC")
     return sinks.read_text_buckets(spark, out, parts=("minute",)).select("minute", "value")
 
 
+@job
 def hourly_text_output(spark: SparkSession, root: str, zone: str = "Asia/Shanghai",
                        rows_per_file: int = 1000) -> DataFrame:
     """Text lines in hourly folders of ``zone``, files rolled every
@@ -41,6 +43,7 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
+@job
 def hourly_parquet_output(spark: SparkSession, root: str, zone: str = "Asia/Shanghai",
                           codec: str = "snappy") -> DataFrame:
     """Lines as records ``(name = line, age = 20)`` streamed into hourly
@@ -75,6 +78,7 @@ def write_sessions(sessions: DataFrame, path: str) -> None:
     sinks.write_partitioned_parquet(rows, path, ["hour"])
 
 
+@job
 def sensor_sessions_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Dynamic-gap sensor sessions stored as hourly Parquet (written twice to
     show the rerun is idempotent) and read back."""
@@ -96,6 +100,7 @@ INGEST_SCHEMA = T.StructType([
 ])
 
 
+@job
 def resumable_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Text lines streamed into a Parquet table through a checkpointed file
     sink (exactly once across restarts) and read back: ``seq, value``."""

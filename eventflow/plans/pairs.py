@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import joins, running
+from eventflow.session import job
 from eventflow.sources.tables import read_table
 
 
@@ -13,6 +14,7 @@ def pair_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pair_lines", "seq", "side", "value")
 
 
+@job
 def pair_join(spark: SparkSession, root: str) -> DataFrame:
     """Every (left, right) pair of equal lines:
     ``left_seq, right_seq, value, text``."""
@@ -26,6 +28,7 @@ WHERE l.side = 'left' AND r.side = 'right'
 """
 
 
+@job
 def pair_join_cumulative(spark: SparkSession, root: str) -> DataFrame:
     """On each arrival of a line, all pairs of that line so far:
     ``trigger_seq, left_seq, right_seq, value``."""
@@ -40,6 +43,7 @@ JOIN pair_lines r ON r.value = t.value AND r.side = 'right' AND r.seq <= t.seq
 """
 
 
+@job
 def running_concat(spark: SparkSession, root: str) -> DataFrame:
     """Keyed by the whole line: after every line, the key's lines so far
     joined by TAB: ``seq, value, concat``."""

@@ -9,6 +9,7 @@ from eventflow.functions.parse import name_value, phone_ok
 from eventflow.operators import running
 from eventflow.operators.routing import with_route
 from eventflow.plans.sql_common import SCORES
+from eventflow.session import job
 from eventflow.sources.tables import read_table
 
 
@@ -27,6 +28,7 @@ def parsed_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def parse_score_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed score lines with a validity flag, one row per input line."""
     return parsed_scores(spark, root)
@@ -46,6 +48,7 @@ def _extremes(spark, root):
     return running.running_extremes(_valid(spark, root), "grp", "value", "name")
 
 
+@job
 def score_running_min(spark: SparkSession, root: str) -> DataFrame:
     """Minimum so far per group, labelled with the group's first line."""
     return _extremes(spark, root).select(
@@ -53,6 +56,7 @@ def score_running_min(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def score_running_max(spark: SparkSession, root: str) -> DataFrame:
     """Maximum so far per group, labelled with the group's first line."""
     return _extremes(spark, root).select(
@@ -60,6 +64,7 @@ def score_running_max(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def score_running_min_by(spark: SparkSession, root: str) -> DataFrame:
     """The earliest line holding the group's minimum so far."""
     return _extremes(spark, root).select(
@@ -67,6 +72,7 @@ def score_running_min_by(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def score_running_max_by(spark: SparkSession, root: str) -> DataFrame:
     """The earliest line holding the group's maximum so far."""
     return _extremes(spark, root).select(
@@ -99,6 +105,7 @@ FROM (SELECT seq, grp, max({{'value': value, 'neg': -seq, 'name': name}}) OVER (
 """
 
 
+@job
 def score_final_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Per group: final min and max with the earliest lines holding them,
     the first line and the number of valid lines."""
@@ -124,6 +131,7 @@ def phones(spark: SparkSession, root: str) -> DataFrame:
     return with_route(rows, phone_ok("value"))
 
 
+@job
 def phone_split(spark: SparkSession, root: str) -> DataFrame:
     """Each phone number with ``valid`` (11 UTF-16 units, prefix 138, 178 or
     137); ``valid`` and ``~valid`` are the two outputs of one read."""

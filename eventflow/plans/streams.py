@@ -17,7 +17,7 @@ from eventflow.functions.parse import phone_ok
 from eventflow.functions.text import space_tokens
 from eventflow.operators import lookups, tokens, windows
 from eventflow.plans import dictionary
-from eventflow.session import work_dir
+from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
 from eventflow.streaming import carry, replay, stateful
 from eventflow.streaming.replay import BATCH_ROWS
@@ -46,6 +46,7 @@ def _foreach(df: DataFrame, handler, checkpoint: str, mode: str = "append"):
     )
 
 
+@job
 def stream_word_count(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Word counts kept as checkpointed aggregate state.  Each micro-batch
     appends the counts it changed (update mode) to a change table keyed by
@@ -66,6 +67,7 @@ def stream_word_count(spark: SparkSession, root: str, rows_per_batch: int = BATC
     return latest.select("word", F.col("_l.count").alias("count"))
 
 
+@job
 def stream_running_word_count(spark: SparkSession, root: str,
                               rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Per-token running word counts on a stream, the count per word kept in
@@ -79,6 +81,7 @@ def stream_running_word_count(spark: SparkSession, root: str,
     return spark.read.parquet(f"{base}/out")
 
 
+@job
 def stream_phone_split(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Phone numbers routed to a valid and an invalid sink from one read of
     each micro-batch; returns both sinks read back with ``valid``."""
@@ -116,6 +119,7 @@ def _readings(spark, root):
     return read_table(spark, root, "readings", "seq", "event_ms", "sensor", "n")
 
 
+@job
 def stream_sessions(spark: SparkSession, root: str, delay: str = "300 seconds",
                     rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Dynamic-gap sessions with Spark's session windows under a watermark,
@@ -149,6 +153,7 @@ def stream_sessions(spark: SparkSession, root: str, delay: str = "300 seconds",
     return spark.read.parquet(f"{base}/out")
 
 
+@job
 def stream_window_rows_on_close(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Readings emitted with their 10 s window when it closes under the
     per-row ascending watermark; rows of closed windows are dropped."""
@@ -162,6 +167,7 @@ def stream_window_rows_on_close(spark: SparkSession, root: str, rows_per_batch:
     )
 
 
+@job
 def stream_late_split(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Readings classified against 2 s windows with 1 s lateness on a
     stream; accepted and too-late sinks read back together."""
@@ -174,6 +180,7 @@ def stream_late_split(spark: SparkSession, root: str, rows_per_batch: int = BATC
     return acc.unionByName(late)
 
 
+@job
 def stream_count_window(spark: SparkSession, root: str, size: int = 3,
                         rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Per sensor count windows of three readings, the incomplete window
@@ -199,6 +206,7 @@ def dictionary_line(spark: SparkSession, root: str) -> DataFrame:
     return upd.unionByName(prb)
 
 
+@job
 def stream_code_lookup_ttl(spark: SparkSession, root: str, ttl_ms: int = 100_000,
                            rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Enrichment with a 100 s time-to-live on a stream of updates and
@@ -210,6 +218,7 @@ def stream_code_lookup_ttl(spark: SparkSession, root: str, ttl_ms: int = 100_000
     return spark.read.parquet(f"{base}/out")
 
 
+@job
 def stream_dict_refresh_lookup(spark: SparkSession, root: str,
                                rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Probes enriched against a dictionary table that each micro-batch
@@ -233,6 +242,7 @@ def stream_dict_refresh_lookup(spark: SparkSession, root: str,
     return spark.read.parquet(f"{base}/out").select("seq", "code", "name", "matched")
 
 
+@job
 def stream_pair_join(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Two line streams joined on equal values with both sides kept in
     join state; each pair is emitted once:

@@ -9,6 +9,7 @@ from eventflow.functions.time import epoch_ms, window_start
 from eventflow.functions.text import space_tokens
 from eventflow.operators import tokens, windows
 from eventflow.plans.sql_common import TOKENS
+from eventflow.session import job
 from eventflow.sources.tables import read_table
 from eventflow.sources.topic import topic_records
 
@@ -17,6 +18,7 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "text_lines", "seq", "received_at", "value")
 
 
+@job
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Count of every word over all text lines: ``word, count``."""
     return tokens.word_count(read_table(spark, root, "text_lines", "value"))
@@ -29,6 +31,7 @@ GROUP BY word
 """
 
 
+@job
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every token of every line with its 0-based position: ``seq, pos, word``."""
     return tokens.tokenize(read_table(spark, root, "text_lines", "seq", "value"))
@@ -40,6 +43,7 @@ FROM (SELECT seq, {TOKENS} AS t FROM text_lines)
 """
 
 
+@job
 def running_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Per token, in (seq, pos) order, the count of its word so far."""
     return tokens.running_word_count(read_table(spark, root, "text_lines", "seq", "value"))
@@ -53,6 +57,7 @@ FROM ({TOKENIZE_LINES_SQL})
 """
 
 
+@job
 def word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-counts",
                         n: int = 3) -> DataFrame:
     """Running word counts as producer records: key ``word``, value
@@ -68,6 +73,7 @@ def word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-count
     return recs.select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition")
 
 
+@job
 def word_count_per_window(spark: SparkSession, root: str, size_ms: int = 10_000,
                           offset_ms: int = 2_000) -> DataFrame:
     """Words per tumbling window of arrival time:
@@ -91,6 +97,7 @@ GROUP BY ws, word
 """
 
 
+@job
 def count_window_all_concat(spark: SparkSession, root: str, size: int = 2) -> DataFrame:
     """Each two consecutive lines of the whole stream concatenated:
     ``window_no, first_seq, value``."""

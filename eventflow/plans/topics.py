@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from eventflow.functions.text import utf8_text
 from eventflow.operators import tokens
-from eventflow.session import work_dir
+from eventflow.session import job, work_dir
 from eventflow.sinks import files as sinks
 from eventflow.sources import topic as topics
 from eventflow.sources.tables import read_table, stream_table
@@ -21,6 +21,7 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "topic_records", *RECORD_COLUMNS)
 
 
+@job
 def read_topic_strings(spark: SparkSession, root: str, topic: str = "app-lines",
                        start="earliest") -> DataFrame:
     """Records of one topic from ``start`` as strings:
@@ -28,6 +29,7 @@ def read_topic_strings(spark: SparkSession, root: str, topic: str = "app-lines",
     return topics.decode_records(topics.from_start(records(spark, root), topic, start))
 
 
+@job
 def topic_word_count(spark: SparkSession, root: str, topic: str = "app-lines",
                      start="earliest") -> DataFrame:
     """Word counts over the decoded payloads of one topic: ``word, count``."""
@@ -35,6 +37,7 @@ def topic_word_count(spark: SparkSession, root: str, topic: str = "app-lines",
     return tokens.word_count(recs.select(utf8_text("value").alias("value")))
 
 
+@job
 def parse_json_records(spark: SparkSession, root: str, topic: str = "app-events") -> DataFrame:
     """JSON keys and values of one topic parsed, rejects flagged:
     ``topic, partition, offset, status, key_id, user, k, act, note, raw``."""
@@ -42,6 +45,7 @@ def parse_json_records(spark: SparkSession, root: str, topic: str = "app-events"
     return parsed.drop("timestamp")
 
 
+@job
 def topic_lines_to_hourly_text(spark: SparkSession, root: str, topic: str = "app-lines",
                                zone: str = "Asia/Shanghai") -> DataFrame:
     """Archive one topic's payloads as hourly text folders by record time,
@@ -85,6 +89,7 @@ def land_json_records(parsed: DataFrame, main_path: str, quarantine_path: str) -
     sinks.write_partitioned_parquet(bad, quarantine_path, ["hour"])
 
 
+@job
 def topic_json_to_parquet_with_quarantine(spark: SparkSession, root: str,
                                           topic: str = "app-events") -> DataFrame:
     """Parsed JSON records landed in hourly Parquet, rejects quarantined.

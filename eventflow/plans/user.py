@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from eventflow.operators import user, windows
 from eventflow.plans import dictionary
 from eventflow.plans.streams import _to_parquet, dictionary_line
-from eventflow.session import work_dir
+from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
 from eventflow.streaming import replay
 from eventflow.streaming.replay import BATCH_ROWS
@@ -28,6 +28,7 @@ def split_on_space(line: str) -> list[str]:
     return parts
 
 
+@job
 def udf_tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     """Tokens from a user function applied per line: ``seq, pos, word``."""
     rows = read_table(spark, root, "text_lines", "seq", "value")
@@ -54,6 +55,7 @@ def tokenize_batch(pdf: pd.DataFrame, task: int, resource) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["seq", "pos", "word", "task"])
 
 
+@job
 def udf_partition_setup_tokenize(spark: SparkSession, root: str) -> DataFrame:
     """Tokens from a per-task transform with set-up and clean-up around it,
     each row tagged with the producing task: ``seq, pos, word, task``."""
@@ -78,6 +80,7 @@ def append_line(key, row, state):
     return [(row["seq"], row["value"], text)], (text,)
 
 
+@job
 def keyed_process_running_concat(spark: SparkSession, root: str,
                                  rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Per line key, user logic over keyed state appends each arrival and
@@ -108,6 +111,7 @@ def dictionary_or_probe(code, row, state):
     return [(row["seq"], code, state[0], True)], state
 
 
+@job
 def coprocess_code_lookup(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Updates and probes connected on one time line, sharing keyed state:
     ``seq, code, name, matched``."""
@@ -131,6 +135,7 @@ SUM_N = user.UserAggregate(
 )
 
 
+@job
 def udaf_session_sum(spark: SparkSession, root: str) -> DataFrame:
     """A user aggregate (create, add, merge, result) summing n per
     dynamic-gap session: ``sensor, session_start, session_end, n_sum``."""
@@ -159,6 +164,7 @@ def emit_rows_with_window(key, rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["seq", "sensor", "event_ms", "window_start", "window_end"]]
 
 
+@job
 def window_function_rows(spark: SparkSession, root: str) -> DataFrame:
     """A user function over the full contents of each sensor's 10 s window
     (offset 2 s): ``seq, sensor, event_ms, window_start, window_end``."""

@@ -8,6 +8,7 @@ adaptive execution); ``work_dir`` finds the shared folder named by
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -78,3 +79,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     sc._eventflow_shipped = True
+
+
+def job(fn):
+    """Mark ``fn(spark, root, ...)`` as a named job: before it plans
+    anything, apply ``configure`` and make the package importable by the
+    session's Python workers."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs):
+        configure(spark)
+        ship_package(spark)
+        return fn(spark, root, *args, **kwargs)
+
+    return run
