@@ -15,14 +15,25 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows per micro-batch when replaying a table.
 BATCH_ROWS = 1 << 20
 
+# Chunk number column of the staged copy.
+CHUNK = "_chunk"
+
 
 def stage_chunks(df: DataFrame, order_col: str, folder: str, rows_per_batch: int = BATCH_ROWS) -> int:
     """Write ``df`` as consecutive ranges of ``order_col``, one file each, in
-    order; returns the number of chunks."""
+    order; returns the number of chunks.
+
+    The input is read once: every row is written to the partition folder of
+    its chunk under ``folder + "-staged"``.  Each chunk is then copied, in
+    order, as one file into ``folder``; partition pruning makes each copy
+    read only its own chunk, so the whole staging costs two passes over the
+    data whatever the number of chunks.
+    """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     if stats.n == 0:
@@ -30,9 +41,14 @@ def stage_chunks(df: DataFrame, order_col: str, folder: str, rows_per_batch: int
         return 0
     chunks = max(1, math.ceil(stats.n / rows_per_batch))
     width = max(1, math.ceil((stats.hi - stats.lo + 1) / chunks))
+    staged = f"{folder.rstrip('/')}-staged"
+    chunk = F.floor((F.col(order_col) - F.lit(stats.lo)) / F.lit(width)).cast("long")
+    df.withColumn(CHUNK, chunk).write.partitionBy(CHUNK).parquet(staged)
+    spark = df.sparkSession
+    schema = T.StructType([*df.schema.fields, T.StructField(CHUNK, T.LongType())])
+    present = spark.read.schema(schema).parquet(staged)
     for i in range(chunks):
-        lo, hi = stats.lo + i * width, stats.lo + (i + 1) * width
-        part = df.filter((F.col(order_col) >= lo) & (F.col(order_col) < hi))
+        part = present.filter(F.col(CHUNK) == i).drop(CHUNK)
         part.coalesce(1).write.mode("append").parquet(folder)
     return chunks
 
