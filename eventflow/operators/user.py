@@ -106,12 +106,18 @@ def aggregate(df: DataFrame, keys: list[str], value: str, agg: UserAggregate,
     return partial.groupBy(*keys).applyInPandas(finish, result_schema)
 
 
-def per_window(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+def per_window(df: DataFrame, keys: list[str],
+               fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                schema: T.StructType) -> DataFrame:
-    """Run ``fn(key, rows) -> rows`` over the full contents of each group of
-    ``keys`` (a key and its window); each group is one window's rows."""
+    """Run ``fn(key, batches) -> batches`` over the full contents of each
+    group of ``keys`` (a key and its window).
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(key, pdf)
+    The group's rows reach ``fn`` as an iterator of Arrow-sized pandas
+    batches rather than one frame, so a window of a hot key is streamed
+    through its task instead of being held in memory at once.
+    """
+
+    def run(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from fn(key, batches)
 
     return df.groupBy(*keys).applyInPandas(run, schema)

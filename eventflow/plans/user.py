@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,9 +161,10 @@ WINDOW_ROWS = T.StructType([
 ])
 
 
-def emit_rows_with_window(key, rows: pd.DataFrame) -> pd.DataFrame:
+def emit_rows_with_window(key, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Example whole-window function: re-emit every row with its window."""
-    return rows[["seq", "sensor", "event_ms", "window_start", "window_end"]]
+    for rows in batches:
+        yield rows[["seq", "sensor", "event_ms", "window_start", "window_end"]]
 
 
 @job
