@@ -68,15 +68,20 @@ class UserAggregate:
     result_type: T.DataType
 
 
+def _group_key(values) -> tuple:
+    """A hashable group key; pandas nulls (None or NaN) become None."""
+    return tuple(None if v is None or v != v else v for v in values)
+
+
 def aggregate(df: DataFrame, keys: list[str], value: str, agg: UserAggregate,
               out: str) -> DataFrame:
     """Apply a user aggregate per group with map-side partial aggregation.
 
     Each task folds its rows into one accumulator per group (create + add),
-    the accumulators are shuffled by group, and each group merges its
-    accumulators (one per task that saw it) and takes the result.  The
-    shuffle carries accumulators, not rows, so a hot group costs one row
-    per task.
+    the accumulators are hash-partitioned by group, and each task of the
+    final stage merges the accumulators of its groups in a dictionary, as a
+    hash aggregate does.  The shuffle carries accumulators, not rows, so a
+    hot group costs one row per task.
     """
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("_acc", agg.acc_type)])
@@ -84,26 +89,26 @@ def aggregate(df: DataFrame, keys: list[str], value: str, agg: UserAggregate,
     def fold(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                k = tuple(getattr(row, c) for c in keys)
-                acc = accs[k] if k in accs else agg.create()
-                accs[k] = agg.add(acc, getattr(row, value))
+            for *k, v in pdf[[*keys, value]].itertuples(index=False, name=None):
+                k = _group_key(k)
+                accs[k] = agg.add(accs[k] if k in accs else agg.create(), v)
         if accs:
-            rows = [list(k) + [a] for k, a in accs.items()]
-            yield pd.DataFrame(rows, columns=[*keys, "_acc"])
+            yield pd.DataFrame([[*k, a] for k, a in accs.items()], columns=[*keys, "_acc"])
 
-    partial = df.select(*keys, value).mapInPandas(fold, partial_schema)
     result_schema = T.StructType(key_fields + [T.StructField(out, agg.result_type)])
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for a in pdf["_acc"].tolist():
-            acc = agg.merge(acc, a)
-        head = pdf.iloc[0]
-        return pd.DataFrame([[head[k] for k in keys] + [agg.result(acc)]],
-                            columns=[*keys, out])
+    def finish(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        accs: dict = {}
+        for pdf in batches:
+            for *k, a in pdf.itertuples(index=False, name=None):
+                k = _group_key(k)
+                accs[k] = agg.merge(accs[k] if k in accs else agg.create(), a)
+        if accs:
+            yield pd.DataFrame([[*k, agg.result(a)] for k, a in accs.items()],
+                               columns=[*keys, out])
 
-    return partial.groupBy(*keys).applyInPandas(finish, result_schema)
+    partial = df.select(*keys, value).mapInPandas(fold, partial_schema)
+    return partial.repartition(*keys).mapInPandas(finish, result_schema)
 
 
 def per_window(df: DataFrame, keys: list[str],

@@ -6,12 +6,12 @@ the two-level prefix scan, so a hot sensor is processed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.text import as_col
 from eventflow.functions.time import window_start
-from eventflow.operators.prefix import Agg, block_of, prefix_scan
+from eventflow.operators.prefix import BLOCK, Agg, block_of, prefix_scan
 
 
 def tumble(df: DataFrame, t_col: str, size_ms: int, offset_ms: int = 0) -> DataFrame:
@@ -28,6 +28,52 @@ def reading_gap(n) -> Column:
     return F.when(as_col(n) % 10 == 0, F.lit(5000)).otherwise(F.lit(2000)).cast("long")
 
 
+def _local_starts(df: DataFrame, key: str, t_col: str, gap: Column, order_tiebreak: str,
+                  block_size: int | None) -> DataFrame:
+    """Rows with ``_end`` (``t + gap``), their block, and two in-block
+    running values over rows ordered by ``(t, order_tiebreak)``: ``_L``, the
+    largest end of earlier rows of the block, and ``_M``, the latest time at
+    or before the row where ``t > _L`` (a session start if the block were
+    the whole key).  Both windows share one partitioning and sort."""
+    t = F.col(t_col).cast("long")
+    rows = df.withColumn("_end", t + gap).withColumn(BLOCK, block_of(df, t_col, block_size))
+    w = Window.partitionBy(key, BLOCK).orderBy(F.col(t_col), F.col(order_tiebreak))
+    rows = rows.withColumn(
+        "_L", F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    start = F.when(F.col("_L").isNull() | (t > F.col("_L")), t)
+    return rows.withColumn("_M", F.max(start).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _session_carry(blocks: DataFrame, key: str) -> DataFrame:
+    """Per ``(key, block)`` from ``_bend`` (largest end in the block) and
+    ``_mlast`` (its last local start): ``_C``, the largest end of all
+    earlier blocks, and ``_S``, the session start carried into the block.
+
+    A local start in a block is a session start exactly when it lies past
+    ``_C``; since times rise within a key, the latest such start of an
+    earlier block is the carried session start.  This table has one row per
+    key and block, so scanning it per key is cheap.
+    """
+    w = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    c = blocks.withColumn("_C", F.max("_bend").over(w))
+    real = F.when(
+        F.col("_mlast").isNotNull() & (F.col("_C").isNull() | (F.col("_mlast") > F.col("_C"))),
+        F.col("_mlast"),
+    )
+    return c.withColumn("_A", real).withColumn("_S", F.max("_A").over(w)).select(
+        key, BLOCK, "_C", "_S"
+    )
+
+
+def _global_start() -> Column:
+    """Session start from the local start ``_M`` and the block carry."""
+    return F.when(
+        F.col("_M").isNotNull() & (F.col("_C").isNull() | (F.col("_M") > F.col("_C"))),
+        F.col("_M"),
+    ).otherwise(F.col("_S"))
+
+
 def sessionize(
     df: DataFrame,
     key: str,
@@ -40,38 +86,43 @@ def sessionize(
 
     Each row opens ``[t, t + gap)``; overlapping or touching intervals of a
     key merge transitively.  A row starts a session when its ``t`` is past
-    every earlier interval end (a running maximum over rows ordered by
-    time); its session start is the latest start at or before it (a second
-    running maximum).  Adds ``session_start`` and ``_end`` (``t + gap``).
+    every earlier interval end of its key; its session start is the latest
+    start at or before it.  Rows are cut into blocks of time per key and
+    each block is scanned once in its own window partition (see
+    ``_local_starts``); a per-block carry (see ``_session_carry``) turns the
+    local starts into global ones, so a hot key is spread over many tasks.
+    Adds ``session_start`` and ``_end`` (``t + gap``).
     """
-    rows = df.withColumn("_end", F.col(t_col).cast("long") + gap)
-    order = [F.col(t_col), F.col(order_tiebreak)]
-    blk = block_of(rows, t_col, block_size)
-    reach = prefix_scan(
-        rows, [key], order, [Agg("_reach", "max", F.col("_end"))],
-        block=blk, include_current=False,
+    rows = _local_starts(df, key, t_col, gap, order_tiebreak, block_size)
+    blocks = rows.groupBy(key, BLOCK).agg(
+        F.max("_end").alias("_bend"), F.max("_M").alias("_mlast")
     )
-    starts = reach.withColumn(
-        "_start_t",
-        F.when(
-            F.col("_reach").isNull() | (F.col(t_col) > F.col("_reach")), F.col(t_col).cast("long")
-        ),
-    ).drop("_reach")
-    return prefix_scan(
-        starts, [key], order, [Agg("session_start", "max", F.col("_start_t"))],
-        block=blk,
-    ).drop("_start_t")
+    joined = rows.join(_session_carry(blocks, key), [key, BLOCK])
+    return joined.select(*df.columns, _global_start().alias("session_start"), "_end")
 
 
 def session_sums(
     df: DataFrame, key: str, t_col: str, gap: Column, value: str, block_size: int | None = None
 ) -> DataFrame:
-    """Sessions per key: ``key, session_start, session_end, n_sum, rows``."""
-    s = sessionize(df, key, t_col, gap, block_size=block_size)
-    return s.groupBy(key, "session_start").agg(
-        F.max("_end").alias("session_end"),
-        F.sum(F.col(value).cast("long")).alias("n_sum"),
-        F.count(F.lit(1)).alias("rows"),
+    """Sessions per key: ``key, session_start, session_end, n_sum, rows``.
+
+    Rows first collapse into their local sessions (one row per key, block
+    and local start, aggregated where the window left them, with no further
+    shuffle); only those partial sessions meet the block carry and are
+    merged into global sessions.
+    """
+    rows = _local_starts(df, key, t_col, gap, "seq", block_size)
+    local = rows.groupBy(key, BLOCK, "_M").agg(
+        F.max("_end").alias("_e"),
+        F.sum(F.col(value).cast("long")).alias("_n"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    blocks = local.groupBy(key, BLOCK).agg(F.max("_e").alias("_bend"), F.max("_M").alias("_mlast"))
+    joined = local.join(_session_carry(blocks, key), [key, BLOCK])
+    return joined.groupBy(key, _global_start().alias("session_start")).agg(
+        F.max("_e").alias("session_end"),
+        F.sum("_n").alias("n_sum"),
+        F.sum("_rows").alias("rows"),
     )
 
 
