@@ -62,6 +62,35 @@ def code_name(line, sep: str = "\t") -> Column:
     )
 
 
+def delimited(line, sep: str, schema: list[tuple[str, str]]) -> Column:
+    """Parse a delimited line into typed fields: struct(*fields, valid).
+
+    ``schema`` lists ``(name, type)`` for the leading fields, e.g.
+    ``[("t", "long"), ("key", "string"), ("n", "int")]`` for
+    ``ms TAB key TAB n``.  Trailing empty fields are dropped and further
+    fields ignored.  Integer fields must be exactly an optionally signed
+    decimal number in range (no padding), as Java's ``parseInt`` and
+    ``parseLong`` demand.  The row is valid when every listed field is
+    present and converts; otherwise every field is null.
+    """
+    parts = fields(line, sep)
+    typed = []
+    for i, (name, kind) in enumerate(schema):
+        raw = F.get(parts, i)
+        if kind in ("int", "long", "bigint", "short", "smallint", "tinyint", "byte"):
+            value = F.when(raw.rlike(INT_TEXT), raw.try_cast(kind))
+        elif kind == "string":
+            value = raw
+        else:
+            value = raw.try_cast(kind)
+        typed.append((name, value))
+    ok = as_col(line).isNotNull() & (F.size(parts) >= len(schema))
+    for _, value in typed:
+        ok = ok & value.isNotNull()
+    ok = F.coalesce(ok, F.lit(False))
+    return F.struct(*[F.when(ok, v).alias(n) for n, v in typed], ok.alias("valid"))
+
+
 def utf16_length(text) -> Column:
     """Length in UTF-16 code units (characters beyond the BMP count twice)."""
     text = as_col(text)

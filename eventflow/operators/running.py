@@ -9,10 +9,11 @@ per key use a plain ``groupBy().agg()``; the last running row equals it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.prefix import Agg, block_of, prefix_scan
+from eventflow.operators.prefix import BLOCK, Agg, block_of, prefix_scan
 
 
 def _order_cols(order_by) -> list[Column]:
@@ -128,3 +129,105 @@ def running_repeat_concat(
         *df.columns,
         F.array_join(F.array_repeat(F.col(key), F.col("_k").cast("int")), sep).alias(out),
     )
+
+
+def running_concat(
+    df: DataFrame, key: str, value: str, order_by="seq", sep: str = "\t", out: str = "concat",
+    block_size: int | None = None,
+) -> DataFrame:
+    """Running concatenation of ``value`` per ``key``, joined by ``sep``,
+    after every row (null values add nothing; null until the key has a
+    value).
+
+    Within each ``(key, block)`` the prefix is a windowed ``collect_list``;
+    each block's whole text is carried to later blocks of the key through a
+    per-key scan of the block totals, one row per key and block.  The output
+    is quadratic in a key's rows by definition; the work per task is not.
+    """
+    order = _order_cols(order_by)
+    first = _first_name(order_by)
+    d = df.withColumn(BLOCK, block_of(df, first, block_size))
+    part = [key, BLOCK]
+    w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    seen = F.collect_list(F.col(value)).over(w_in)
+    win = d.withColumn("_loc", F.when(F.size(seen) > 0, F.array_join(seen, sep)))
+
+    ordered = F.filter(
+        F.sort_array(F.collect_list(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)],
+                                             F.col(value).alias("v")))),
+        lambda x: x["v"].isNotNull(),
+    )
+    totals = d.groupBy(*part).agg(ordered.alias("_rows")).select(
+        *part, F.when(F.size("_rows") > 0, F.array_join(F.col("_rows.v"), sep)).alias("_tot")
+    )
+    w_out = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.collect_list("_tot").over(w_out)
+    carry = totals.select(*part, F.when(F.size(before) > 0, F.array_join(before, sep)).alias("_car"))
+    joined = win.join(carry, part, "inner")
+    both = F.when(F.col("_car").isNull() & F.col("_loc").isNull(), F.lit(None).cast("string"))
+    return joined.select(
+        *df.columns, both.otherwise(F.concat_ws(sep, "_car", "_loc")).alias(out)
+    )
+
+
+def _ddl(fields) -> str:
+    """A DDL schema string for ``fields``."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
+def running_reduce(
+    df: DataFrame, key: str, value: str, fn, return_type: str, order_by="seq",
+    out: str = "reduced", block_size: int | None = None,
+) -> DataFrame:
+    """Fold each key's values with a user binary function ``fn(acc, v)``
+    and emit the folded value after every row (null values are skipped).
+
+    ``fn`` must be associative, as a reduce function merged across tasks
+    is.  Built-in aggregates (``running_sum`` and friends) are faster; this
+    is the escape hatch for user logic.  Each ``(key, block)`` is folded in
+    order in one pandas call (a block is bounded in rows), the block results
+    are folded per key over the block summary, and each row combines the
+    carry of earlier blocks with its local value.
+    """
+    order_names = [order_by] if isinstance(order_by, str) else list(order_by)
+    d = df.withColumn(BLOCK, block_of(df, order_names[0], block_size))
+    part = [key, BLOCK]
+    loc_schema = _ddl(d.schema.fields) + f", _loc {return_type}"
+
+    def fold_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order_names, kind="stable")
+        acc, vals = None, []
+        for v in pdf[value].tolist():
+            if v is not None and v == v:
+                acc = v if acc is None else fn(acc, v)
+            vals.append(acc)
+        return pdf.assign(_loc=vals)
+
+    loc = d.groupBy(*part).applyInPandas(fold_block, loc_schema)
+    totals = loc.groupBy(*part).agg(
+        F.max_by("_loc", F.struct(*[F.col(c) for c in order_names])).alias("_tot")
+    )
+    car_schema = _ddl([d.schema[key], d.schema[BLOCK]]) + f", _car {return_type}"
+
+    def scan_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(BLOCK)
+        acc, cars = None, []
+        for t in pdf["_tot"].tolist():
+            cars.append(acc)
+            if t is not None and t == t:
+                acc = t if acc is None else fn(acc, t)
+        return pd.DataFrame({key: pdf[key].tolist(), BLOCK: pdf[BLOCK].tolist(), "_car": cars})
+
+    carry = totals.groupBy(key).applyInPandas(scan_blocks, car_schema)
+
+    @F.pandas_udf(return_type)
+    def combine(car: pd.Series, local: pd.Series) -> pd.Series:
+        out_vals = []
+        for c, v in zip(car.tolist(), local.tolist()):
+            c_none = c is None or c != c
+            v_none = v is None or v != v
+            out_vals.append(v if c_none else (c if v_none else fn(c, v)))
+        return pd.Series(out_vals, dtype="object")
+
+    joined = loc.join(carry, part, "inner")
+    return joined.select(*df.columns, combine(F.col("_car"), F.col("_loc")).alias(out))
