@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from eventflow.functions.parse import phone_ok
 from eventflow.functions.text import space_tokens
 from eventflow.operators import lookups, tokens, windows
-from eventflow.plans import dictionary
+from eventflow.plans import dictionary, scores
 from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
 from eventflow.streaming import carry, replay, stateful
@@ -264,3 +264,78 @@ def stream_pair_join(spark: SparkSession, root: str, rows_per_batch: int = BATCH
     )
     _to_parquet(pairs, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
+
+
+@job
+def stream_score_running_min_by(spark: SparkSession, root: str,
+                                rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Per group of valid score lines, the earliest line holding the minimum
+    so far, after every line, on a stream with the extremes in keyed state:
+    ``seq, grp, name, value``."""
+    base = work_dir(spark, "stream-score-min-by")
+    valid = scores.parsed_scores(spark, root).filter("valid").select("seq", "name", "value", "grp")
+    rows = replay.replay(spark, valid, "seq", f"{base}/input", rows_per_batch)
+    ext = stateful.running_extremes_stream(rows, "grp", "value", "name")
+    _to_parquet(
+        ext.select("seq", "grp", F.col("min_label").alias("name"), F.col("min_value").alias("value")),
+        f"{base}/out", f"{base}/checkpoint",
+    )
+    return spark.read.parquet(f"{base}/out")
+
+
+SALTED_OUT = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("matched", T.BooleanType()),
+    T.StructField("salt", T.IntegerType()),
+])
+
+
+def _salted_update_or_probe(key, row, state, default: str = "not match!"):
+    """An update writes the entry of its (code, salt); a probe reads it."""
+    code, salt = key
+    if row["is_update"]:
+        return [], (row["name"],)
+    if code is None or state is None:
+        return [(row["seq"], code, default, False, salt)], state
+    return [(row["seq"], code, state[0], True, salt)], state
+
+
+@job
+def stream_code_lookup_salted(spark: SparkSession, root: str, n: int = 8,
+                              rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Salted latest-value lookup on a stream: each probe keeps a salt in
+    [0, n) from its sequence number, each update is copied to all n salts,
+    and the keyed state lives per (code, salt), so a hot code is spread over
+    n state keys and tasks: ``seq, code, name, matched, salt``."""
+    base = work_dir(spark, "stream-lookup-salted")
+    line = dictionary_line(spark, root).withColumn(
+        "tie", F.when(F.col("is_update"), 0).otherwise(1)
+    ).withColumn(
+        "salt",
+        F.explode(
+            F.when(F.col("is_update"), F.sequence(F.lit(0), F.lit(n - 1)))
+            .otherwise(F.array(lookups.salt_of(F.col("seq"), n)))
+        ),
+    )
+    stream = replay.replay(spark, line, "t_ms", f"{base}/input", rows_per_batch)
+    out = stateful.keyed_process(stream, ["code", "salt"], ["t_ms", "tie", "seq"],
+                                 _salted_update_or_probe, "name string", SALTED_OUT)
+    _to_parquet(out, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+@job
+def stream_count_window_all_concat(spark: SparkSession, root: str, size: int = 2,
+                                   rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Each two consecutive text lines of the whole stream concatenated, on
+    a stream; the incomplete window waits for the next micro-batch:
+    ``window_no, first_seq, value``."""
+    base = work_dir(spark, "stream-count-window-all")
+    lines = replay.replay(spark, read_table(spark, root, "text_lines", "seq", "value"), "seq",
+                          f"{base}/input", rows_per_batch)
+    _foreach(lines, carry.count_window_all_batches(spark, f"{base}/out", size), f"{base}/checkpoint")
+    return spark.read.schema("window_no long, first_seq long, value string").parquet(
+        f"{base}/out/emitted"
+    ).select("window_no", "first_seq", "value")

@@ -139,3 +139,72 @@ def flush_open(spark: SparkSession, out: str, last_batch_id: int) -> None:
     waiting = _read_open(spark, out, last_batch_id)
     if waiting is not None:
         _write(waiting, f"{out}/emitted/batch_id=final")
+
+
+_PENDING = T.StructType([
+    T.StructField("idx", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("rows_before", T.LongType()),
+])
+
+
+def count_window_all_batches(spark: SparkSession, out: str, size: int = 2,
+                             value: str = "value", order_col: str = "seq"):
+    """``foreachBatch`` handler for unkeyed count windows on a stream.
+
+    Rows are numbered over the whole stream: each batch continues from the
+    row count left by the previous batch, numbered with the two-level prefix
+    count.  Full windows (``size`` rows) are written to ``out/emitted`` per
+    batch id as ``window_no, first_seq, value`` (values joined with no
+    separator, a null adding nothing); the rows of the incomplete last
+    window wait under ``out/_pending`` per batch id, with the running row
+    count, so a replayed batch reads the same carry and writes the same
+    output.
+    """
+    from eventflow.operators.prefix import Agg, block_of, prefix_scan
+
+    def carry_of(batch_id: int):
+        if batch_id < 0:
+            return spark.createDataFrame([], _PENDING), 0
+        try:
+            pending = spark.read.schema(_PENDING).parquet(f"{out}/_pending/batch_id={batch_id}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return spark.createDataFrame([], _PENDING), 0
+            raise
+        first = pending.select("rows_before").first()
+        return pending.filter(F.col("idx").isNotNull()), (first.rows_before if first else 0)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pending, before = carry_of(batch_id - 1)
+        rows = batch.select(F.col(order_col).alias("seq"), F.col(value).alias("value"))
+        numbered = prefix_scan(
+            rows, [], [F.col("seq")], [Agg("_rn", "count", F.lit(1))],
+            block=block_of(rows, "seq"),
+        ).select((F.col("_rn") - 1 + F.lit(before)).alias("idx"), "seq", "value")
+        numbered.persist()
+        try:
+            total = before + numbered.count()
+            all_rows = numbered.unionByName(pending.select("idx", "seq", "value"))
+            complete = (total // size) * size
+            grouped = all_rows.filter(F.col("idx") < complete).groupBy(
+                (F.col("idx") / size).cast("long").alias("window_no")
+            ).agg(F.sort_array(F.collect_list(F.struct(
+                "idx", "seq", F.coalesce("value", F.lit("")).alias("v")
+            ))).alias("_rows"))
+            grouped.select(
+                "window_no", F.col("_rows")[0]["seq"].alias("first_seq"),
+                F.array_join(F.col("_rows.v"), "").alias("value"),
+            ).write.mode("overwrite").parquet(f"{out}/emitted/batch_id={batch_id}")
+            all_rows.filter(F.col("idx") >= complete).withColumn(
+                "rows_before", F.lit(total).cast("long")
+            ).coalesce(1).write.mode("overwrite").parquet(f"{out}/_pending/batch_id={batch_id}")
+            if total == complete:
+                # No row waits: keep the running count in a marker row.
+                spark.createDataFrame([(None, None, None, total)], _PENDING).coalesce(1).write.mode(
+                    "append").parquet(f"{out}/_pending/batch_id={batch_id}")
+        finally:
+            numbered.unpersist()
+
+    return handle

@@ -73,6 +73,8 @@ STREAM = [
     (streams.stream_pair_join, pairs.PAIR_JOIN_SQL),
     (streams.stream_late_split, sensors.LATE_SPLIT_SQL),
     (streams.stream_count_window, sensors.KEYED_COUNT_WINDOW_SQL),
+    (streams.stream_score_running_min_by, scores.SCORE_RUNNING_MIN_BY_SQL),
+    (streams.stream_count_window_all_concat, text.COUNT_WINDOW_ALL_CONCAT_SQL),
 ]
 
 
@@ -97,3 +99,10 @@ def test_stream_job_matches_sql_in_small_batches(spark, job, sql):
     root = os.path.join(data_root(), "sf0.001")
     got = job(spark, root, rows_per_batch=97).collect()
     assert bag(got) == bag(_expected(root, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_salted_lookup_equals_batch(spark, folder):
+    root = os.path.join(data_root(), folder)
+    got = streams.stream_code_lookup_salted(spark, root, rows_per_batch=97).collect()
+    assert bag(got) == bag(dictionary.code_lookup_salted(spark, root).collect())
