@@ -339,3 +339,42 @@ def stream_count_window_all_concat(spark: SparkSession, root: str, size: int = 2
     return spark.read.schema("window_no long, first_seq long, value string").parquet(
         f"{base}/out/emitted"
     ).select("window_no", "first_seq", "value")
+
+
+CUMULATIVE_OUT = T.StructType([
+    T.StructField("trigger_seq", T.LongType()),
+    T.StructField("left_seq", T.LongType()),
+    T.StructField("right_seq", T.LongType()),
+    T.StructField("value", T.StringType()),
+])
+
+
+def _refire_pairs(value, row, state):
+    """Append the arrival to its side's list; emit every pair of the value
+    so far, with the arrival as the trigger."""
+    lefts, rights = state
+    if row["side"] == "left":
+        lefts = [*lefts, row["seq"]]
+    else:
+        rights = [*rights, row["seq"]]
+    pairs = [(row["seq"], left, right, value) for left in lefts for right in rights]
+    return pairs, (lefts, rights)
+
+
+@job
+def stream_pair_join_cumulative(spark: SparkSession, root: str,
+                                rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """The re-firing two-stream join on a stream: per line value, the
+    arrivals of each side are kept in keyed state and every arrival emits
+    all pairs of its value so far: ``trigger_seq, left_seq, right_seq,
+    value``.  State and output grow without bound by definition."""
+    base = work_dir(spark, "stream-pair-join-cumulative")
+    rows = read_table(spark, root, "pair_lines", "seq", "side", "value").filter(
+        F.col("value").isNotNull()
+    )
+    stream = replay.replay(spark, rows, "seq", f"{base}/input", rows_per_batch)
+    out = stateful.keyed_process(stream, "value", ["seq"], _refire_pairs,
+                                 "lefts array<long>, rights array<long>", CUMULATIVE_OUT,
+                                 initial=([], []))
+    _to_parquet(out, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")

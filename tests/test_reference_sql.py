@@ -75,6 +75,7 @@ STREAM = [
     (streams.stream_count_window, sensors.KEYED_COUNT_WINDOW_SQL),
     (streams.stream_score_running_min_by, scores.SCORE_RUNNING_MIN_BY_SQL),
     (streams.stream_count_window_all_concat, text.COUNT_WINDOW_ALL_CONCAT_SQL),
+    (streams.stream_pair_join_cumulative, pairs.PAIR_JOIN_CUMULATIVE_SQL),
 ]
 
 
