@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.prefix import Agg, block_of, next_value, prefix_scan
 
-# Largest dictionary (in versions) that ``broadcast_lookup`` replicates.
+# Largest dictionary that ``broadcast_lookup`` replicates to every task: at
+# most this many versions and this many bytes of key and name text.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def _latest_update(
@@ -181,20 +183,29 @@ def broadcast_lookup(
     update_order: tuple[str, ...] = ("t_ms", "path", "line_no"),
     default: str = "not match",
     max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Lookup against a dictionary replicated to every task.
 
-    The dictionary's version count is checked first; up to ``max_rows``
-    versions it is broadcast and each probe joins on its key with a
+    The dictionary's size is checked first (one aggregation job); up to
+    ``max_rows`` versions and ``max_bytes`` of key and name text it is
+    broadcast and each probe joins on its key with a
     ``valid_from <= t < valid_to`` condition, so the probe side is never
     shuffled.  A larger dictionary takes the shuffled as-of scan instead.
     An update takes effect at ``update_time`` (<= the probe's time).
     """
     vers = versions(updates, key, update_time, list(update_order))
-    if vers.count() > max_rows:
-        # Updates at the same instant apply in ``update_order``; their rank
-        # within that instant orders them on the shared time line.
-        same_time = Window.partitionBy(update_time).orderBy(*update_order)
+    size = updates.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.col(key)) + F.coalesce(F.octet_length("name"), F.lit(0))),
+                   F.lit(0)).alias("bytes"),
+    ).first()
+    if size.rows > max_rows or size.bytes > max_bytes:
+        # Updates of one code at the same instant apply in ``update_order``;
+        # their rank among those orders them on the code's time line (a
+        # whole file version shares one instant, so rank per code, not per
+        # instant).
+        same_time = Window.partitionBy(key, update_time).orderBy(*update_order)
         ranked = updates.select(
             key, "name", F.col(update_time).alias("_ut"),
             F.row_number().over(same_time).cast("long").alias("seq"),

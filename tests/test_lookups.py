@@ -68,3 +68,13 @@ def test_lookup_forms_agree_on_tables(spark, sf01):
     )
     assert bag(plain.collect()) == bag(salted.collect())
     assert plain.count() == spark.read.parquet(f"{sf01}/code_probes.parquet").count()
+
+
+def test_broadcast_lookup_equals_its_shuffled_fallback(spark, odd):
+    dim = dictionary.update_log(spark, odd).select(
+        "code", "name", F.unix_millis("polled_at").alias("t_ms"), "path", "line_no"
+    )
+    probes = dictionary.probes(spark, odd)
+    small = lookups.broadcast_lookup(probes, dim).select("seq", "code", "name", "matched")
+    large = lookups.broadcast_lookup(probes, dim, max_rows=10).select("seq", "code", "name", "matched")
+    assert bag(small.collect()) == bag(large.collect())
