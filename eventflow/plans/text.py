@@ -11,7 +11,7 @@ from eventflow.operators import tokens, windows
 from eventflow.plans.sql_common import TOKENS
 from eventflow.session import job
 from eventflow.sources.tables import read_table
-from eventflow.sources.topic import topic_records
+from eventflow.sources.topic import partition_of, topic_records
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-count
         key=F.col("word"),
         value=F.concat(F.col("word"), F.lit("--"), F.col("count").cast("string")),
         topic=topic,
-        partition=F.pmod(F.hash(F.col("word")), F.lit(n)),
+        partition=partition_of("word", n=n),
     )
     return recs.select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition")
 

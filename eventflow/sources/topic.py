@@ -101,6 +101,12 @@ def parse_json_records(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_of(*cols, n: int) -> Column:
+    """The output partition of a record: ``pmod(hash(cols), n)``, so every
+    record of one key goes to the same partition and all ``n`` are used."""
+    return F.pmod(F.hash(*[F.col(c) if isinstance(c, str) else c for c in cols]), F.lit(n)).cast("int")
+
+
 def topic_records(df: DataFrame, key: Column, value: Column, topic: str,
                   partition: Column) -> DataFrame:
     """Shape rows as producer records: key and value as UTF-8 bytes."""
