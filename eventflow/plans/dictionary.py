@@ -209,6 +209,23 @@ def dict_polls_to_update_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@job
+def dict_polls_resumable_log(spark: SparkSession, root: str, cut: int = 90) -> DataFrame:
+    """The change-log table kept up to date by resumable runs: each run
+    emits only the file versions that changed since its manifest, and the
+    log holds the parsed updates of every emitted version, each once:
+    ``path, poll, polled_at, line_no, code, name`` (equal to
+    ``dict_polls_to_update_log`` whatever the cut)."""
+    base = work_dir(spark, "resumable-log")
+    out, manifest = f"{base}/lines", f"{base}/manifest"
+    all_polls = polls(spark, root)
+    files.emit_changes_resumable(spark, all_polls.filter(F.col("poll") < cut), out, manifest)
+    files.emit_changes_resumable(spark, all_polls, out, manifest)
+    times = all_polls.select("path", "poll", "polled_at")
+    lines = files.read_emitted_lines(spark, out).join(times, ["path", "poll"])
+    return files.update_log(lines).select("path", "poll", "polled_at", "line_no", "code", "name")
+
+
 @job
 def code_lookup_broadcast(spark: SparkSession, root: str) -> DataFrame:
     """Probes enriched from the dictionary polled from files, replicated to

@@ -19,6 +19,7 @@ from eventflow.operators import lookups, tokens, windows
 from eventflow.plans import dictionary, scores
 from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
+from eventflow.sources.topic import partition_of, topic_records
 from eventflow.streaming import carry, replay, stateful
 from eventflow.streaming.replay import BATCH_ROWS
 
@@ -378,3 +379,25 @@ def stream_pair_join_cumulative(spark: SparkSession, root: str,
                                  initial=([], []))
     _to_parquet(out, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
+
+
+@job
+def stream_word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-counts",
+                               n: int = 3, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Running word counts of a line stream shaped as producer records (key
+    ``word``, value ``word--count``, partition by the word's hash), one
+    record per token, the counts in keyed state.  The records land in a
+    checkpointed table here, read back as ``seq, pos, key, value, topic,
+    partition``; with a broker, ``sources.topic.write_topic`` publishes the
+    same stream."""
+    base = work_dir(spark, "stream-word-count-to-topic")
+    lines = replay.replay(spark, read_table(spark, root, "text_lines", "seq", "value"), "seq",
+                          f"{base}/input", rows_per_batch)
+    counted = stateful.running_count_stream(tokens.tokenize(lines), "word", ["seq", "pos"])
+    recs = topic_records(
+        counted, key=F.col("word"),
+        value=F.concat(F.col("word"), F.lit("--"), F.col("count").cast("string")),
+        topic=topic, partition=partition_of("word", n=n),
+    ).select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition")
+    _to_parquet(recs, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")

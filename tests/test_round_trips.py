@@ -110,3 +110,15 @@ def test_running_concat_forms_agree(spark):
     assert bag(user.keyed_process_running_concat(spark, root, rows_per_batch=97).collect()) == bag(
         pairs.running_concat(spark, root).collect()
     )
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stream_and_resumable_forms_equal_batch(spark, folder):
+    root = _root(folder)
+    assert bag(streams.stream_word_count_to_topic(spark, root, rows_per_batch=97).collect()) == bag(
+        text.word_count_to_topic(spark, root).collect()
+    )
+    for cut in (0, 37, 200):
+        assert bag(dictionary.dict_polls_resumable_log(spark, root, cut=cut).collect()) == bag(
+            dictionary.dict_polls_to_update_log(spark, root).collect()
+        )
