@@ -51,3 +51,23 @@ def test_next_value(spark):
     w = Window.partitionBy("k").orderBy("seq")
     exp = df.withColumn("nxt", F.lead("seq").over(w))
     assert bag(got.collect()) == bag(exp.collect())
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf001):
+    from eventflow.operators import lookups, tokens
+    from eventflow.plans import dictionary
+    from eventflow.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "text_lines", "seq", "value")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts, block in [("1", None), ("3", 7), ("8", 50)]:
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            counts = tokens.running_word_count(lines, block_size=block).collect()
+            looked = lookups.lookup(dictionary.probes(spark, sf001),
+                                    dictionary.valid_updates(spark, sf001), block_size=block).collect()
+            results.append((bag(counts), bag(looked)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]
