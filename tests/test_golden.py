@@ -4,8 +4,10 @@ bucketed output and restart from a checkpoint."""
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from eventflow.functions.time import duration_ms
 from eventflow.operators import event_time, joins, windows
 from eventflow.sinks import files as sinks
 from eventflow.streaming.ingest import ingest_to_parquet
@@ -121,3 +123,10 @@ def test_ingest_restarts_exactly_once(spark, tmp_dir):
     # A rerun over the same input commits nothing new.
     ingest_to_parquet(stream, table, ckpt)
     assert spark.read.parquet(table).count() == 4
+
+
+def test_durations_need_units():
+    assert duration_ms("2000 seconds") == 2_000_000
+    assert duration_ms("3 s") == 3000 and duration_ms("100 ms") == 100 and duration_ms("2 hours") == 7_200_000
+    with pytest.raises(ValueError):
+        duration_ms("2000")
