@@ -11,26 +11,38 @@ from eventflow.operators import lookups, running
 from eventflow.operators.routing import key_skew, route_by_id
 from eventflow.plans.sql_common import UPDATES
 from eventflow.session import job, work_dir
+from eventflow.sinks import files as sinks
 from eventflow.sources import files
 from eventflow.sources.tables import read_table
 
 
 # --- parsing -----------------------------------------------------------------
 
-def parsed_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Every dictionary update line parsed: ``seq, upd_ms, code, name, valid``."""
+def parsed_updates(spark: SparkSession, root: str, keep_raw: bool = False) -> DataFrame:
+    """Every dictionary update line parsed: ``seq, upd_ms, code, name,
+    valid``, with ``raw`` (the line of an invalid row) when ``keep_raw``."""
     rows = read_table(spark, root, "dict_updates", "seq", "upd_ms", "value")
-    p = rows.select("seq", "upd_ms", code_name("value").alias("_p"))
+    p = rows.select("seq", "upd_ms", "value", code_name("value").alias("_p"))
+    raw = [F.when(~F.col("_p.valid"), F.col("value")).alias("raw")] if keep_raw else []
     return p.select(
         "seq", "upd_ms", F.col("_p.code").alias("code"), F.col("_p.name").alias("name"),
-        F.col("_p.valid").alias("valid"),
+        F.col("_p.valid").alias("valid"), *raw,
     )
 
 
+UPDATE_OUTPUTS = "seq long, upd_ms long, code string, name string, raw string, valid boolean"
+
+
 @job
 def parse_dict_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Typed dictionary updates with a validity flag, one row per input row."""
-    return parsed_updates(spark, root)
+    """Typed dictionary updates written in one job as a valid output and a
+    reject output keeping the raw line, read back as one row per input row:
+    ``seq, upd_ms, code, name, valid``."""
+    out = work_dir(spark, "dict-updates")
+    sinks.write_split(parsed_updates(spark, root, keep_raw=True), "valid", out)
+    return spark.read.schema(UPDATE_OUTPUTS).parquet(out).select(
+        "seq", "upd_ms", "code", "name", "valid"
+    )
 
 
 PARSE_DICT_UPDATES_SQL = r"""

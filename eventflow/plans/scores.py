@@ -9,29 +9,41 @@ from eventflow.functions.parse import name_value, phone_ok
 from eventflow.operators import running
 from eventflow.operators.routing import with_route
 from eventflow.plans.sql_common import SCORES
-from eventflow.session import job
+from eventflow.session import job, work_dir
+from eventflow.sinks import files as sinks
 from eventflow.sources.tables import read_table
 
 
-def parsed_scores(spark: SparkSession, root: str) -> DataFrame:
+def parsed_scores(spark: SparkSession, root: str, keep_raw: bool = False) -> DataFrame:
     """Every score line parsed: ``seq, name, value, grp, valid`` (nulls for
-    invalid lines).  Filter ``valid`` for the main output, ``~valid`` for
-    the reject output."""
+    invalid lines), with ``raw`` (the line of an invalid row) when
+    ``keep_raw``.  Filter ``valid`` for the main output, ``~valid`` for the
+    reject output."""
     rows = read_table(spark, root, "score_lines", "seq", "value")
-    p = rows.select("seq", name_value("value").alias("_p"))
+    p = rows.select("seq", "value", name_value("value").alias("_p"))
+    raw = [F.when(~F.col("_p.valid"), F.col("value")).alias("raw")] if keep_raw else []
     return p.select(
         "seq",
         F.col("_p.name").alias("name"),
         F.col("_p.value").alias("value"),
         F.substring(F.col("_p.name"), 1, 1).alias("grp"),
         F.col("_p.valid").alias("valid"),
+        *raw,
     )
 
 
+SCORE_OUTPUTS = "seq long, name string, value int, grp string, raw string, valid boolean"
+
+
 @job
 def parse_score_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed score lines with a validity flag, one row per input line."""
-    return parsed_scores(spark, root)
+    """Typed score lines written in one job as a valid output and a reject
+    output that keeps the raw line (``valid=true`` and ``valid=false``
+    folders), read back as one row per input line:
+    ``seq, name, value, grp, valid``."""
+    out = work_dir(spark, "score-lines")
+    sinks.write_split(parsed_scores(spark, root, keep_raw=True), "valid", out)
+    return spark.read.schema(SCORE_OUTPUTS).parquet(out).select("seq", "name", "value", "grp", "valid")
 
 
 PARSE_SCORE_LINES_SQL = f"""
@@ -133,9 +145,12 @@ def phones(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def phone_split(spark: SparkSession, root: str) -> DataFrame:
-    """Each phone number with ``valid`` (11 UTF-16 units, prefix 138, 178 or
-    137); ``valid`` and ``~valid`` are the two outputs of one read."""
-    return phones(spark, root)
+    """Phone numbers routed by ``valid`` (11 UTF-16 units, prefix 138, 178
+    or 137) into a valid and an invalid output, both written by one job
+    from one read, and read back together: ``seq, value, valid``."""
+    out = work_dir(spark, "phone-split")
+    sinks.write_split(phones(spark, root), "valid", out)
+    return spark.read.schema("seq long, value string, valid boolean").parquet(out)
 
 
 PHONE_SPLIT_SQL = """
