@@ -125,6 +125,21 @@ def lookup_ttl(
     )
 
 
+def latest_state(updates: DataFrame, key: str = "code", update_time: str = "upd_ms") -> DataFrame:
+    """The keyed state a lookup leaves behind: each key's latest update,
+    ``key, update_time, seq, name`` (one row per key, partially aggregated
+    on the map side).  A later run passes these rows along with its own
+    updates: they are the updates that came before it."""
+    last = updates.groupBy(key).agg(
+        F.max(F.struct(
+            F.col(update_time).cast("long").alias("t"), F.col("seq").alias("s"), F.col("name").alias("n")
+        )).alias("_l")
+    )
+    return last.select(
+        key, F.col("_l.t").alias(update_time), F.col("_l.s").alias("seq"), F.col("_l.n").alias("name")
+    )
+
+
 def salt_of(seq: Column, n: int) -> Column:
     """A salt in [0, n) that depends only on the probe's sequence number."""
     return F.pmod(F.xxhash64(seq), F.lit(n)).cast("int")

@@ -58,6 +58,17 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     raise ValueError(f"unsupported running aggregate {kind!r}")
 
 
+def _merge(kind: str, a: Column, b: Column) -> Column:
+    """Merge two partial aggregates of one kind, either of which may be null."""
+    if kind in ("sum", "count"):
+        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+    if kind == "max":
+        return F.greatest(a, b)
+    if kind == "min":
+        return F.least(a, b)
+    raise ValueError(f"unsupported running aggregate {kind!r}")
+
+
 def auto_block_size(df: DataFrame, order_col: str, rows: int = BLOCK_ROWS) -> Column:
     """Block width in units of ``order_col`` so a block holds about ``rows``
     rows, as a lazy scalar subquery (no driver round trip)."""
@@ -90,6 +101,7 @@ def prefix_scan(
     block: Column,
     strict_col: str | None = None,
     include_current: bool = True,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per ``Agg`` holding its running value.
 
@@ -101,6 +113,11 @@ def prefix_scan(
     holds only rows whose ``strict_col`` is strictly smaller, so identical
     repeated rows do not see each other.  With no keys the scan is global;
     its summary (one row per block) is then scanned in a single partition.
+
+    ``initial`` (``keys`` plus one column per ``Agg`` named ``out``) holds
+    each key's aggregate over rows before ``df``, e.g. the state a previous
+    run saved; it is merged into the per-block carry, one row per key and
+    block, so resuming never joins state to the rows themselves.
     """
     part = [*keys, BLOCK]
     d = df.withColumn(BLOCK, block)
@@ -129,6 +146,15 @@ def prefix_scan(
         *part,
         *[_LEVEL2[a.kind](f"_sum_{a.out}").over(w_out).alias(f"_car_{a.out}") for a in aggs],
     )
+    if initial is not None:
+        init = initial.select(*keys, *[F.col(a.out).alias(f"_ini_{a.out}") for a in aggs])
+        carry = carry.join(init, keys, "left").select(
+            *part,
+            *[
+                _merge(a.kind, F.col(f"_ini_{a.out}"), F.col(f"_car_{a.out}")).alias(f"_car_{a.out}")
+                for a in aggs
+            ],
+        )
     joined = win.join(carry, part, "inner")
     out = joined.select(
         *[c for c in df.columns],

@@ -43,17 +43,28 @@ def running_sum(
 
 
 def running_count(
-    df: DataFrame, key: str, order_by="seq", out: str = "count", block_size: int | None = None
+    df: DataFrame, key: str, order_by="seq", out: str = "count", block_size: int | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Number of rows of the row's key up to and including it: 1, 2, 3, ..."""
+    """Number of rows of the row's key up to and including it: 1, 2, 3, ...
+
+    ``initial`` (``key, out``) continues each key's count from a saved
+    state, as ``count_state`` of the earlier rows gives it."""
     first = _first_name(order_by)
     return prefix_scan(
         df, [key], _order_cols(order_by),
         [Agg(out, "count", F.lit(1))],
         block=block_of(df, first, block_size),
+        initial=initial,
     )
 
 
+def count_state(df: DataFrame, key: str, out: str = "count") -> DataFrame:
+    """The counter state rows leave behind: ``key, out`` (rows per key), a
+    partially aggregated count, so a hot key costs one row per task."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
+
+
 def running_extremes(
     df: DataFrame, key: str, value: str, label: str, order_by="seq",
     block_size: int | None = None,

@@ -98,12 +98,32 @@ FROM scan WHERE NOT is_u
 
 
 @job
-def code_lookup_ttl(spark: SparkSession, root: str, ttl_ms: int = 100_000) -> DataFrame:
+def code_lookup_ttl(spark: SparkSession, root: str, ttl_ms: int = 100_000,
+                    cut_ms: int | None = None) -> DataFrame:
     """Lookup where a value lives ``ttl_ms`` after its latest write:
-    ``seq, code, name, status`` (hit, expired or miss; default ``no match``)."""
-    return lookups.lookup_ttl(probes(spark, root), valid_updates(spark, root), ttl_ms=ttl_ms).select(
-        "seq", "code", "name", "status"
-    )
+    ``seq, code, name, status`` (hit, expired or miss; default ``no match``).
+
+    The keyed state (each code's latest write) is kept across a restart: a
+    first run handles updates and probes before ``cut_ms`` (default: the
+    middle of the probes' time range) and saves the state; a restarted run
+    handles the rest, taking the saved writes as the updates that came
+    before it.  Both runs append to one output table, read back whole."""
+    base = work_dir(spark, "lookup-ttl")
+    upd, prb = valid_updates(spark, root), probes(spark, root)
+    cut = _middle(prb, "probe_ms") if cut_ms is None else cut_ms
+    out = f"{base}/out"
+    cols = ["seq", "code", "name", "status"]
+    early = upd.filter(F.col("upd_ms") < cut)
+    lookups.lookup_ttl(prb.filter(F.col("probe_ms") < cut), early, ttl_ms=ttl_ms).select(
+        *cols).write.parquet(f"{out}/run=0")
+    lookups.latest_state(early).write.parquet(f"{base}/state/run=0")
+    saved = spark.read.schema("code string, upd_ms long, seq long, name string").parquet(
+        f"{base}/state/run=0")
+    later = upd.filter(F.col("upd_ms") >= cut).unionByName(saved)
+    lookups.lookup_ttl(prb.filter(F.col("probe_ms") >= cut), later, ttl_ms=ttl_ms).select(
+        *cols).write.parquet(f"{out}/run=1")
+    return spark.read.schema("seq long, code string, name string, status string").parquet(out).select(
+        *cols)
 
 
 CODE_LOOKUP_TTL_SQL = _LINE + """
@@ -277,11 +297,34 @@ SELECT seq, code, CAST(((seq % 8) + 8) % 8 AS INTEGER) AS salt FROM code_probes
 """
 
 
+def _middle(df: DataFrame, col: str) -> int:
+    """The middle of ``col``'s range (one small aggregation)."""
+    r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    return 0 if r.lo is None else (r.lo + r.hi) // 2
+
+
 @job
-def keyed_state_counter(spark: SparkSession, root: str) -> DataFrame:
-    """Per code, the running probe count after every probe: ``seq, code, count``."""
+def keyed_state_counter(spark: SparkSession, root: str, cut: int | None = None) -> DataFrame:
+    """Per code, the running probe count after every probe: ``seq, code,
+    count`` (null codes skipped).
+
+    The counters live in a checkpointed state table.  A first run counts the
+    probes before ``cut`` (default: the middle of the seq range) and saves
+    each code's counter; a restarted run counts the rest from that saved
+    state.  Both runs append to one output table, read back whole."""
+    base = work_dir(spark, "probe-counter")
     rows = read_table(spark, root, "code_probes", "seq", "code").filter(F.col("code").isNotNull())
-    return running.running_count(rows, "code").select("seq", "code", "count")
+    cut = _middle(rows, "seq") if cut is None else cut
+    before, after = rows.filter(F.col("seq") < cut), rows.filter(F.col("seq") >= cut)
+    out = f"{base}/out"
+    running.running_count(before, "code").select("seq", "code", "count").write.parquet(f"{out}/run=0")
+    running.count_state(before, "code").write.parquet(f"{base}/state/run=0")
+    saved = spark.read.schema("code string, count long").parquet(f"{base}/state/run=0")
+    running.running_count(after, "code", initial=saved).select("seq", "code", "count").write.parquet(
+        f"{out}/run=1"
+    )
+    return spark.read.schema("seq long, code string, count long").parquet(out).select(
+        "seq", "code", "count")
 
 
 KEYED_STATE_COUNTER_SQL = """
