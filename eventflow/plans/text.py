@@ -9,9 +9,9 @@ from eventflow.functions.time import epoch_ms, window_start
 from eventflow.functions.text import space_tokens
 from eventflow.operators import tokens, windows
 from eventflow.plans.sql_common import TOKENS
-from eventflow.session import job
+from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
-from eventflow.sources.topic import partition_of, topic_records
+from eventflow.sources.topic import partition_of, publish, topic_records
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +60,11 @@ FROM ({TOKENIZE_LINES_SQL})
 @job
 def word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-counts",
                         n: int = 3) -> DataFrame:
-    """Running word counts as producer records: key ``word``, value
-    ``word--count`` (UTF-8), one partition per word out of ``n``."""
+    """Running word counts published as producer records: key ``word``,
+    value ``word--count`` (UTF-8), every record of a word in one partition
+    out of ``n``.  Without a broker the records are published to a topic
+    table; the published records are read back:
+    ``seq, pos, key, value, topic, partition``."""
     counts = tokens.running_word_count(read_table(spark, root, "text_lines", "seq", "value"))
     recs = topic_records(
         counts,
@@ -70,7 +73,14 @@ def word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-count
         topic=topic,
         partition=partition_of("word", n=n),
     )
-    return recs.select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition")
+    table = f"{work_dir(spark, 'word-count-topic')}/topic"
+    publish(recs.select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition"),
+            table=table)
+    return spark.read.schema(TOPIC_RECORDS).parquet(table).select(
+        "seq", "pos", "key", "value", "topic", "partition")
+
+
+TOPIC_RECORDS = "seq long, pos int, key binary, value binary, topic string, partition int"
 
 
 @job

@@ -137,3 +137,20 @@ def write_topic(df: DataFrame, servers: str, checkpoint: str, acks: str = "all",
         ).start()
     cols.write.format("kafka").options(**opts).save()
     return None
+
+
+def publish(records: DataFrame, *, servers: str | None = None, table: str | None = None,
+            checkpoint: str | None = None):
+    """Publish producer records (``key, value, topic, partition``).
+
+    With ``servers`` they go to the brokers through Spark's Kafka sink
+    (``write_topic``, at-least-once).  With ``table`` they are appended, all
+    columns kept, to a Parquet table partitioned by ``topic`` and
+    ``partition``: one atomic commit per batch job, so a failed run
+    publishes nothing and its rerun loses no record."""
+    if servers:
+        return write_topic(records, servers, checkpoint or "")
+    if not table:
+        raise ValueError("publish needs servers or a table")
+    records.write.mode("append").partitionBy("topic", "partition").parquet(table)
+    return None

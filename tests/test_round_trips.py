@@ -8,7 +8,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from eventflow.plans import dictionary, outputs, pairs, sensors, streams, text, topics, user
+from eventflow.plans import dictionary, outputs, pairs, scores, sensors, streams, text, topics, user
 from eventflow.sources.tables import read_table
 from tests.conftest import data_root
 from tests.helpers import bag
@@ -122,3 +122,34 @@ def test_stream_and_resumable_forms_equal_batch(spark, folder):
         assert bag(dictionary.dict_polls_resumable_log(spark, root, cut=cut).collect()) == bag(
             dictionary.dict_polls_to_update_log(spark, root).collect()
         )
+
+
+def _output_root(df, part: str) -> str:
+    """The folder a job wrote, from the files its result reads."""
+    return df.inputFiles()[0].split(f"/{part}=")[0]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reject_and_side_outputs_hold_the_raw_rows(spark, folder):
+    root = _root(folder)
+    parsed = scores.parse_score_lines(spark, root)
+    rejects = spark.read.parquet(f"{_output_root(parsed, 'valid')}/valid=false").select("seq", "raw").collect()
+    lines = {r.seq: r.value for r in read_table(spark, root, "score_lines", "seq", "value").collect()}
+    invalid = {r.seq for r in parsed.collect() if not r.valid}
+    assert bag(rejects) == bag((s, lines[s]) for s in invalid)
+
+    updates = dictionary.parse_dict_updates(spark, root)
+    bad = {r.seq for r in updates.collect() if not r.valid}
+    if bad:  # a reject folder exists only when some line is rejected
+        upd_rejects = spark.read.parquet(f"{_output_root(updates, 'valid')}/valid=false")
+        raw = read_table(spark, root, "dict_updates", "seq", "value").collect()
+        assert bag(upd_rejects.select("seq", "raw").collect()) == bag(
+            (r.seq, r.value) for r in raw if r.seq in bad
+        )
+
+    sums = sensors.late_window_sums(spark, root)
+    side = spark.read.parquet(f"{_output_root(sums, 'status')}/status=too_late")
+    statuses = sensors.late_window_status(spark, root).collect()
+    assert bag(side.select("seq", "sensor", "event_ms").collect()) == bag(
+        (r.seq, r.sensor, r.event_ms) for r in statuses if r.status == "too_late"
+    )
