@@ -108,11 +108,18 @@ def phone_ok(value) -> Column:
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+# Text whose first non-blank character (JSON blanks: space, tab, CR, LF)
+# opens an object.
+OBJECT_START = r"^[ \t\r\n]*[{]"
+
+
 def json_object(text) -> Column:
     """The text parsed as a JSON object (a variant), null unless the text is
-    one JSON object."""
-    v = F.try_parse_json(as_col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    one JSON object.  Text that parses as JSON and starts with ``{`` is an
+    object, so the check reads the text instead of the parsed value."""
+    text = as_col(text)
+    v = F.try_parse_json(text)
+    return F.when(v.isNotNull() & text.rlike(OBJECT_START), v)
 
 
 def json_field(obj: Column, name: str, kind: str) -> Column:
