@@ -57,10 +57,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``eventflow`` importable in the Python workers of this session.
 
     Pandas and user functions defined in this package are pickled by
-    reference, so executors must be able to import it.  On a cluster where
-    the package is installed on every node this is not needed; otherwise it
-    zips the package on the driver and adds it with ``addPyFile`` (what
-    ``--py-files`` does), once per session.
+    reference, so executors must be able to import it.  One tiny task asks
+    a worker first; where the package is installed on the nodes (or on the
+    workers' path) nothing is shipped.  Otherwise the package is zipped on
+    the driver and added with ``addPyFile``, which is what ``--py-files``
+    does.  Both happen at most once per session.
     """
     import os
     import tempfile
@@ -69,6 +70,13 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_eventflow_shipped", False):
         return
+    # The probe must not refer to this package itself: only builtins.
+    probe = sc.parallelize([0], 1).map(
+        lambda _: __import__("importlib.util").util.find_spec("eventflow") is not None
+    )
+    if all(probe.collect()):
+        sc._eventflow_shipped = True
+        return
     pkg = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="eventflow-pkg-"), "eventflow.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
