@@ -181,6 +181,41 @@ def stream_late_split(spark: SparkSession, root: str, rows_per_batch: int = BATC
     return acc.unionByName(late)
 
 
+@job
+def stream_running_sum(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Per sensor, the cumulative sum of n after every reading in arrival
+    order, on a stream with each sensor's total in keyed state:
+    ``seq, sensor, n, running_sum``."""
+    base = work_dir(spark, "stream-running-sum")
+    rows = _readings(spark, root).filter(F.col("n").isNotNull()).select("seq", "sensor", "n")
+    data = replay.replay(spark, rows, "seq", f"{base}/input", rows_per_batch)
+    _to_parquet(stateful.running_sum_stream(data, "sensor", "n", ["seq"]),
+                f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").select("seq", "sensor", "n", "running_sum")
+
+
+@job
+def stream_late_window_sums(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Window sums per sensor and 2 s window from readings accepted with 1 s
+    lateness, on a stream.  Each micro-batch appends the change it made to
+    every window it touched (a late-accepted row fires its window again) and
+    diverts too-late readings to their own sink; the windows' sums are the
+    sums of their changes: ``sensor, window_start, window_end, n_sum, rows,
+    late_rows``."""
+    base = work_dir(spark, "stream-late-window-sums")
+    data = replay.replay(spark, _readings(spark, root), "seq", f"{base}/input", rows_per_batch)
+    _foreach(data, carry.late_split_batches(spark, f"{base}/out", sums=True), f"{base}/checkpoint")
+    changes = spark.read.schema(WINDOW_SUM_CHANGES).parquet(f"{base}/out/sums")
+    return changes.groupBy("sensor", "window_start", "window_end").agg(
+        F.sum("n_sum").alias("n_sum"), F.sum("rows").alias("rows"),
+        F.sum("late_rows").alias("late_rows"),
+    )
+
+
+WINDOW_SUM_CHANGES = ("sensor string, window_start long, window_end long, n_sum long, rows long, "
+                      "late_rows long, batch_id long")
+
+
 @job
 def stream_count_window(spark: SparkSession, root: str, size: int = 3,
                         rows_per_batch: int = BATCH_ROWS) -> DataFrame:

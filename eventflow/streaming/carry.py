@@ -58,10 +58,17 @@ def _write(df: DataFrame, path: str) -> None:
 
 
 def late_split_batches(spark: SparkSession, out: str, size_ms: int = 2000,
-                       lateness_ms: int = 1000, t_col: str = "event_ms"):
+                       lateness_ms: int = 1000, t_col: str = "event_ms",
+                       sums: bool = False):
     """``foreachBatch`` handler: classify rows against windows with allowed
     lateness; accepted rows go to ``out/accepted``, too-late rows to
-    ``out/too_late``, one folder per batch id."""
+    ``out/too_late``, one folder per batch id.
+
+    With ``sums`` each batch also writes, to ``out/sums``, the change it
+    made to every window it touched (``sensor, window_start, window_end,
+    n_sum, rows, late_rows`` of its accepted rows): a window that a late
+    row reaches fires again with that change.  Summing a window's changes
+    gives its sums over all accepted rows."""
     log = FrontLog(spark, f"{out}/_front")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,11 +77,14 @@ def late_split_batches(spark: SparkSession, out: str, size_ms: int = 2000,
             before = log.after(batch_id - 1)
             classified = event_time.late_status(
                 batch, size_ms=size_ms, lateness_ms=lateness_ms, t_col=t_col, carry=before
-            )
+            ).persist()
             accepted, late = event_time.split_late(classified)
             _write(accepted, f"{out}/accepted/batch_id={batch_id}")
             _write(late, f"{out}/too_late/batch_id={batch_id}")
+            if sums:
+                _write(event_time.late_window_sums(classified), f"{out}/sums/batch_id={batch_id}")
             log.put(batch_id, _batch_front(batch, before, t_col))
+            classified.unpersist()
         finally:
             batch.unpersist()
 

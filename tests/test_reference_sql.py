@@ -76,6 +76,8 @@ STREAM = [
     (streams.stream_score_running_min_by, scores.SCORE_RUNNING_MIN_BY_SQL),
     (streams.stream_count_window_all_concat, text.COUNT_WINDOW_ALL_CONCAT_SQL),
     (streams.stream_pair_join_cumulative, pairs.PAIR_JOIN_CUMULATIVE_SQL),
+    (streams.stream_running_sum, sensors.RUNNING_SUM_SQL),
+    (streams.stream_late_window_sums, sensors.LATE_WINDOW_SUMS_SQL),
 ]
 
 
