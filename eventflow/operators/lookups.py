@@ -261,7 +261,8 @@ def change_feed(probe_results: DataFrame, updates: DataFrame, key: str = "code")
     return p.unionByName(u)
 
 
-def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = None) -> DataFrame:
+def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = None,
+              initial: DataFrame | None = None) -> DataFrame:
     """After every update (in ``seq`` order), every current dictionary entry.
 
     Each update row (repeats included) is an event at its ``seq``.  A code's
@@ -270,9 +271,15 @@ def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = No
     blocks: a value is copied to each block it is current in, and each block
     pairs its events with its values under the range condition.  The output
     is the sum over events of the dictionary size, as the operation demands.
+
+    ``initial`` (``key, seq, name``: one row per entry, written before every
+    update here) is the dictionary the updates start from, e.g. what earlier
+    micro-batches left.
     """
     events = updates.select(F.col("seq").alias("upd_seq"))
     distinct_writes = updates.select(key, "seq", "name").dropDuplicates([key, "seq"])
+    if initial is not None:
+        distinct_writes = distinct_writes.unionByName(initial.select(key, "seq", "name"))
     vals = next_value(distinct_writes, [key], "seq", "to_seq").select(
         key, "name", F.col("seq").alias("from_seq"), "to_seq"
     )
@@ -285,14 +292,18 @@ def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = No
             ).cast("long"))
         ).scalar()
     )
+    first_seq = events.select(F.min("upd_seq")).scalar()
     ev = events.withColumn("_blk", F.floor(F.col("upd_seq") / width).cast("long"))
+    # A value is copied to the blocks from its write (or the first event,
+    # for a value written before all of them) to its last current event.
+    start = F.greatest(F.col("from_seq"), first_seq)
     stop = F.coalesce(F.col("to_seq") - 1, last_seq)
     vb = vals.withColumn(
         "_blk",
         F.explode(
             F.sequence(
-                F.floor(F.col("from_seq") / width).cast("long"),
-                F.floor(F.greatest(stop, F.col("from_seq")) / width).cast("long"),
+                F.floor(start / width).cast("long"),
+                F.floor(F.greatest(stop, start) / width).cast("long"),
             )
         ),
     )

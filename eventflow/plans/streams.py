@@ -216,6 +216,22 @@ WINDOW_SUM_CHANGES = ("sensor string, window_start long, window_end long, n_sum
                       "late_rows long, batch_id long")
 
 
+@job
+def stream_dict_snapshots(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """After every dictionary update on a stream, every current entry as
+    ``code--->name``: ``upd_seq, code, name, text``.  The current dictionary
+    is carried from batch to batch, one row per code."""
+    base = work_dir(spark, "stream-dict-snapshots")
+    upd = dictionary.valid_updates(spark, root).select("seq", "code", "name")
+    data = replay.replay(spark, upd, "seq", f"{base}/input", rows_per_batch)
+    _foreach(data, carry.snapshot_batches(spark, f"{base}/out"), f"{base}/checkpoint")
+    return spark.read.schema(SNAPSHOTS).parquet(f"{base}/out/snapshots").select(
+        "upd_seq", "code", "name", "text")
+
+
+SNAPSHOTS = "upd_seq long, code string, name string, text string, batch_id long"
+
+
 @job
 def stream_count_window(spark: SparkSession, root: str, size: int = 3,
                         rows_per_batch: int = BATCH_ROWS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.time import window_start
-from eventflow.operators import event_time
+from eventflow.operators import event_time, lookups
 
 _FRONT = T.StructType([T.StructField("front", T.LongType())])
 
@@ -218,3 +218,41 @@ def count_window_all_batches(spark: SparkSession, out: str, size: int = 2,
             numbered.unpersist()
 
     return handle
+
+
+DICTIONARY = "code string, seq long, name string"
+
+
+def snapshot_batches(spark: SparkSession, out: str):
+    """``foreachBatch`` handler over valid dictionary updates (``seq, code,
+    name``): after every update, every current entry, to ``out/snapshots``.
+
+    The dictionary each batch leaves (one row per code: its latest write) is
+    stored under its batch id in ``out/_dictionary``; the next batch starts
+    from it.  A replayed batch reads the same stored dictionary and
+    overwrites its own folders, so retries change nothing."""
+
+    def previous(batch_id: int):
+        if batch_id < 0:
+            return None
+        try:
+            return spark.read.schema(DICTIONARY).parquet(f"{out}/_dictionary/batch_id={batch_id}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            before = previous(batch_id - 1)
+            _write(lookups.snapshots(batch, initial=before), f"{out}/snapshots/batch_id={batch_id}")
+            writes = batch.select("code", "seq", "name")
+            if before is not None:
+                writes = writes.unionByName(before)
+            latest = writes.groupBy("code").agg(F.max_by(F.struct("seq", "name"), "seq").alias("w"))
+            _write(latest.select("code", "w.seq", "w.name"), f"{out}/_dictionary/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return handle

@@ -78,6 +78,7 @@ STREAM = [
     (streams.stream_pair_join_cumulative, pairs.PAIR_JOIN_CUMULATIVE_SQL),
     (streams.stream_running_sum, sensors.RUNNING_SUM_SQL),
     (streams.stream_late_window_sums, sensors.LATE_WINDOW_SUMS_SQL),
+    (streams.stream_dict_snapshots, dictionary.DICT_SNAPSHOTS_SQL),
 ]
 
 
