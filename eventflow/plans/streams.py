@@ -232,6 +232,24 @@ def stream_dict_snapshots(spark: SparkSession, root: str, rows_per_batch: int =
 SNAPSHOTS = "upd_seq long, code string, name string, text string, batch_id long"
 
 
+@job
+def stream_late_rows_side_output(spark: SparkSession, root: str,
+                                 rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Per sensor and 2 s window with 1 s lateness, on a stream: each
+    window's on-time rows, a firing again with every accepted row so far for
+    each late-accepted row, and too-late rows diverted to the side output:
+    ``sensor, window_start, window_end, firing, seq, event_ms, n, output``."""
+    base = work_dir(spark, "stream-late-rows-side-output")
+    data = replay.replay(spark, _readings(spark, root), "seq", f"{base}/input", rows_per_batch)
+    _foreach(data, carry.firing_batches(spark, f"{base}/out"), f"{base}/checkpoint")
+    return spark.read.schema(FIRINGS).parquet(f"{base}/out/firings").select(
+        "sensor", "window_start", "window_end", "firing", "seq", "event_ms", "n", "output")
+
+
+FIRINGS = ("sensor string, window_start long, window_end long, firing long, seq long, "
+           "event_ms long, n int, output string, batch_id long")
+
+
 @job
 def stream_count_window(spark: SparkSession, root: str, size: int = 3,
                         rows_per_batch: int = BATCH_ROWS) -> DataFrame:

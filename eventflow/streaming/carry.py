@@ -91,6 +91,59 @@ def late_split_batches(spark: SparkSession, out: str, size_ms: int = 2000,
     return handle
 
 
+HELD = "sensor string, window_start long, window_end long, seq long, event_ms long, n int"
+
+
+def firing_batches(spark: SparkSession, out: str, size_ms: int = 2000,
+                   lateness_ms: int = 1000, t_col: str = "event_ms"):
+    """``foreachBatch`` handler: every firing of every window with its rows,
+    too-late rows to the side output (``event_time.window_firings``), one
+    folder per batch id under ``out/firings``.
+
+    A late-accepted row fires its window again with every accepted row of
+    that window so far, including rows of earlier batches.  Those wait in
+    ``out/_held`` only while their window can still take a late row: once
+    the front reaches ``window_end + lateness`` every later row of the
+    window is too late, so the held rows stay within the allowed lateness
+    of the front, not the whole stream."""
+    log = FrontLog(spark, f"{out}/_front")
+
+    def held_after(batch_id: int):
+        if batch_id < 0:
+            return None
+        try:
+            return spark.read.schema(HELD).parquet(f"{out}/_held/batch_id={batch_id}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            before = log.after(batch_id - 1)
+            earlier = held_after(batch_id - 1)
+            classified = event_time.late_status(
+                batch, size_ms=size_ms, lateness_ms=lateness_ms, t_col=t_col, carry=before
+            ).persist()
+            _write(event_time.window_firings(classified, earlier=earlier),
+                   f"{out}/firings/batch_id={batch_id}")
+            after = _batch_front(batch, before, t_col)
+            accepted, _ = event_time.split_late(classified)
+            held = accepted.select("sensor", "window_start", "window_end", "seq", t_col, "n")
+            if earlier is not None:
+                held = earlier.unionByName(held)
+            if after is not None:
+                held = held.filter(F.col("window_end") + lateness_ms > F.lit(after))
+            _write(held, f"{out}/_held/batch_id={batch_id}")
+            log.put(batch_id, after)
+            classified.unpersist()
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 def rows_on_close_batches(spark: SparkSession, out: str, size_ms: int = 10_000,
                           offset_ms: int = 2_000, t_col: str = "event_ms"):
     """``foreachBatch`` handler: drop rows whose window already closed under

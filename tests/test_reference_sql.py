@@ -79,6 +79,7 @@ STREAM = [
     (streams.stream_running_sum, sensors.RUNNING_SUM_SQL),
     (streams.stream_late_window_sums, sensors.LATE_WINDOW_SUMS_SQL),
     (streams.stream_dict_snapshots, dictionary.DICT_SNAPSHOTS_SQL),
+    (streams.stream_late_rows_side_output, sensors.LATE_ROWS_SIDE_OUTPUT_SQL),
 ]
 
 
