@@ -53,19 +53,37 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _package_zip() -> bytes:
+    """The ``eventflow`` sources as a zip archive, built in memory."""
+    import io
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    return buf.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``eventflow`` importable in the Python workers of this session.
 
     Pandas and user functions defined in this package are pickled by
     reference, so executors must be able to import it.  One tiny task asks
     a worker first; where the package is installed on the nodes (or on the
-    workers' path) nothing is shipped.  Otherwise the package is zipped on
-    the driver and added with ``addPyFile``, which is what ``--py-files``
-    does.  Both happen at most once per session.
+    workers' path) nothing is shipped.  Otherwise the package is zipped and
+    added with ``addPyFile``, which is what ``--py-files`` does.  The zip is
+    written under the shared checkpoint folder through Hadoop's file system
+    API; only a session without one (a local run) uses a local scratch
+    folder.  Both happen at most once per session.
     """
     import os
     import tempfile
-    import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_eventflow_shipped", False):
@@ -77,14 +95,23 @@ def ship_package(spark: SparkSession) -> None:
     if all(probe.collect()):
         sc._eventflow_shipped = True
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="eventflow-pkg-"), "eventflow.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, names in os.walk(pkg):
-            for name in names:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    data = _package_zip()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(
+            f"{root.rstrip('/')}/eventflow/package-{uuid.uuid4().hex[:12]}/eventflow.zip")
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+        target = path.toString()
+    else:
+        target = os.path.join(tempfile.mkdtemp(prefix="eventflow-pkg-"), "eventflow.zip")
+        with open(target, "wb") as fh:
+            fh.write(data)
     sc.addPyFile(target)
     sc._eventflow_shipped = True
 
