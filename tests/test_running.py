@@ -64,3 +64,25 @@ def test_delimited_lines(spark):
                             (None, None, None, False), (2000, "s2", 7, True),
                             (None, None, None, False), (None, None, None, False),
                             (3000, "s3", 7, True)])
+
+
+def test_stream_running_sum_with_nulls_across_batches(spark, tmp_dir):
+    import os
+
+    from eventflow.streaming import replay, stateful
+
+    # Made-up readings: one key starts with nulls that span micro-batches,
+    # another holds a null between values, a third has only nulls.
+    rows = [(1, "a", None), (2, "a", None), (3, "b", 4), (4, "a", None), (5, "b", None),
+            (6, "a", 3), (7, "c", None), (8, "b", -2), (9, "a", None), (10, "a", 5),
+            (11, "c", None), (12, "b", 7)]
+    df = spark.createDataFrame(rows, "seq long, k string, v int")
+    src = replay.replay(spark, df, "seq", os.path.join(tmp_dir, "in"), rows_per_batch=2)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    q = (stateful.running_sum_stream(src, "k", "v", ["seq"]).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out).select("seq", "k", "v", "running_sum")
+    expected = running.running_sum(df, "k", "v", block_size=3).select("seq", "k", "v", "running_sum")
+    assert bag(got.collect()) == bag(expected.collect())
+    assert {r.seq: r.running_sum for r in got.collect()}[6] == 3
