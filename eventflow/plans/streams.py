@@ -250,6 +250,41 @@ FIRINGS = ("sensor string, window_start long, window_end long, firing long, seq
            "event_ms long, n int, output string, batch_id long")
 
 
+CHANGE_FEED_OUT = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
+
+
+def _feed_update_or_probe(code, row, state, default: str = "not match"):
+    """An update writes the code's entry and is echoed as ``(code,name)``; a
+    probe reads the entry (``default`` when absent or the code is null)."""
+    if row["is_update"]:
+        name = row["name"]
+        text = None if code is None or name is None else f"({code},{name})"
+        return [("update", row["seq"], code, text)], (name,)
+    if code is None or state is None:
+        return [("probe", row["seq"], code, default)], state
+    return [("probe", row["seq"], code, state[0])], state
+
+
+@job
+def stream_dict_change_feed(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Lookup results and dictionary updates in one result stream: updates
+    and probes on one time line (updates first at equal times), the latest
+    name per code in keyed state; each probe gives its result, each update
+    is echoed as ``(code,name)``: ``kind, seq, code, text``."""
+    base = work_dir(spark, "stream-dict-change-feed")
+    line = dictionary_line(spark, root).withColumn("tie", F.when(F.col("is_update"), 0).otherwise(1))
+    data = replay.replay(spark, line, "t_ms", f"{base}/input", rows_per_batch)
+    feed = stateful.keyed_process(data, "code", ["t_ms", "tie", "seq"], _feed_update_or_probe,
+                                  "name string", CHANGE_FEED_OUT)
+    _to_parquet(feed, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").select("kind", "seq", "code", "text")
+
+
 @job
 def stream_count_window(spark: SparkSession, root: str, size: int = 3,
                         rows_per_batch: int = BATCH_ROWS) -> DataFrame:

@@ -80,6 +80,7 @@ STREAM = [
     (streams.stream_late_window_sums, sensors.LATE_WINDOW_SUMS_SQL),
     (streams.stream_dict_snapshots, dictionary.DICT_SNAPSHOTS_SQL),
     (streams.stream_late_rows_side_output, sensors.LATE_ROWS_SIDE_OUTPUT_SQL),
+    (streams.stream_dict_change_feed, dictionary.DICT_CHANGE_FEED_SQL),
 ]
 
 
