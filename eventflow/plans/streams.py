@@ -285,6 +285,20 @@ def stream_dict_change_feed(spark: SparkSession, root: str, rows_per_batch: int
     return spark.read.parquet(f"{base}/out").select("kind", "seq", "code", "text")
 
 
+@job
+def stream_keyed_state_counter(spark: SparkSession, root: str,
+                               rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Per code, the running probe count after every probe, on a stream with
+    each code's counter in the query's checkpointed state store (null codes
+    skipped): ``seq, code, count``."""
+    base = work_dir(spark, "stream-probe-counter")
+    rows = read_table(spark, root, "code_probes", "seq", "code").filter(F.col("code").isNotNull())
+    data = replay.replay(spark, rows, "seq", f"{base}/input", rows_per_batch)
+    _to_parquet(stateful.running_count_stream(data, "code", ["seq"]),
+                f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").select("seq", "code", "count")
+
+
 @job
 def stream_count_window(spark: SparkSession, root: str, size: int = 3,
                         rows_per_batch: int = BATCH_ROWS) -> DataFrame:

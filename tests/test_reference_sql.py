@@ -81,6 +81,7 @@ STREAM = [
     (streams.stream_dict_snapshots, dictionary.DICT_SNAPSHOTS_SQL),
     (streams.stream_late_rows_side_output, sensors.LATE_ROWS_SIDE_OUTPUT_SQL),
     (streams.stream_dict_change_feed, dictionary.DICT_CHANGE_FEED_SQL),
+    (streams.stream_keyed_state_counter, dictionary.KEYED_STATE_COUNTER_SQL),
 ]
 
 
