@@ -71,15 +71,21 @@ def stream_word_count(spark: SparkSession, root: str, rows_per_batch: int = BATC
 @job
 def stream_running_word_count(spark: SparkSession, root: str,
                               rows_per_batch: int = BATCH_ROWS) -> DataFrame:
-    """Per-token running word counts on a stream, the count per word kept in
-    checkpointed state: ``seq, pos, word, count``."""
+    """Per-token running word counts on a stream: ``seq, pos, word, count``.
+
+    Each micro-batch is counted with the block-wise prefix scan, starting
+    every word from the counter the previous batch stored (one row per
+    word, kept per batch id), so the hot word is spread over many tasks in
+    every batch; a replayed batch overwrites its own output."""
     base = work_dir(spark, "stream-running-word-count")
     lines = replay.replay(spark, read_table(spark, root, "text_lines", "seq", "value"), "seq",
                           f"{base}/input", rows_per_batch)
-    toks = tokens.tokenize(lines)
-    counted = stateful.running_count_stream(toks, "word", ["seq", "pos"])
-    _to_parquet(counted.select("seq", "pos", "word", "count"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    handler = carry.running_count_batches(spark, f"{base}/out", "word", ["seq", "pos"])
+    _foreach(tokens.tokenize(lines), handler, f"{base}/checkpoint")
+    return spark.read.schema(COUNTED_TOKENS).parquet(f"{base}/out/rows").select("seq", "pos", "word", "count")
+
+
+COUNTED_TOKENS = "seq long, pos int, word string, count long, batch_id long"
 
 
 @job

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.time import window_start
-from eventflow.operators import event_time, lookups
+from eventflow.operators import event_time, lookups, running
 
 _FRONT = T.StructType([T.StructField("front", T.LongType())])
 
@@ -309,3 +309,43 @@ def snapshot_batches(spark: SparkSession, out: str):
             batch.unpersist()
 
     return handle
+
+
+def running_count_batches(spark: SparkSession, out: str, key: str, order: list[str],
+                          count_col: str = "count"):
+    """``foreachBatch`` handler: running count per key after every row, to
+    ``out/rows``, with the counters carried from batch to batch.
+
+    Each micro-batch is counted with the two-level prefix scan
+    (``running.running_count``), which starts every key from the counter the
+    previous batch stored under ``out/_counts``, so a hot key is spread over
+    many tasks within the batch instead of reaching one task.  The batch
+    then stores the merged counters (one row per key) under its own batch
+    id; a replayed batch reads the same counters and overwrites its own
+    folders, so each row is emitted once."""
+
+    def previous(batch_id: int, schema):
+        if batch_id < 0:
+            return None
+        try:
+            return spark.read.schema(schema).parquet(f"{out}/_counts/batch_id={batch_id}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        schema = T.StructType([batch.schema[key], T.StructField(count_col, T.LongType())])
+        batch.persist()
+        try:
+            before = previous(batch_id - 1, schema)
+            counted = running.running_count(batch, key, order_by=order, out=count_col, initial=before)
+            _write(counted, f"{out}/rows/batch_id={batch_id}")
+            now = running.count_state(batch, key, out=count_col)
+            if before is not None:
+                now = now.unionByName(before).groupBy(key).agg(F.sum(count_col).alias(count_col))
+            _write(now, f"{out}/_counts/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return handle

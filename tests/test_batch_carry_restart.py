@@ -1,12 +1,13 @@
 """Micro-batch jobs that carry a table from batch to batch (the current
-dictionary, rows of windows still open to late rows) survive a failure: a
+dictionary, rows of windows still open to late rows, per-key counters)
+survive a failure: a
 batch that fails after writing its output is replayed, reads the same carry
 and overwrites its own folders, so nothing is lost or repeated."""
 
 import os
 import random
 
-from eventflow.operators import event_time, lookups
+from eventflow.operators import event_time, lookups, tokens
 from eventflow.streaming import carry, replay
 from tests.helpers import bag
 
@@ -73,3 +74,20 @@ def test_window_firings_survive_a_failure(spark, tmp_dir):
     assert any(r.output == "late" for r in exp_rows)
     assert any(r.output == "main" and r.firing for r in exp_rows)
     assert bag(got.collect()) == bag(exp_rows)
+
+
+def test_running_word_count_carried_by_batch_survives_a_failure(spark, tmp_dir):
+    # Made-up lines with one frequent word, so it crosses every batch.
+    lines = spark.createDataFrame(
+        [(i, v) for i, v in enumerate(
+            ["a b a", "b c", "a", "c c a", "b a", "a b c", "c", "b b", "a a a", "c a"], start=1)],
+        "seq long, value string",
+    )
+    src = replay.replay(spark, lines, "seq", os.path.join(tmp_dir, "in"), rows_per_batch=2)
+    out = os.path.join(tmp_dir, "out")
+    handler = _fails_once_after(carry.running_count_batches(spark, out, "word", ["seq", "pos"]), 2,
+                                os.path.join(tmp_dir, "failed-once"))
+    _run_with_restart(spark, tokens.tokenize(src), handler, os.path.join(tmp_dir, "ckpt"))
+    got = spark.read.parquet(f"{out}/rows").select("seq", "pos", "word", "count")
+    expected = tokens.running_word_count(lines, block_size=2).select("seq", "pos", "word", "count")
+    assert bag(got.collect()) == bag(expected.collect())
