@@ -294,15 +294,19 @@ def stream_dict_change_feed(spark: SparkSession, root: str, rows_per_batch: int
 @job
 def stream_keyed_state_counter(spark: SparkSession, root: str,
                                rows_per_batch: int = BATCH_ROWS) -> DataFrame:
-    """Per code, the running probe count after every probe, on a stream with
-    each code's counter in the query's checkpointed state store (null codes
-    skipped): ``seq, code, count``."""
+    """Per code, the running probe count after every probe, on a stream
+    (null codes skipped): ``seq, code, count``.  The counters (one row per
+    code) are carried from batch to batch under the batch id, and each batch
+    counts from them with the block-wise scan, so the hot code is split
+    over many tasks in every batch."""
     base = work_dir(spark, "stream-probe-counter")
     rows = read_table(spark, root, "code_probes", "seq", "code").filter(F.col("code").isNotNull())
     data = replay.replay(spark, rows, "seq", f"{base}/input", rows_per_batch)
-    _to_parquet(stateful.running_count_stream(data, "code", ["seq"]),
-                f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("seq", "code", "count")
+    _foreach(data, carry.running_count_batches(spark, f"{base}/out", "code", ["seq"]), f"{base}/checkpoint")
+    return spark.read.schema(COUNTED_CODES).parquet(f"{base}/out/rows").select("seq", "code", "count")
+
+
+COUNTED_CODES = "seq long, code string, count long, batch_id long"
 
 
 @job
@@ -510,18 +514,26 @@ def stream_word_count_to_topic(spark: SparkSession, root: str, topic: str = "wor
                                n: int = 3, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Running word counts of a line stream shaped as producer records (key
     ``word``, value ``word--count``, partition by the word's hash), one
-    record per token, the counts in keyed state.  The records land in a
-    checkpointed table here, read back as ``seq, pos, key, value, topic,
-    partition``; with a broker, ``sources.topic.write_topic`` publishes the
-    same stream."""
+    record per token.  Each batch counts from the word counters the previous
+    batch stored (see ``carry.running_count_batches``).  The records land in
+    a table here, read back as ``seq, pos, key, value, topic, partition``;
+    with a broker, ``sources.topic.write_topic`` publishes each batch's
+    records."""
     base = work_dir(spark, "stream-word-count-to-topic")
     lines = replay.replay(spark, read_table(spark, root, "text_lines", "seq", "value"), "seq",
                           f"{base}/input", rows_per_batch)
-    counted = stateful.running_count_stream(tokens.tokenize(lines), "word", ["seq", "pos"])
-    recs = topic_records(
-        counted, key=F.col("word"),
-        value=F.concat(F.col("word"), F.lit("--"), F.col("count").cast("string")),
-        topic=topic, partition=partition_of("word", n=n),
-    ).select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition")
-    _to_parquet(recs, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+
+    def as_records(counted: DataFrame) -> DataFrame:
+        return topic_records(
+            counted, key=F.col("word"),
+            value=F.concat(F.col("word"), F.lit("--"), F.col("count").cast("string")),
+            topic=topic, partition=partition_of("word", n=n),
+        ).select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition")
+
+    handler = carry.running_count_batches(spark, f"{base}/out", "word", ["seq", "pos"], shape=as_records)
+    _foreach(tokens.tokenize(lines), handler, f"{base}/checkpoint")
+    return spark.read.schema(TOPIC_ROWS).parquet(f"{base}/out/rows").select(
+        "seq", "pos", "key", "value", "topic", "partition")
+
+
+TOPIC_ROWS = "seq long, pos int, key binary, value binary, topic string, partition int, batch_id long"

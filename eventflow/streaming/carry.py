@@ -312,7 +312,7 @@ def snapshot_batches(spark: SparkSession, out: str):
 
 
 def running_count_batches(spark: SparkSession, out: str, key: str, order: list[str],
-                          count_col: str = "count"):
+                          count_col: str = "count", shape=None):
     """``foreachBatch`` handler: running count per key after every row, to
     ``out/rows``, with the counters carried from batch to batch.
 
@@ -322,7 +322,8 @@ def running_count_batches(spark: SparkSession, out: str, key: str, order: list[s
     many tasks within the batch instead of reaching one task.  The batch
     then stores the merged counters (one row per key) under its own batch
     id; a replayed batch reads the same counters and overwrites its own
-    folders, so each row is emitted once."""
+    folders, so each row is emitted once.  ``shape`` (counted rows -> rows)
+    shapes the rows before they are written, e.g. as topic records."""
 
     def previous(batch_id: int, schema):
         if batch_id < 0:
@@ -340,7 +341,7 @@ def running_count_batches(spark: SparkSession, out: str, key: str, order: list[s
         try:
             before = previous(batch_id - 1, schema)
             counted = running.running_count(batch, key, order_by=order, out=count_col, initial=before)
-            _write(counted, f"{out}/rows/batch_id={batch_id}")
+            _write(counted if shape is None else shape(counted), f"{out}/rows/batch_id={batch_id}")
             now = running.count_state(batch, key, out=count_col)
             if before is not None:
                 now = now.unionByName(before).groupBy(key).agg(F.sum(count_col).alias(count_col))
