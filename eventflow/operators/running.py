@@ -30,18 +30,28 @@ def _first_name(order_by) -> str:
 
 def running_sum(
     df: DataFrame, key: str, value: str, order_by="seq", out: str = "running_sum",
-    block_size: int | None = None,
+    block_size: int | None = None, initial: DataFrame | None = None,
 ) -> DataFrame:
     """Cumulative sum of ``value`` per ``key`` after every row (rows with a
-    null ``value`` add nothing)."""
+    null ``value`` add nothing).
+
+    ``initial`` (``key, out``) continues each key's sum from a saved state,
+    as ``sum_state`` of the earlier rows gives it."""
     first = _first_name(order_by)
     return prefix_scan(
         df, [key], _order_cols(order_by),
         [Agg(out, "sum", F.col(value).cast("long"))],
         block=block_of(df, first, block_size),
+        initial=initial,
     )
 
 
+def sum_state(df: DataFrame, key: str, value: str, out: str = "running_sum") -> DataFrame:
+    """The sum state rows leave behind: ``key, out`` (null where all of a
+    key's values are null), partially aggregated before the shuffle."""
+    return df.groupBy(key).agg(F.sum(F.col(value).cast("long")).alias(out))
+
+
 def running_count(
     df: DataFrame, key: str, order_by="seq", out: str = "count", block_size: int | None = None,
     initial: DataFrame | None = None,

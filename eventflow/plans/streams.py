@@ -190,14 +190,20 @@ def stream_late_split(spark: SparkSession, root: str, rows_per_batch: int = BATC
 @job
 def stream_running_sum(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Per sensor, the cumulative sum of n after every reading in arrival
-    order, on a stream with each sensor's total in keyed state:
-    ``seq, sensor, n, running_sum``."""
+    order, on a stream: ``seq, sensor, n, running_sum``.  The sums (one row
+    per sensor) are carried from batch to batch under the batch id, and each
+    batch sums from them with the block-wise scan, so the hot sensor is
+    split over many tasks in every batch."""
     base = work_dir(spark, "stream-running-sum")
     rows = _readings(spark, root).filter(F.col("n").isNotNull()).select("seq", "sensor", "n")
     data = replay.replay(spark, rows, "seq", f"{base}/input", rows_per_batch)
-    _to_parquet(stateful.running_sum_stream(data, "sensor", "n", ["seq"]),
-                f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("seq", "sensor", "n", "running_sum")
+    _foreach(data, carry.running_sum_batches(spark, f"{base}/out", "sensor", "n", ["seq"]),
+             f"{base}/checkpoint")
+    return spark.read.schema(SUMMED_READINGS).parquet(f"{base}/out/rows").select(
+        "seq", "sensor", "n", "running_sum")
+
+
+SUMMED_READINGS = "seq long, sensor string, n int, running_sum long, batch_id long"
 
 
 @job

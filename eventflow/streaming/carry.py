@@ -318,34 +318,55 @@ def running_count_batches(spark: SparkSession, out: str, key: str, order: list[s
 
     Each micro-batch is counted with the two-level prefix scan
     (``running.running_count``), which starts every key from the counter the
-    previous batch stored under ``out/_counts``, so a hot key is spread over
+    previous batch stored under ``out/_state``, so a hot key is spread over
     many tasks within the batch instead of reaching one task.  The batch
     then stores the merged counters (one row per key) under its own batch
     id; a replayed batch reads the same counters and overwrites its own
     folders, so each row is emitted once.  ``shape`` (counted rows -> rows)
     shapes the rows before they are written, e.g. as topic records."""
-
+    return _carried_running(
+        spark, out, key, count_col, shape,
+        scan=lambda batch, before: running.running_count(
+            batch, key, order_by=order, out=count_col, initial=before),
+        state=lambda batch: running.count_state(batch, key, out=count_col),
+    )
+
+
+def running_sum_batches(spark: SparkSession, out: str, key: str, value: str, order: list[str],
+                        sum_col: str = "running_sum", shape=None):
+    """``foreachBatch`` handler: cumulative sum of ``value`` per key after
+    every row, carried from batch to batch as ``running_count_batches``
+    carries counters (null values add nothing)."""
+    return _carried_running(
+        spark, out, key, sum_col, shape,
+        scan=lambda batch, before: running.running_sum(
+            batch, key, value, order_by=order, out=sum_col, initial=before),
+        state=lambda batch: running.sum_state(batch, key, value, out=sum_col),
+    )
+
+
+def _carried_running(spark: SparkSession, out: str, key: str, col: str, shape, scan, state):
     def previous(batch_id: int, schema):
         if batch_id < 0:
             return None
         try:
-            return spark.read.schema(schema).parquet(f"{out}/_counts/batch_id={batch_id}")
+            return spark.read.schema(schema).parquet(f"{out}/_state/batch_id={batch_id}")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        schema = T.StructType([batch.schema[key], T.StructField(count_col, T.LongType())])
+        schema = T.StructType([batch.schema[key], T.StructField(col, T.LongType())])
         batch.persist()
         try:
             before = previous(batch_id - 1, schema)
-            counted = running.running_count(batch, key, order_by=order, out=count_col, initial=before)
-            _write(counted if shape is None else shape(counted), f"{out}/rows/batch_id={batch_id}")
-            now = running.count_state(batch, key, out=count_col)
+            rows = scan(batch, before)
+            _write(rows if shape is None else shape(rows), f"{out}/rows/batch_id={batch_id}")
+            now = state(batch)
             if before is not None:
-                now = now.unionByName(before).groupBy(key).agg(F.sum(count_col).alias(count_col))
-            _write(now, f"{out}/_counts/batch_id={batch_id}")
+                now = now.unionByName(before).groupBy(key).agg(F.sum(col).alias(col))
+            _write(now, f"{out}/_state/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

@@ -91,3 +91,21 @@ def test_running_word_count_carried_by_batch_survives_a_failure(spark, tmp_dir):
     got = spark.read.parquet(f"{out}/rows").select("seq", "pos", "word", "count")
     expected = tokens.running_word_count(lines, block_size=2).select("seq", "pos", "word", "count")
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_running_sum_carried_by_batch_survives_a_failure(spark, tmp_dir):
+    from eventflow.operators import running
+
+    # Made-up readings: nulls span batches; key c only ever holds nulls.
+    rows = [(1, "a", None), (2, "a", None), (3, "b", 4), (4, "a", None), (5, "b", None),
+            (6, "a", 3), (7, "c", None), (8, "b", -2), (9, "a", None), (10, "a", 5),
+            (11, "c", None), (12, "b", 7)]
+    df = spark.createDataFrame(rows, "seq long, k string, v int")
+    src = replay.replay(spark, df, "seq", os.path.join(tmp_dir, "in"), rows_per_batch=2)
+    out = os.path.join(tmp_dir, "out")
+    handler = _fails_once_after(carry.running_sum_batches(spark, out, "k", "v", ["seq"]), 3,
+                                os.path.join(tmp_dir, "failed-once"))
+    _run_with_restart(spark, src, handler, os.path.join(tmp_dir, "ckpt"))
+    got = spark.read.parquet(f"{out}/rows").select("seq", "k", "v", "running_sum")
+    expected = running.running_sum(df, "k", "v", block_size=3).select("seq", "k", "v", "running_sum")
+    assert bag(got.collect()) == bag(expected.collect())
