@@ -318,14 +318,31 @@ COUNTED_CODES = "seq long, code string, count long, batch_id long"
 @job
 def stream_count_window(spark: SparkSession, root: str, size: int = 3,
                         rows_per_batch: int = BATCH_ROWS) -> DataFrame:
-    """Per sensor count windows of three readings, the incomplete window
-    held in state: ``sensor, window_no, fired_seq, count``."""
+    """Per sensor count windows of three readings: ``sensor, window_no,
+    fired_seq, count``.  A sensor's windows follow from its running count
+    alone (every third reading fires), so the stream carries only the
+    counters (one row per sensor) from batch to batch, and each batch counts
+    from them with the block-wise scan, splitting the hot sensor."""
     base = work_dir(spark, "stream-count-window")
     data = replay.replay(spark, _readings(spark, root).select("seq", "sensor"), "seq",
                          f"{base}/input", rows_per_batch)
-    fired = stateful.count_window_stream(data, "sensor", size)
-    _to_parquet(fired, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+
+    def firings(counted: DataFrame) -> DataFrame:
+        return counted.filter(F.col("_n") % size == 0).select(
+            "sensor",
+            (F.col("_n") / size - 1).cast("long").alias("window_no"),
+            F.col("seq").alias("fired_seq"),
+            F.lit(size).cast("long").alias("count"),
+        )
+
+    handler = carry.running_count_batches(spark, f"{base}/out", "sensor", ["seq"], count_col="_n",
+                                          shape=firings)
+    _foreach(data, handler, f"{base}/checkpoint")
+    return spark.read.schema(COUNT_WINDOWS).parquet(f"{base}/out/rows").select(
+        "sensor", "window_no", "fired_seq", "count")
+
+
+COUNT_WINDOWS = "sensor string, window_no long, fired_seq long, count long, batch_id long"
 
 
 def dictionary_line(spark: SparkSession, root: str) -> DataFrame:
