@@ -75,30 +75,36 @@ def count_state(df: DataFrame, key: str, out: str = "count") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
+def _extreme_aggs(value: str, label: str, order: list[Column]) -> list[Agg]:
+    pos = F.struct(*order)  # earliest row wins ties
+    neg_pos = F.struct(*[(-c) for c in order])
+    v = F.col(value)
+    return [
+        Agg("_min", "min", F.struct(v.alias("v"), pos.alias("p"), F.col(label).alias("l"))),
+        Agg("_max", "max", F.struct(v.alias("v"), neg_pos.alias("p"), F.col(label).alias("l"))),
+        Agg("_first", "min", F.struct(pos.alias("p"), F.col(label).alias("l"))),
+    ]
+
+
 def running_extremes(
     df: DataFrame, key: str, value: str, label: str, order_by="seq",
-    block_size: int | None = None,
+    block_size: int | None = None, initial: DataFrame | None = None,
 ) -> DataFrame:
     """Running extremes of ``value`` per ``key``.
 
     Adds ``min_value``/``max_value`` (extreme so far), ``min_label``/
     ``max_label`` (``label`` of the earliest row holding it, the minBy/maxBy
     row) and ``first_label`` (``label`` of the key's first row, which the
-    plain min/max report alongside the extreme).
+    plain min/max report alongside the extreme).  ``initial`` continues
+    each key from a saved state, as ``extremes_state`` of the earlier rows
+    gives it.
     """
     order = _order_cols(order_by)
     first = _first_name(order_by)
-    pos = F.struct(*order)  # earliest row wins ties
-    neg_pos = F.struct(*[(-c) for c in order])
-    v = F.col(value)
     scanned = prefix_scan(
-        df, [key], order,
-        [
-            Agg("_min", "min", F.struct(v.alias("v"), pos.alias("p"), F.col(label).alias("l"))),
-            Agg("_max", "max", F.struct(v.alias("v"), neg_pos.alias("p"), F.col(label).alias("l"))),
-            Agg("_first", "min", F.struct(pos.alias("p"), F.col(label).alias("l"))),
-        ],
+        df, [key], order, _extreme_aggs(value, label, order),
         block=block_of(df, first, block_size),
+        initial=initial,
     )
     return scanned.select(
         *df.columns,
@@ -110,6 +116,20 @@ def running_extremes(
     )
 
 
+def extremes_state(df: DataFrame, key: str, value: str, label: str, order_by="seq") -> DataFrame:
+    """The extremes state rows leave behind, one row per key (``key, _min,
+    _max, _first``), partially aggregated before the shuffle.  States of
+    consecutive parts merge with ``merge_extremes_states``."""
+    aggs = _extreme_aggs(value, label, _order_cols(order_by))
+    return df.groupBy(key).agg(*[getattr(F, a.kind)(a.value).alias(a.out) for a in aggs])
+
+
+def merge_extremes_states(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """One state from two ``extremes_state`` tables."""
+    return a.unionByName(b).groupBy(key).agg(
+        F.min("_min").alias("_min"), F.max("_max").alias("_max"), F.min("_first").alias("_first"))
+
+
 def final_extremes(df: DataFrame, key: str, value: str, label: str, order_by="seq") -> DataFrame:
     """Final extremes per key in one aggregation (partial aggregation on the
     map side, so a hot key costs no more than any other)."""

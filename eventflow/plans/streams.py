@@ -422,17 +422,24 @@ def stream_pair_join(spark: SparkSession, root: str, rows_per_batch: int = BATCH
 def stream_score_running_min_by(spark: SparkSession, root: str,
                                 rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Per group of valid score lines, the earliest line holding the minimum
-    so far, after every line, on a stream with the extremes in keyed state:
-    ``seq, grp, name, value``."""
+    so far, after every line, on a stream: ``seq, grp, name, value``.  The
+    extremes (one row per group) are carried from batch to batch under the
+    batch id, and each batch scans from them block-wise, so the hot group
+    is split over many tasks in every batch."""
     base = work_dir(spark, "stream-score-min-by")
     valid = scores.parsed_scores(spark, root).filter("valid").select("seq", "name", "value", "grp")
     rows = replay.replay(spark, valid, "seq", f"{base}/input", rows_per_batch)
-    ext = stateful.running_extremes_stream(rows, "grp", "value", "name")
-    _to_parquet(
-        ext.select("seq", "grp", F.col("min_label").alias("name"), F.col("min_value").alias("value")),
-        f"{base}/out", f"{base}/checkpoint",
-    )
-    return spark.read.parquet(f"{base}/out")
+
+    def min_by(ext: DataFrame) -> DataFrame:
+        return ext.select("seq", "grp", F.col("min_label").alias("name"), F.col("min_value").alias("value"))
+
+    handler = carry.running_extremes_batches(spark, f"{base}/out", "grp", "value", "name", ["seq"],
+                                             shape=min_by)
+    _foreach(rows, handler, f"{base}/checkpoint")
+    return spark.read.schema(SCORE_MIN_BY).parquet(f"{base}/out/rows").select("seq", "grp", "name", "value")
+
+
+SCORE_MIN_BY = "seq long, grp string, name string, value int, batch_id long"
 
 
 SALTED_OUT = T.StructType([

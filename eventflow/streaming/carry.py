@@ -325,10 +325,11 @@ def running_count_batches(spark: SparkSession, out: str, key: str, order: list[s
     folders, so each row is emitted once.  ``shape`` (counted rows -> rows)
     shapes the rows before they are written, e.g. as topic records."""
     return _carried_running(
-        spark, out, key, count_col, shape,
+        spark, out, key, shape,
         scan=lambda batch, before: running.running_count(
             batch, key, order_by=order, out=count_col, initial=before),
         state=lambda batch: running.count_state(batch, key, out=count_col),
+        merge=lambda a, b: a.unionByName(b).groupBy(key).agg(F.sum(count_col).alias(count_col)),
     )
 
 
@@ -338,34 +339,53 @@ def running_sum_batches(spark: SparkSession, out: str, key: str, value: str, ord
     every row, carried from batch to batch as ``running_count_batches``
     carries counters (null values add nothing)."""
     return _carried_running(
-        spark, out, key, sum_col, shape,
+        spark, out, key, shape,
         scan=lambda batch, before: running.running_sum(
             batch, key, value, order_by=order, out=sum_col, initial=before),
         state=lambda batch: running.sum_state(batch, key, value, out=sum_col),
+        merge=lambda a, b: a.unionByName(b).groupBy(key).agg(F.sum(sum_col).alias(sum_col)),
     )
 
 
-def _carried_running(spark: SparkSession, out: str, key: str, col: str, shape, scan, state):
-    def previous(batch_id: int, schema):
+def running_extremes_batches(spark: SparkSession, out: str, key: str, value: str, label: str,
+                             order: list[str], shape=None):
+    """``foreachBatch`` handler: running extremes per key after every row
+    (``running.running_extremes`` columns), carried from batch to batch as
+    ``running_count_batches`` carries counters: the state is one row per key
+    holding its minimum, maximum and first row so far."""
+    return _carried_running(
+        spark, out, key, shape,
+        scan=lambda batch, before: running.running_extremes(
+            batch, key, value, label, order_by=order, initial=before),
+        state=lambda batch: running.extremes_state(batch, key, value, label, order_by=order),
+        merge=lambda a, b: running.merge_extremes_states(a, b, key),
+    )
+
+
+def _carried_running(spark: SparkSession, out: str, key: str, shape, scan, state, merge):
+    """Run ``scan(batch, state_before)`` per micro-batch, write its rows
+    (through ``shape``) under the batch id, and store ``merge(state(batch),
+    state_before)``, one row per key, for the next batch."""
+
+    def previous(batch_id: int):
         if batch_id < 0:
             return None
         try:
-            return spark.read.schema(schema).parquet(f"{out}/_state/batch_id={batch_id}")
+            return spark.read.parquet(f"{out}/_state/batch_id={batch_id}")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        schema = T.StructType([batch.schema[key], T.StructField(col, T.LongType())])
         batch.persist()
         try:
-            before = previous(batch_id - 1, schema)
+            before = previous(batch_id - 1)
             rows = scan(batch, before)
             _write(rows if shape is None else shape(rows), f"{out}/rows/batch_id={batch_id}")
             now = state(batch)
             if before is not None:
-                now = now.unionByName(before).groupBy(key).agg(F.sum(col).alias(col))
+                now = merge(now, before)
             _write(now, f"{out}/_state/batch_id={batch_id}")
         finally:
             batch.unpersist()

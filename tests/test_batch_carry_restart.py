@@ -109,3 +109,24 @@ def test_running_sum_carried_by_batch_survives_a_failure(spark, tmp_dir):
     got = spark.read.parquet(f"{out}/rows").select("seq", "k", "v", "running_sum")
     expected = running.running_sum(df, "k", "v", block_size=3).select("seq", "k", "v", "running_sum")
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_running_extremes_carried_by_batch_keep_the_earliest_tie(spark, tmp_dir):
+    from eventflow.operators import running
+
+    # Made-up score lines: equal minima and maxima land in different batches.
+    rows = [(1, "a", 5, "a1"), (2, "b", 2, "b1"), (3, "a", 3, "a2"), (4, "a", 3, "a3"),
+            (5, "b", 2, "b2"), (6, "a", 9, "a4"), (7, "a", 9, "a5"), (8, "b", 1, "b3"),
+            (9, "a", 3, "a6"), (10, "b", 7, "b4")]
+    df = spark.createDataFrame(rows, "seq long, g string, v int, name string")
+    src = replay.replay(spark, df, "seq", os.path.join(tmp_dir, "in"), rows_per_batch=2)
+    out = os.path.join(tmp_dir, "out")
+    handler = _fails_once_after(carry.running_extremes_batches(spark, out, "g", "v", "name", ["seq"]), 2,
+                                os.path.join(tmp_dir, "failed-once"))
+    _run_with_restart(spark, src, handler, os.path.join(tmp_dir, "ckpt"))
+    cols = ["seq", "g", "min_value", "min_label", "max_value", "max_label", "first_label"]
+    got = spark.read.parquet(f"{out}/rows").select(*cols)
+    expected = running.running_extremes(df, "g", "v", "name").select(*cols)
+    assert bag(got.collect()) == bag(expected.collect())
+    last_a = {r.seq: r for r in got.collect()}[9]
+    assert (last_a.min_label, last_a.max_label, last_a.first_label) == ("a2", "a4", "a1")
