@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.operators import user, windows
-from eventflow.plans import dictionary
 from eventflow.plans.streams import _to_parquet, dictionary_line
 from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
