@@ -7,6 +7,9 @@ and overwrites its own folders, so nothing is lost or repeated."""
 import os
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from eventflow.operators import event_time, lookups, tokens
 from eventflow.streaming import carry, replay
 from tests.helpers import bag
@@ -130,3 +133,26 @@ def test_running_extremes_carried_by_batch_keep_the_earliest_tie(spark, tmp_dir)
     assert bag(got.collect()) == bag(expected.collect())
     last_a = {r.seq: r for r in got.collect()}[9]
     assert (last_a.min_label, last_a.max_label, last_a.first_label) == ("a2", "a4", "a1")
+
+
+@settings(max_examples=4, deadline=None)
+@given(
+    words=st.lists(st.sampled_from(["hot", "hot", "hot", "x", "y", "z"]), min_size=1, max_size=30),
+    per_batch=st.integers(1, 7),
+)
+def test_carried_counts_do_not_depend_on_batch_size(spark, words, per_batch):
+    import tempfile
+
+    from eventflow.operators import running
+
+    # Made-up keyed rows with one hot key; any micro-batch size.
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "seq long, k string")
+    folder = tempfile.mkdtemp(prefix="eventflow-test-")
+    src = replay.replay(spark, df, "seq", os.path.join(folder, "in"), rows_per_batch=per_batch)
+    out = os.path.join(folder, "out")
+    q = (src.writeStream.foreachBatch(carry.running_count_batches(spark, out, "k", ["seq"]))
+         .option("checkpointLocation", os.path.join(folder, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{out}/rows").select("seq", "k", "count")
+    expected = running.running_count(df, "k", block_size=2).select("seq", "k", "count")
+    assert bag(got.collect()) == bag(expected.collect())
