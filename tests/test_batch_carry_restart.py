@@ -77,6 +77,13 @@ def test_window_firings_survive_a_failure(spark, tmp_dir):
     assert any(r.output == "late" for r in exp_rows)
     assert any(r.output == "main" and r.firing for r in exp_rows)
     assert bag(got.collect()) == bag(exp_rows)
+    # Only rows of windows that can still take a late row are held.
+    held = spark.read.parquet(f"{out}/_held")
+    last = held.agg({"batch_id": "max"}).first()[0]
+    front = max(t for _, t, _, _ in rows)
+    kept = held.filter(held.batch_id == last).collect()
+    assert all(r.window_end + 1000 > front for r in kept)
+    assert len(kept) < sum(1 for r in exp_rows if r.output == "main" and r.firing == 0)
 
 
 def test_running_word_count_carried_by_batch_survives_a_failure(spark, tmp_dir):
