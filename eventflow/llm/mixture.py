@@ -30,6 +30,7 @@ MOST_COPIES = 3
 SHARD_WORDS = 1 << 24
 BLOCKS_IN_SHARD = 1 << 10
 SLOT_ROWS = 200_000
+LEAST_SLOTS = 64
 MOST_SOURCES = 10_000
 MOST_QUOTAS = 1 << 20  # sources times shards: 8 MB that go to every task
 
@@ -129,7 +130,7 @@ def mix_plan(
         [(r.source, r.size, float(goal[i]), int(whole[i]), dealt[:, i].tolist()) for i, r in enumerate(sources)],
         "source binary, source_size long, target double, quota long, ends array<long>")
 
-    slots = max(1, math.ceil(sum(r.n for r in sources) / SLOT_ROWS))
+    slots = max(LEAST_SLOTS, math.ceil(sum(r.n for r in sources) / SLOT_ROWS))
     rows = rows.withColumn("slot", F.shiftrightunsigned("order", 32) * slots / F.lit(1 << 32)).withColumn("slot", F.col("slot").cast("int"))
     before = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("source", "slot").agg(F.sum("size").alias("words"))
