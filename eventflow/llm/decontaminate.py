@@ -79,6 +79,7 @@ class _Items:
         words = Words(pc.utf8_lower(pa.array(texts, pa.string())))
         hashes, lengths = words.hashes(), words.lengths()
         self.ids, self.sizes, self.shingles, self.weights = ids, words.counts, [], []
+        self.words = [hashes[i:j] for i, j in zip(words.first, words.first[1:])]
         rows: dict[int, list] = {}
         for item, (i, j) in enumerate(zip(words.first, words.first[1:])):
             own, n = hashes[i:j], min(SHINGLE_WORDS, j - i)
@@ -96,6 +97,7 @@ class _Items:
         """For each text: the items it holds, with the first word and the
         similarity of the best place."""
         out: list[dict[int, tuple[int, float]]] = [{} for _ in range(len(texts))]
+        best: dict[tuple[int, int], tuple[float, int]] = {}
         words = Words(pc.utf8_lower(texts))
         if not len(words) or not self.index:
             return out
@@ -109,7 +111,7 @@ class _Items:
                 at, which = at[inside] + low, which[inside]
                 places.update(zip((at - index.offset[which]).tolist(), index.item[which].tolist(), at.tolist()))
         shingles: dict[int, np.ndarray] = {}
-        for start, item, at in places:
+        for start, item, at in sorted(places):
             text = int(np.searchsorted(words.first, at, side="right")) - 1
             size = int(self.sizes[item])
             n, slack = min(SHINGLE_WORDS, size), size // 8
@@ -119,8 +121,14 @@ class _Items:
                 shingles[n] = windows(hashes, n)
             has = np.isin(self.shingles[item], shingles[n][begin : max(begin, end - n + 1)])
             alike = float(self.weights[item][has].sum() / self.weights[item].sum())
-            if alike >= similarity and alike > out[text].get(item, (0, 0.0))[1]:
-                out[text][item] = (max(0, start - int(words.first[text])), alike)
+            if alike < similarity:
+                continue
+            first = max(start, int(words.first[text]))
+            own = hashes[first : start + size]
+            rank = alike, int((own == self.words[item][first - start :][: len(own)]).sum())  # of equal places, the one in line
+            if rank > best.get((text, item), (0.0, -1)):
+                best[text, item] = rank
+                out[text][item] = (first - int(words.first[text]), alike)
         return out
 
 
