@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.text import as_col, fields
 
 # A base-10 32-bit integer field: optional sign, digits, nothing else.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 # Phone numbers accepted by the split: length 11 and one of these prefixes.
 PHONE_PREFIXES = ("138", "178", "137")
@@ -115,11 +115,15 @@ OBJECT_START = r"^[ \t\r\n]*[{]"
 
 def json_object(text) -> Column:
     """The text parsed as a JSON object (a variant), null unless the text is
-    one JSON object.  Text that parses as JSON and starts with ``{`` is an
-    object, so the check reads the text instead of the parsed value."""
+    one JSON object and nothing else but blanks.
+
+    The parser stops after the first value, so the text is parsed as the only
+    element of an array and as the only member of an object.  Whatever follows
+    a complete value breaks at least one of the two."""
     text = as_col(text)
-    v = F.try_parse_json(text)
-    return F.when(v.isNotNull() & text.rlike(OBJECT_START), v)
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(text.rlike(OBJECT_START) & element.isNotNull(), F.variant_get(member, "$.v", "variant"))
 
 
 def json_field(obj: Column, name: str, kind: str) -> Column:

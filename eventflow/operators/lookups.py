@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.prefix import Agg, block_of, next_value, prefix_scan
+from eventflow.operators.prefix import Agg, auto_blocks, block_at, block_of, next_value, prefix_scan
 
 # Largest dictionary that ``broadcast_lookup`` replicates to every task: at
 # most this many versions and this many bytes of key and name text.
@@ -261,6 +261,10 @@ def change_feed(probe_results: DataFrame, updates: DataFrame, key: str = "code")
     return p.unionByName(u)
 
 
+# Updates whose snapshots are formed in one task.
+SNAPSHOT_BLOCK_ROWS = 4096
+
+
 def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = None,
               initial: DataFrame | None = None) -> DataFrame:
     """After every update (in ``seq`` order), every current dictionary entry.
@@ -284,16 +288,13 @@ def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = No
         key, "name", F.col("seq").alias("from_seq"), "to_seq"
     )
     last_seq = events.select(F.max("upd_seq")).scalar()
-    width = (
-        F.lit(int(block_size)).cast("long") if block_size else
-        events.select(
-            F.greatest(F.lit(1).cast("long"), F.ceil(
-                (F.max("upd_seq") - F.min("upd_seq") + 1) * F.lit(4096) / F.greatest(F.count("upd_seq"), F.lit(1))
-            ).cast("long"))
-        ).scalar()
-    )
+    if block_size:
+        at = lambda seq: F.floor(seq / F.lit(int(block_size)).cast("long")).cast("long")
+    else:
+        blocks = auto_blocks(events, "upd_seq", SNAPSHOT_BLOCK_ROWS)
+        at = lambda seq: block_at(blocks, seq)
     first_seq = events.select(F.min("upd_seq")).scalar()
-    ev = events.withColumn("_blk", F.floor(F.col("upd_seq") / width).cast("long"))
+    ev = events.withColumn("_blk", at(F.col("upd_seq")))
     # A value is copied to the blocks from its write (or the first event,
     # for a value written before all of them) to its last current event.
     start = F.greatest(F.col("from_seq"), first_seq)
@@ -302,8 +303,8 @@ def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = No
         "_blk",
         F.explode(
             F.sequence(
-                F.floor(start / width).cast("long"),
-                F.floor(F.greatest(stop, start) / width).cast("long"),
+                at(start),
+                at(F.greatest(stop, start)),
             )
         ),
     )

@@ -6,9 +6,8 @@ third of the job in a single task.  Here rows are cut into *blocks* of the
 order column.  Each ``(key, block)`` is scanned in its own window partition,
 each block is summarised to one row per key, the summaries are scanned per
 key (a table of ``keys x blocks`` rows, small next to the data), and the
-carry of all earlier blocks is joined back.  The data is shuffled once: the
-in-block window, the block summary and the join all use the same
-``(key, block)`` hash partitioning, so Spark reuses that exchange.
+carry of all earlier blocks is joined back.  The in-block window, the block
+summary and the join all use the same ``(key, block)`` hash partitioning.
 
 Supported aggregates are the associative ones: ``sum``, ``count``, ``max``
 and ``min`` (``max``/``min`` of a struct give arg-max/arg-min rows).
@@ -28,6 +27,9 @@ BLOCK = "_blk"
 # the per-key summary scan sees rows / BLOCK_ROWS rows.
 BLOCK_ROWS = 1 << 20
 
+# Cells of equal row counts that the order column is cut into.
+CELLS = 256
+
 
 @dataclass(frozen=True)
 class Agg:
@@ -69,27 +71,43 @@ def _merge(kind: str, a: Column, b: Column) -> Column:
     raise ValueError(f"unsupported running aggregate {kind!r}")
 
 
-def auto_block_size(df: DataFrame, order_col: str, rows: int = BLOCK_ROWS) -> Column:
-    """Block width in units of ``order_col`` so a block holds about ``rows``
-    rows, as a lazy scalar subquery (no driver round trip)."""
-    c = F.col(order_col)
-    stats = df.select(
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil(
-                (F.max(c) - F.min(c) + F.lit(1))
-                * F.lit(rows)
-                / F.greatest(F.count(c), F.lit(1))
-            ).cast("long"),
-        )
-    )
-    return F.coalesce(stats.scalar(), F.lit(1).cast("long"))
+def auto_blocks(df: DataFrame, order_col: str, rows: int = BLOCK_ROWS) -> Column:
+    """Where to cut ``order_col`` into blocks of about ``rows`` rows each.
+
+    Quantiles of the column give up to ``CELLS`` cells that hold as many rows
+    each, however uneven the values are; in larger tables every cell is cut
+    into ``parts`` of equal width.  The result, a struct of ``bounds`` (the
+    cells' first values, and the largest value) and ``parts``, is a lazy
+    scalar subquery (no driver round trip)."""
+    c = F.col(order_col).cast("long")
+    cells = F.least(F.lit(CELLS), F.greatest(F.lit(1), F.ceil(F.count(c) / F.lit(rows)))).cast("int")
+    cuts = F.percentile_approx(c, [i / CELLS for i in range(CELLS + 1)], 100 * CELLS)
+    stats = df.select(cuts.alias("cuts"), cells.alias("cells"), F.ceil(F.count(c) / F.lit(CELLS * rows)).alias("parts"))
+    bounds = F.transform(F.sequence(F.lit(0), F.col("cells")),
+                         lambda i: F.get("cuts", F.floor(i * F.lit(CELLS) / F.col("cells")).cast("int")))
+    return stats.select(F.struct(bounds.alias("bounds"), F.greatest(F.lit(1), "parts").cast("long").alias("parts"))).scalar()
+
+
+def block_at(blocks: Column, value: Column) -> Column:
+    """The block that holds ``value``; later values never have smaller blocks.
+    Values outside the measured range belong to the first or last block."""
+    value = value.cast("long")
+    bounds, parts = blocks["bounds"], blocks["parts"]
+    # How many inner bounds are smaller: the place of the value among them.
+    inner = F.slice(bounds, F.lit(2), F.size(bounds) - 2)
+    cell = (F.array_position(F.sort_array(F.array_append(inner, value)), value) - 1).cast("int")
+    low, high = F.get(bounds, cell).cast("double"), F.get(bounds, cell + 1).cast("double")
+    part = F.floor((value.cast("double") - low) / (high - low + 1) * parts).cast("long")
+    inside = F.when(parts == 1, F.lit(0).cast("long")).otherwise(F.greatest(F.lit(0), F.least(part, parts - 1)))
+    return F.when(value.isNotNull(), cell * parts + inside)
 
 
 def block_of(df: DataFrame, order_col: str, size: int | None = None) -> Column:
-    """Block id of each row: ``floor(order_col / size)``."""
-    width = F.lit(int(size)).cast("long") if size else auto_block_size(df, order_col)
-    return F.floor(F.col(order_col) / width).cast("long")
+    """Block id of each row: ``floor(order_col / size)``, or the blocks of
+    ``auto_blocks`` without a size."""
+    if size:
+        return F.floor(F.col(order_col) / F.lit(int(size)).cast("long")).cast("long")
+    return block_at(auto_blocks(df, order_col), F.col(order_col))
 
 
 def prefix_scan(

@@ -69,19 +69,19 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
-def write_sessions(sessions: DataFrame, path: str) -> None:
-    """Sessions into ``hour=yyyyMMddHH`` folders of their start (UTC); a
-    rerun replaces the hours it writes, so no session is stored twice."""
+def write_sessions(sessions: DataFrame, path: str, batch_id: str) -> None:
+    """Sessions into ``hour=yyyyMMddHH`` folders of their start (UTC),
+    with a partition for each batch: storing a batch again replaces its own
+    sessions and no others."""
     rows = sessions.withColumn(
         "hour", F.date_format(F.timestamp_millis(F.col("session_start")), "yyyyMMddHH")
     )
-    sinks.write_partitioned_parquet(rows, path, ["hour"])
+    sinks.write_partitioned_parquet(rows.withColumn("batch_id", F.lit(batch_id)), path, ["hour", "batch_id"])
 
 
 @job
 def sensor_sessions_to_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Dynamic-gap sensor sessions stored as hourly Parquet (written twice to
-    show the rerun is idempotent) and read back."""
+    """Dynamic-gap sensor sessions stored as hourly Parquet and read back."""
     out = work_dir(spark, "sessions")
     rows = read_table(spark, root, "readings", "seq", "event_ms", "sensor", "n").filter(
         F.col("n").isNotNull()
@@ -89,9 +89,8 @@ def sensor_sessions_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     sess = windows.session_sums(rows, "sensor", "event_ms", windows.reading_gap("n"), "n").select(
         "sensor", "session_start", "session_end", "n_sum", "rows"
     )
-    write_sessions(sess, out)
-    write_sessions(sess, out)
-    return sinks.read_parquet_buckets(spark, out, SESSION_SCHEMA)
+    write_sessions(sess, out, "0")
+    return sinks.read_parquet_buckets(spark, out, SESSION_SCHEMA).select(SESSION_SCHEMA.names)
 
 
 INGEST_SCHEMA = T.StructType([

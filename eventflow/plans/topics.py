@@ -74,19 +74,20 @@ MAIN_SCHEMA = T.StructType([
 ])
 
 
-def land_json_records(parsed: DataFrame, main_path: str, quarantine_path: str) -> None:
+def land_json_records(parsed: DataFrame, main_path: str, quarantine_path: str, batch_id: str) -> None:
     """Write ok rows to the main table by ``hour`` (UTC) and rejects with
-    their raw bytes to the quarantine table.  Dynamic partition overwrite
-    makes a rerun of the same records replace, not double, its output."""
+    their raw bytes to the quarantine table.  Each batch of records has a
+    ``batch_id`` and partitions of its own within an hour: landing it again
+    replaces its rows, and other batches of that hour stay."""
     ok = parsed.filter(F.col("status") == "ok").select(
         "topic", "partition", "offset", "key_id", "user", "k", "act", "note",
-        sinks.hour_bucket("timestamp").alias("hour"),
+        sinks.hour_bucket("timestamp").alias("hour"), F.lit(batch_id).alias("batch_id"),
     )
-    sinks.write_partitioned_parquet(ok, main_path, ["hour"])
+    sinks.write_partitioned_parquet(ok, main_path, ["hour", "batch_id"])
     bad = parsed.filter(F.col("status") == "reject").select(
-        "topic", "partition", "offset", "raw", sinks.hour_bucket("timestamp").alias("hour")
+        "topic", "partition", "offset", "raw", sinks.hour_bucket("timestamp").alias("hour"), F.lit(batch_id).alias("batch_id")
     )
-    sinks.write_partitioned_parquet(bad, quarantine_path, ["hour"])
+    sinks.write_partitioned_parquet(bad, quarantine_path, ["hour", "batch_id"])
 
 
 @job
@@ -96,5 +97,5 @@ def topic_json_to_parquet_with_quarantine(spark: SparkSession, root: str,
     Returns the main table read back."""
     base = work_dir(spark, "topic-landing")
     parsed = topics.parse_json_records(records(spark, root).filter(F.col("topic") == topic))
-    land_json_records(parsed, f"{base}/main", f"{base}/quarantine")
-    return sinks.read_parquet_buckets(spark, f"{base}/main", MAIN_SCHEMA)
+    land_json_records(parsed, f"{base}/main", f"{base}/quarantine", "0")
+    return sinks.read_parquet_buckets(spark, f"{base}/main", MAIN_SCHEMA).select(MAIN_SCHEMA.names)

@@ -18,11 +18,12 @@ from eventflow.functions.text import utf8_text
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, start="earliest",
-               discover_every_ms: int = 30_000) -> DataFrame:
+               discover_every_ms: int = 30_000, partitions: int | None = None) -> DataFrame:
     """Stream one topic from a broker with Spark's Kafka source.
 
-    ``start`` is ``earliest``, ``latest`` or ``{partition: offset}``;
-    partitions without an entry start at earliest.  A restarted query
+    ``start`` is ``earliest``, ``latest`` or ``{partition: offset}``.  Spark asks
+    for an offset of every partition, so offsets need the topic's number of
+    ``partitions``; those without an entry start at earliest.  A restarted query
     resumes from its checkpoint; partitions created later are picked up.
     Needs the spark-sql-kafka package on the classpath.
     """
@@ -30,17 +31,20 @@ def read_topic(spark: SparkSession, servers: str, topic: str, start="earliest",
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets_json(topic, start))
+        .option("startingOffsets", starting_offsets_json(topic, start, partitions))
         .option("kafka.metadata.max.age.ms", str(discover_every_ms))
         .load()
     )
 
 
-def starting_offsets_json(topic: str, start) -> str:
+def starting_offsets_json(topic: str, start, partitions: int | None = None) -> str:
     """Kafka ``startingOffsets`` for ``start`` (-2 means earliest)."""
     if isinstance(start, str):
         return start
-    return json.dumps({topic: {str(p): int(o) for p, o in start.items()}})
+    if partitions is None:
+        raise ValueError("starting offsets need the topic's number of partitions")
+    offsets = dict.fromkeys(range(partitions), -2) | {int(p): int(o) for p, o in start.items()}
+    return json.dumps({topic: {str(p): o for p, o in sorted(offsets.items())}})
 
 
 def from_start(records: DataFrame, topic: str, start="earliest") -> DataFrame:
@@ -80,12 +84,13 @@ def parse_json_records(records: DataFrame) -> DataFrame:
     value_obj = F.when(F.is_valid_utf8(text), json_object(text))
     key_text = F.col("key").cast("string")
     key_obj = F.when(F.is_valid_utf8(key_text), json_object(key_text))
-    ok = value_obj.isNotNull() & (F.col("key").isNull() | key_obj.isNotNull())
-    ok = F.coalesce(ok, F.lit(False))
+    # Parsed in a projection of its own, so that each text is parsed once.
     parsed = records.select(
-        "topic", "partition", "offset", "timestamp", "value",
-        ok.alias("_ok"), value_obj.alias("_v"), key_obj.alias("_k"),
+        "topic", "partition", "offset", "timestamp", "value", F.col("key").isNull().alias("_no_key"),
+        value_obj.alias("_v"), key_obj.alias("_k"),
     )
+    ok = F.col("_v").isNotNull() & (F.col("_no_key") | F.col("_k").isNotNull())
+    parsed = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     v, k = F.col("_v"), F.col("_k")
     okc = F.col("_ok")
     return parsed.select(
@@ -149,6 +154,8 @@ def publish(records: DataFrame, *, servers: str | None = None, table: str | None
     ``partition``: one atomic commit per batch job, so a failed run
     publishes nothing and its rerun loses no record."""
     if servers:
+        if records.isStreaming and not checkpoint:
+            raise ValueError("a stream needs a checkpoint folder")
         return write_topic(records, servers, checkpoint or "")
     if not table:
         raise ValueError("publish needs servers or a table")

@@ -6,7 +6,8 @@ the front left by the previous batch, computes the in-batch front with the
 two-level prefix scan, and stores its own front under its batch id.  A batch
 that is replayed after a failure reads the same stored front and rewrites
 the same output folders, so the answer does not depend on retries, and not
-on batch sizes either.
+on batch sizes either.  Only the first batch starts without state: if what an
+earlier batch stored is missing, the read fails and the query stops.
 """
 
 from __future__ import annotations
@@ -32,12 +33,7 @@ class FrontLog:
         """The front after ``batch_id`` (None before the first batch)."""
         if batch_id < 0:
             return None
-        try:
-            row = self.spark.read.schema(_FRONT).parquet(f"{self.folder}/batch_id={batch_id}").first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        row = self.spark.read.schema(_FRONT).parquet(f"{self.folder}/batch_id={batch_id}").first()
         return None if row is None else row.front
 
     def put(self, batch_id: int, front) -> None:
@@ -113,12 +109,7 @@ def firing_batches(spark: SparkSession, out: str, size_ms: int = 2000,
     def held_after(batch_id: int):
         if batch_id < 0:
             return None
-        try:
-            return spark.read.schema(HELD).parquet(f"{out}/_held/batch_id={batch_id}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return spark.read.schema(HELD).parquet(f"{out}/_held/batch_id={batch_id}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -192,12 +183,7 @@ def rows_on_close_batches(spark: SparkSession, out: str, size_ms: int = 10_000,
 def _read_open(spark: SparkSession, out: str, batch_id: int):
     if batch_id < 0:
         return None
-    try:
-        return spark.read.parquet(f"{out}/_open/batch_id={batch_id}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    return spark.read.parquet(f"{out}/_open/batch_id={batch_id}")
 
 
 def flush_open(spark: SparkSession, out: str, last_batch_id: int) -> None:
@@ -234,12 +220,7 @@ def count_window_all_batches(spark: SparkSession, out: str, size: int = 2,
     def carry_of(batch_id: int):
         if batch_id < 0:
             return spark.createDataFrame([], _PENDING), 0
-        try:
-            pending = spark.read.schema(_PENDING).parquet(f"{out}/_pending/batch_id={batch_id}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return spark.createDataFrame([], _PENDING), 0
-            raise
+        pending = spark.read.schema(_PENDING).parquet(f"{out}/_pending/batch_id={batch_id}")
         first = pending.select("rows_before").first()
         return pending.filter(F.col("idx").isNotNull()), (first.rows_before if first else 0)
 
@@ -292,12 +273,7 @@ def snapshot_batches(spark: SparkSession, out: str):
     def previous(batch_id: int):
         if batch_id < 0:
             return None
-        try:
-            return spark.read.schema(DICTIONARY).parquet(f"{out}/_dictionary/batch_id={batch_id}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return spark.read.schema(DICTIONARY).parquet(f"{out}/_dictionary/batch_id={batch_id}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -374,12 +350,7 @@ def _carried_running(spark: SparkSession, out: str, key: str, shape, scan, state
     def previous(batch_id: int):
         if batch_id < 0:
             return None
-        try:
-            return spark.read.parquet(f"{out}/_state/batch_id={batch_id}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return spark.read.parquet(f"{out}/_state/batch_id={batch_id}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
