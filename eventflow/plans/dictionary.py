@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.parse import code_name
 from eventflow.functions.time import epoch_ms, window_start
 from eventflow.operators import lookups, running
+from eventflow.operators.prefix import Agg, block_of, next_value, prefix_scan
 from eventflow.operators.routing import key_skew, route_by_id
 from eventflow.plans.sql_common import UPDATES
 from eventflow.session import job, work_dir
@@ -332,3 +333,27 @@ SELECT seq, code, count(*) OVER (PARTITION BY code ORDER BY seq
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
 FROM code_probes WHERE code IS NOT NULL
 """
+
+
+@job
+def dict_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dictionary's change log as a history table, one row per period in
+    which a code kept one name: ``code, name, valid_from, valid_to`` (epoch
+    milliseconds, end exclusive, null while the name is current)."""
+    last = valid_updates(spark, root).groupBy("code", "upd_ms").agg(F.max_by("name", "seq").alias("name"))
+    before = prefix_scan(
+        last, ["code"], [F.col("upd_ms")], [Agg("before", "max", F.struct("upd_ms", "name"))],
+        block=block_of(last, "upd_ms"), include_current=False,
+    )
+    changes = before.where(F.col("before").isNull() | (F.col("before.name") != F.col("name")))
+    periods = next_value(changes.select("code", "name", F.col("upd_ms").alias("valid_from")), ["code"], "valid_from", "valid_to")
+    return periods.select("code", "name", "valid_from", "valid_to")
+
+
+DICT_NAME_HISTORY_SQL = f"""
+SELECT code, name, upd_ms AS valid_from,
+       lead(upd_ms) OVER (PARTITION BY code ORDER BY upd_ms) AS valid_to
+FROM (SELECT *, lag(name) OVER (PARTITION BY code ORDER BY upd_ms) AS before
+      FROM (SELECT code, upd_ms, max_by(name, seq) AS name FROM {UPDATES} GROUP BY ALL))
+WHERE before IS NULL OR before <> name
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from eventflow.functions.text import utf8_text
 from eventflow.operators import tokens
+from eventflow.operators.prefix import Agg, block_of, prefix_scan
 from eventflow.session import job, work_dir
 from eventflow.sinks import files as sinks
 from eventflow.sources import topic as topics
@@ -99,3 +100,48 @@ def topic_json_to_parquet_with_quarantine(spark: SparkSession, root: str,
     parsed = topics.parse_json_records(records(spark, root).filter(F.col("topic") == topic))
     land_json_records(parsed, f"{base}/main", f"{base}/quarantine", "0")
     return sinks.read_parquet_buckets(spark, f"{base}/main", MAIN_SCHEMA).select(MAIN_SCHEMA.names)
+
+
+@job
+def topic_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Health of each topic partition before jobs rely on it: lost offsets,
+    producer retries (equal to the record one offset before), null and
+    unreadable payloads, and how far timestamps fall behind."""
+    text = F.col("value").cast("string")
+    rows = records(spark, root).select(
+        "topic", "partition", "offset", F.unix_millis("timestamp").alias("ms"),
+        # Stands for the record's content, so that payloads stay out of the scan.
+        F.struct(F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"), "timestamp").alias("content"),
+        F.col("value").isNull().alias("no_value"), (~F.is_valid_utf8(text)).alias("bad_text"),
+    )
+    seen = prefix_scan(
+        rows, ["topic", "partition"], [F.col("offset")],
+        [Agg("before", "max", F.struct("offset", "content")), Agg("front", "max", F.col("ms"))],
+        block=block_of(rows, "offset"), include_current=False,
+    )
+    retry = (F.col("before.offset") == F.col("offset") - 1) & F.col("before.content").eqNullSafe(F.col("content"))
+    first, last, n = F.min("offset"), F.max("offset"), F.count("*")
+    return seen.groupBy("topic", "partition").agg(
+        first.alias("first_offset"), last.alias("last_offset"), n.alias("records"),
+        (last - first + 1 - n).alias("missing_offsets"), F.count_if(retry).alias("retries"),
+        F.count_if("no_value").alias("null_values"), F.count_if("bad_text").alias("bad_text"),
+        F.greatest(F.lit(0).cast("long"), F.max(F.col("front") - F.col("ms"))).alias("max_behind_ms"),
+    )
+
+
+def _before(column: str) -> str:
+    return f"lag({column}) OVER (PARTITION BY topic, partition ORDER BY \"offset\")"
+
+
+# Text that is not valid UTF-8 cannot be told in this dialect: ``bad_text`` is left out.
+TOPIC_AUDIT_SQL = f"""
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (retry) AS retries, count(*) FILTER (value IS NULL) AS null_values,
+       greatest(0, max(front - ms)) AS max_behind_ms
+FROM (SELECT *, {_before('"offset"')} = "offset" - 1 AND {_before("timestamp")} = timestamp
+                AND {_before("key")} IS NOT DISTINCT FROM key AND {_before("value")} IS NOT DISTINCT FROM value AS retry,
+             max(ms) OVER (PARTITION BY topic, partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
+      FROM (SELECT *, epoch_ms(timestamp) AS ms FROM topic_records))
+GROUP BY topic, partition
+"""

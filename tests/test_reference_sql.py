@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from eventflow.plans import dictionary, pairs, scores, sensors, streams, text, user
+from eventflow.plans import dictionary, pairs, scores, sensors, streams, text, topics, user
 from tests.conftest import data_root
 from tests.helpers import bag
 
@@ -23,6 +23,8 @@ BATCH = [
     (text.word_count, text.WORD_COUNT_SQL),
     (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     (text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
+    (text.running_reduce, text.RUNNING_WORD_COUNT_SQL),
+    (dictionary.dict_name_history, dictionary.DICT_NAME_HISTORY_SQL),
     (text.word_count_per_window, text.WORD_COUNT_PER_WINDOW_SQL),
     (text.count_window_all_concat, text.COUNT_WINDOW_ALL_CONCAT_SQL),
     (dictionary.parse_dict_updates, dictionary.PARSE_DICT_UPDATES_SQL),
@@ -101,6 +103,20 @@ def test_batch_job_matches_sql(spark, job, sql, folder):
     assert bag(got) == bag(_expected(root, sql))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_topic_audit_matches_sql(spark, folder):
+    root = os.path.join(data_root(), folder)
+    got = topics.topic_audit(spark, root)
+    assert bag(got.drop("bad_text").collect()) == bag(_expected(root, topics.TOPIC_AUDIT_SQL))
+    bad = 0
+    for row in topics.records(spark, root).select("value").collect():
+        try:
+            bytes(row.value or b"").decode()
+        except UnicodeDecodeError:
+            bad += 1
+    assert sum(r.bad_text for r in got.collect()) == bad > 0
+
+
 @pytest.mark.parametrize("job,sql", STREAM, ids=[j.__name__ for j, _ in STREAM])
 def test_stream_job_matches_sql_in_small_batches(spark, job, sql):
     root = os.path.join(data_root(), "sf0.001")
