@@ -226,7 +226,7 @@ def running_reduce(
     ``fn`` must be associative, as a reduce function merged across tasks
     is.  Built-in aggregates (``running_sum`` and friends) are faster; this
     is the escape hatch for user logic.  Each ``(key, block)`` is folded in
-    order in one pandas call (a block is bounded in rows), the block results
+    order while its sorted partition streams through, the block results
     are folded per key over the block summary, and each row combines the
     carry of earlier blocks with its local value.
     """
@@ -235,31 +235,39 @@ def running_reduce(
     part = [key, BLOCK]
     loc_schema = _ddl(d.schema.fields) + f", _loc {return_type}"
 
-    def fold_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_names, kind="stable")
-        acc, vals = None, []
-        for v in pdf[value].tolist():
-            if v is not None and v == v:
-                acc = v if acc is None else fn(acc, v)
-            vals.append(acc)
-        return pdf.assign(_loc=vals)
-
-    loc = d.groupBy(*part).applyInPandas(fold_block, loc_schema)
+    def fold_blocks(batches):
+        """Values of a sorted partition, folded anew for each key and block."""
+        last, acc = None, None
+        for pdf in batches:
+            vals = []
+            for k, b, v in zip(pdf[key].tolist(), pdf[BLOCK].tolist(), pdf[value].tolist()):
+                if (k, b) != last:
+                    last, acc = (k, b), None
+                if v is not None and v == v:
+                    acc = v if acc is None else fn(acc, v)
+                vals.append(acc)
+            yield pdf.assign(_loc=vals)
+
+    loc = d.repartition(*part).sortWithinPartitions(*part, *order_names).mapInPandas(fold_blocks, loc_schema)
     totals = loc.groupBy(*part).agg(
         F.max_by("_loc", F.struct(*[F.col(c) for c in order_names])).alias("_tot")
     )
     car_schema = _ddl([d.schema[key], d.schema[BLOCK]]) + f", _car {return_type}"
 
-    def scan_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BLOCK)
-        acc, cars = None, []
-        for t in pdf["_tot"].tolist():
-            cars.append(acc)
-            if t is not None and t == t:
-                acc = t if acc is None else fn(acc, t)
-        return pd.DataFrame({key: pdf[key].tolist(), BLOCK: pdf[BLOCK].tolist(), "_car": cars})
-
-    carry = totals.groupBy(key).applyInPandas(scan_blocks, car_schema)
+    def scan_blocks(batches):
+        """What the earlier blocks of each key come to."""
+        last, acc = None, None
+        for pdf in batches:
+            cars = []
+            for k, t in zip(pdf[key].tolist(), pdf["_tot"].tolist()):
+                if last is None or k != last[0]:
+                    last, acc = (k,), None
+                cars.append(acc)
+                if t is not None and t == t:
+                    acc = t if acc is None else fn(acc, t)
+            yield pd.DataFrame({key: pdf[key].tolist(), BLOCK: pdf[BLOCK].tolist(), "_car": cars})
+
+    carry = totals.repartition(key).sortWithinPartitions(key, BLOCK).mapInPandas(scan_blocks, car_schema)
 
     @F.pandas_udf(return_type)
     def combine(car: pd.Series, local: pd.Series) -> pd.Series:

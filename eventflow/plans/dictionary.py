@@ -346,7 +346,9 @@ def dict_name_history(spark: SparkSession, root: str) -> DataFrame:
         block=block_of(last, "upd_ms"), include_current=False,
     )
     changes = before.where(F.col("before").isNull() | (F.col("before.name") != F.col("name")))
-    periods = next_value(changes.select("code", "name", F.col("upd_ms").alias("valid_from")), ["code"], "valid_from", "valid_to")
+    path = work_dir(spark, "name-changes")  # each of the next steps reads them
+    changes.select("code", "name", F.col("upd_ms").alias("valid_from")).write.parquet(path)
+    periods = next_value(spark.read.parquet(path), ["code"], "valid_from", "valid_to")
     return periods.select("code", "name", "valid_from", "valid_to")
 
 
