@@ -71,35 +71,35 @@ def _merge(kind: str, a: Column, b: Column) -> Column:
     raise ValueError(f"unsupported running aggregate {kind!r}")
 
 
-def auto_blocks(df: DataFrame, order_col: str, rows: int = BLOCK_ROWS) -> Column:
+def auto_blocks(df: DataFrame, order_col: str, rows: int = BLOCK_ROWS) -> tuple[list[int], int]:
     """Where to cut ``order_col`` into blocks of about ``rows`` rows each.
 
     Quantiles of the column give up to ``CELLS`` cells that hold as many rows
     each, however uneven the values are; in larger tables every cell is cut
-    into ``parts`` of equal width.  The result, a struct of ``bounds`` (the
-    cells' first values, and the largest value) and ``parts``, is a lazy
-    scalar subquery (no driver round trip)."""
+    into parts of equal width.  Returns the cells' bounds and the parts of a
+    cell.  One narrow aggregation is run for it."""
     c = F.col(order_col).cast("long")
-    cells = F.least(F.lit(CELLS), F.greatest(F.lit(1), F.ceil(F.count(c) / F.lit(rows)))).cast("int")
-    cuts = F.percentile_approx(c, [i / CELLS for i in range(CELLS + 1)], 100 * CELLS)
-    stats = df.select(cuts.alias("cuts"), cells.alias("cells"), F.ceil(F.count(c) / F.lit(CELLS * rows)).alias("parts"))
-    bounds = F.transform(F.sequence(F.lit(0), F.col("cells")),
-                         lambda i: F.get("cuts", F.floor(i * F.lit(CELLS) / F.col("cells")).cast("int")))
-    return stats.select(F.struct(bounds.alias("bounds"), F.greatest(F.lit(1), "parts").cast("long").alias("parts"))).scalar()
+    n, cuts = df.agg(F.count(c), F.percentile_approx(c, [i / CELLS for i in range(CELLS + 1)], 10 * CELLS)).first()
+    cells = min(CELLS, -(-n // rows))
+    return [cuts[i * CELLS // cells] for i in range(cells + 1)] if n else [], max(1, -(-n // (CELLS * rows)))
 
 
-def block_at(blocks: Column, value: Column) -> Column:
+def block_at(blocks: tuple[list[int], int], value: Column) -> Column:
     """The block that holds ``value``; later values never have smaller blocks.
     Values outside the measured range belong to the first or last block."""
+    bounds, parts = blocks
     value = value.cast("long")
-    bounds, parts = blocks["bounds"], blocks["parts"]
-    # How many inner bounds are smaller: the place of the value among them.
-    inner = F.slice(bounds, F.lit(2), F.size(bounds) - 2)
-    cell = (F.array_position(F.sort_array(F.array_append(inner, value)), value) - 1).cast("int")
-    low, high = F.get(bounds, cell).cast("double"), F.get(bounds, cell + 1).cast("double")
-    part = F.floor((value.cast("double") - low) / (high - low + 1) * parts).cast("long")
-    inside = F.when(parts == 1, F.lit(0).cast("long")).otherwise(F.greatest(F.lit(0), F.least(part, parts - 1)))
-    return F.when(value.isNotNull(), cell * parts + inside)
+    longs = lambda values: F.array(*(F.lit(v).cast("long") for v in values))
+    cell = F.lit(0).cast("long")
+    if len(bounds) > 2:
+        # How many inner bounds are smaller: the place of the value among them.
+        cell = F.array_position(F.sort_array(F.array_append(longs(bounds[1:-1]), value)), value) - 1
+    if parts > 1:
+        at = cell.cast("int")
+        low, high = F.get(longs(bounds), at).cast("double"), F.get(longs(bounds), at + 1).cast("double")
+        part = F.floor((value.cast("double") - low) / (high - low + 1) * parts).cast("long")
+        cell = cell * parts + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1)))
+    return F.when(value.isNotNull(), cell)
 
 
 def block_of(df: DataFrame, order_col: str, size: int | None = None) -> Column:
