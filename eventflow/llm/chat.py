@@ -72,10 +72,16 @@ def format_conversations(messages: DataFrame, best: int = 1, trained_role: str =
     the smaller leaf.  The result has ``tree``, ``leaf``, ``formatted`` and ``loss``, an
     array of ``(start, length)`` in characters of ``formatted``: the texts to train on.
 
-    Null roles, texts and scores count as empty and 0.  Of messages with the same
-    tree and node one is used.  A conversation has to fit into one row.
+    Null roles, texts and scores count as empty and 0.  Messages with a null tree
+    form a tree of their own, and a null node is a message that nothing answers.  Of
+    messages with the same tree and node one is used.  A conversation has to fit into
+    one row.
     """
-    messages = stored(messages.dropDuplicates(["tree", "node"]), "messages")
+    # joins match structs that hold nulls, unlike nulls themselves
+    parent = F.when(F.col("parent").isNotNull(), F.struct(F.col("parent").alias("node")))
+    messages = messages.dropDuplicates(["tree", "node"]).select(
+        F.struct("tree").alias("tree"), F.struct("node").alias("node"), parent.alias("parent"), "role", "text", "score")
+    messages = stored(messages, "messages")
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turns = messages.select(
@@ -93,7 +99,7 @@ def format_conversations(messages: DataFrame, best: int = 1, trained_role: str =
     span = F.when(F.col("trained"), F.struct("start", F.length("body").cast("long").alias("length")))
     out = turns.groupBy("tree", "leaf").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("steps_up")).alias("at"), "piece"))).alias("pieces"), F.array_sort(F.collect_list(span)).alias("loss"))
-    return out.select("tree", "leaf", F.array_join("pieces.piece", "").alias("formatted"), "loss")
+    return out.select("tree.tree", F.col("leaf.node").alias("leaf"), F.array_join("pieces.piece", "").alias("formatted"), "loss")
 
 
 def read_turns(formatted: Column) -> Column:

@@ -20,7 +20,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.frames import fresh, stored
@@ -91,15 +91,19 @@ def _draw(rng: np.random.Generator, own: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _row(id: str, text: str, source: str, seed: int) -> Column:
+    """A row's place in the random order; equal rows share one."""
+    return F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in (id, text, source)))
+
+
 def mix_plan(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
-    weights: Sequence[float] = (1, 2, 3), share: float = 1.0, seed: int = 0,
+    docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **options,
 ) -> DataFrame:
     """What the mix takes of each document.
 
-    Sources in code point order, null last, weigh ``weights``, repeating; the mix
-    has ``share`` times the words of all documents.  One row for each row of
-    ``docs``: ``id``, ``size`` (words), ``source_size``, ``target`` (words of its
+    Sources in code point order, null last, weigh ``weights`` (1, 2, 3), repeating;
+    the mix has ``share`` (1) times the words of all documents.  One row for each row
+    of ``docs``: ``id``, ``size`` (words), ``source_size``, ``target`` (words of its
     source in the mix), ``taken`` (words the mix takes of it, repeats counted) and
     ``copies``, an array of ``(shard, words)``.  A copy is whole, but for the
     last one of a source, which ends where the target is met.
@@ -107,11 +111,18 @@ def mix_plan(
     Null and blank texts have size 0 and no copies.  Equal rows are placed side
     by side, so reruns agree.  Up to 10,000 sources are planned; more raise.
     """
+    return _plan(docs, id, text, source, **options).drop("order")
+
+
+def _plan(
+    docs: DataFrame, id: str, text: str, source: str,
+    weights: Sequence[float] = (1, 2, 3), share: float = 1.0, seed: int = 0,
+) -> DataFrame:
+    """The rows of ``mix_plan`` with their place in the random ``order``."""
     column = lambda c: F.col(f"`{c}`")
     name = F.encode(column(source).cast("string"), "UTF-8")  # bytes sort by code point
-    order = F.xxhash64(F.lit(seed), column(id), column(text))
     rows = docs.select(
-        column(id).alias("id"), name.alias("source"), order.alias("order"),
+        column(id).alias("id"), name.alias("source"), _row(id, text, source, seed).alias("order"),
         F.coalesce(F.regexp_count(column(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     rows = stored(rows, "sizes")
 
@@ -139,7 +150,7 @@ def mix_plan(
     rows = rows.withColumn("end", F.sum("size").over(within))
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     rows = rows.join(offsets, same(rows, offsets) & (rows["slot"] == offsets["slot"]), "left").select(
-        rows["id"], rows["source"], rows["size"], (F.col("end") - F.col("size") + F.col("offset")).alias("start"))
+        rows["id"], rows["order"], rows["source"], rows["size"], (F.col("end") - F.col("size") + F.col("offset")).alias("start"))
     rows = rows.join(F.broadcast(quotas), same(rows, quotas), "left").drop(quotas["source"])
 
     def copy(k):
@@ -150,22 +161,21 @@ def mix_plan(
     copies = F.filter(F.array(*(copy(k) for k in range(MOST_COPIES))), lambda c: c["words"] > 0)
     rows = rows.withColumn("copies", copies)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda a, c: a + c["words"])
-    return rows.select(F.col("id").alias(id), "size", "source_size", "target", taken.alias("taken"), "copies")
+    return rows.select(F.col("id").alias(id), "size", "source_size", "target", taken.alias("taken"), "copies", "order")
 
 
-def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0, **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as they are taken.
 
     A long ``shard`` is added (or replaced).  Rows of one shard lie together, in
     random order.  The last copy of a source is cut after its last taken word.
-    ``id`` must be unique.
+    Of rows that are equal in id, text and source, one stands for all.
     """
-    plan = mix_plan(docs, id, text, source, **options)
-    copy, size = fresh("copy", docs), fresh("size", docs)
-    plan = plan.select(id, F.col("size").alias(size), F.posexplode("copies").alias("pass", copy))
-    plan = plan.select(id, size, copy, F.xxhash64(id, "pass").alias("at"))
-    plan = plan.withColumnRenamed("at", at := fresh("at", docs))
-    out = docs.drop("shard").join(plan, id)
+    row, copy, size, at = (fresh(name, docs) for name in ("row", "copy", "size", "at"))
+    plan = _plan(docs, id, text, source, seed=seed, **options)
+    plan = plan.select(F.col("order").alias(row), F.col("size").alias(size), F.posexplode("copies").alias("pass", copy))
+    plan = plan.withColumn(at, F.xxhash64(row, "pass")).drop("pass")
+    out = docs.withColumn(row, _row(id, text, source, seed)).dropDuplicates([row]).join(plan, row)
     words = F.col(copy)["words"]
     part = F.regexp_extract(F.col(f"`{text}`"), r"^[\x20\x09-\x0D]*", 0)
     # words are counted off one by one only in the single copy that is cut

@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.frames import stored
+from eventflow.llm.frames import fresh, stored
 from eventflow.llm.words import Words, mix, slices, windows
 
 SHINGLE_WORDS = 5
@@ -226,31 +226,28 @@ def _buckets(texts: DataFrame, runs: int, depth: int) -> DataFrame:
     return first
 
 
-def near_duplicates(
-    docs: DataFrame, id: str = "doc_id", text: str = "text",
-    similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, recall: float = RECALL,
-) -> DataFrame:
-    """Group near-duplicate documents: rows ``(id, class_id, n_links)``.
+def _row(id: Column, text_hash: Column) -> Column:
+    """A key that tells rows apart whose ids are equal or null."""
+    return F.xxhash64(id.cast("long"), text_hash)
 
-    There is one row for each row of ``docs``.  ``class_id`` is the smallest id
-    among the documents that are connected by links; ``n_links`` counts the other
-    documents whose similarity to this one is ``similarity`` or more.
 
-    Texts without words (null, empty, blank) are linked to nothing and form
-    classes of their own.  Texts with fewer than ``shingle_words`` words are
-    linked only if all their words are equal.  Repeated rows are copies of each
-    other.  An integer ``id`` is expected; rows without one get a null class,
-    unless their text has copies with ids.
+def _classes(docs: DataFrame, id: str, text: str, similarity: float, shingle_words: int, recall: float) -> DataFrame:
+    """Rows ``(id, row, class_id, class_row, n_links)``, one for each row of ``docs``.
+
+    ``class_row`` is the key of the row that stands for the class, the one with the
+    smallest id; it is null for texts without words.
     """
     runs = runs_for(recall, similarity, DEPTH)
     column = lambda c: F.col(f"`{c}`")
     sketch = _sketch(shingle_words, runs, DEPTH)
-    rows = docs.select(column(id).cast("long").alias("id"), F.xxhash64(column(text)).alias("text_hash"), sketch(column(text)).alias("s"))
-    rows = stored(rows.select("id", "text_hash", "s.*"), "sketches")
+    row = _row(column(id), F.xxhash64(column(text)))
+    rows = docs.select(column(id).cast("long").alias("id"), row.alias("row"), sketch(column(text)).alias("s"))
+    rows = stored(rows.select("id", "row", "s.*"), "sketches")
     has_words = (F.col("set_a") != 0) | (F.col("set_b") != 0)
+    first = F.struct(F.isnull("id").alias("no_id"), "id", "row")
     texts = rows.where(has_words).groupBy("set_a", "set_b").agg(
-        F.min(F.struct("id", "text_hash", "path")).alias("first"), F.min("id").alias("least"), F.count("*").alias("copies"))
-    texts = stored(texts.select("set_a", "set_b", F.col("least").alias("id"), "first.text_hash", "first.path", "copies").where("id is not null"), "texts")
+        F.min(F.struct(first.alias("first"), "path")).alias("s"), F.count("*").alias("copies"))
+    texts = stored(texts.select("set_a", "set_b", F.xxhash64("set_a", "set_b").alias("id"), "s.first", "s.path", "copies"), "texts")
 
     members = stored(_buckets(texts, runs, DEPTH), "buckets")
     # Buckets of different runs that hold the same texts are compared once.
@@ -260,10 +257,11 @@ def near_duplicates(
     leaf_of = F.map_from_entries(F.collect_list(F.struct("run", "leaf")))
     by_text = members.groupBy("id").agg(leaf_of.alias("of"), F.collect_list(F.when(F.col("kept"), F.struct("run", "leaf", "members"))).alias("own"))
     leaves = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.col("of")[r], F.lit(0)))
-    by_text = by_text.where(F.size("own") > 0).select("id", leaves.alias("leaves"), "own").join(texts.select("id", "text_hash", "copies"), "id")
+    by_text = by_text.where(F.size("own") > 0).select("id", leaves.alias("leaves"), "own")
+    by_text = by_text.join(texts.select("id", "first.row", "copies"), "id")
 
-    source = docs.select(column(id).cast("long").alias("id"), F.xxhash64(column(text)).alias("text_hash"), column(text).alias("text"))
-    sets = source.join(by_text, ["id", "text_hash"]).withColumn("shingles", _set_of(shingle_words)(F.col("text"))).drop("text", "text_hash")
+    source = docs.select(row.alias("row"), column(text).alias("text"))
+    sets = source.join(by_text, "row").withColumn("shingles", _set_of(shingle_words)(F.col("text"))).drop("text", "row")
     sets = sets.select("*", F.explode("own").alias("bucket")).drop("own").select("*", "bucket.*").drop("bucket")
     sides = F.ceil(F.col("members") / TILE)
     sets = sets.withColumn("side", F.pmod(F.xxhash64("id", "leaf"), sides))
@@ -274,18 +272,50 @@ def near_duplicates(
     links = stored(links, "links")
 
     roots = connected(links.where("id != with_id").select(F.col("id").alias("a"), F.col("with_id").alias("b")))
-    least = roots.groupBy("root").agg(F.min("node").alias("class_id"))
-    classes = roots.join(least, "root").select(F.col("node").alias("id"), "class_id")
+    roots = roots.withColumnRenamed("node", "id")
+    least = roots.join(texts.select("id", "first"), "id").groupBy("root").agg(F.min("first").alias("class"))
+    classes = roots.join(least, "root").select("id", "class")
     near = links.groupBy("id").agg(F.sum("links").alias("links"))
-    found = texts.select("set_a", "set_b", "id", "copies").join(classes, "id", "left").join(near, "id", "left")
-    found = found.select("set_a", "set_b", F.coalesce("class_id", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    out = rows.select("id", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
-    return out.select(F.col("id").alias(id), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
+    found = texts.select("set_a", "set_b", "id", "first", "copies").join(classes, "id", "left").join(near, "id", "left")
+    found = found.select("set_a", "set_b", F.coalesce("class", "first").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    out = rows.select("id", "row", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
+    return out.select(
+        "id", "row", F.coalesce("class.id", "id").alias("class_id"), F.col("class.row").alias("class_row"),
+        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
 
 
-def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, id: str = "doc_id", text: str = "text",
+    similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, recall: float = RECALL,
+) -> DataFrame:
+    """Group near-duplicate documents: rows ``(id, class_id, n_links)``.
+
+    There is one row for each row of ``docs``.  ``class_id`` is the smallest id
+    among the documents that are connected by links; ``n_links`` counts the other
+    documents whose similarity to this one is ``similarity`` or more.
+
+    Texts without words (null, empty, blank) are linked to nothing and form
+    classes of their own.  Texts with fewer than ``shingle_words`` words are
+    linked only if all their words are equal.  Repeated rows are copies of each
+    other, and rows that share an id but not a text are judged apart.  An integer
+    ``id`` is expected; a class whose rows all lack one has a null ``class_id``.
+    """
+    found = _classes(docs, id, text, similarity, shingle_words, recall)
+    return found.select(F.col("id").alias(id), "class_id", "n_links")
+
+
+def keep_one_of_each(
+    docs: DataFrame, id: str = "doc_id", text: str = "text",
+    similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, recall: float = RECALL,
+) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with
-    the smallest id.  Of rows with equal ids one stays; rows without an id go."""
-    classes = near_duplicates(docs, id, text, **options)
-    firsts = classes.where(F.col(f"`{id}`") == F.col("class_id")).select(id)
-    return docs.join(firsts, id, "left_semi").select(docs.columns).dropDuplicates([id])
+    the smallest id; a null id comes last.
+
+    Texts without words have no duplicates and stay.  Of rows that are equal in id
+    and text one stays.
+    """
+    found = _classes(docs, id, text, similarity, shingle_words, recall)
+    row = fresh("row", docs)
+    firsts = found.where(F.col("class_row").isNull() | (F.col("row") == F.col("class_row"))).select(F.col("row").alias(row))
+    own = docs.withColumn(row, _row(F.col(f"`{id}`"), F.xxhash64(F.col(f"`{text}`"))))
+    return own.join(firsts, row, "left_semi").dropDuplicates([row]).drop(row)
