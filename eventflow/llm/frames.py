@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.session import work_dir
@@ -29,6 +29,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_for_each(df: DataFrame, key: str) -> DataFrame:
+    """One of the rows with equal ``key``.  Unlike an aggregate, a window sorts long
+    rows only once, after the shuffle, which a join on ``key`` then shares."""
+    first = fresh("first", df)
+    earlier = F.lag(F.lit(True)).over(Window.partitionBy(key).orderBy(key))
+    return df.withColumn(first, earlier.isNull()).where(first).drop(first)
+
+
 def text_groups(docs: DataFrame, text: str, group_bytes: int) -> int:
     """How many groups of about ``group_bytes`` the texts fill, 1 at least."""
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0]

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.frames import fresh, stored
+from eventflow.llm.frames import fresh, one_for_each, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
@@ -175,7 +175,7 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     plan = _plan(docs, id, text, source, seed=seed, **options)
     plan = plan.select(F.col("order").alias(row), F.col("size").alias(size), F.posexplode("copies").alias("pass", copy))
     plan = plan.withColumn(at, F.xxhash64(row, "pass")).drop("pass")
-    out = docs.withColumn(row, _row(id, text, source, seed)).dropDuplicates([row]).join(plan, row)
+    out = one_for_each(docs.withColumn(row, _row(id, text, source, seed)), row).join(plan, row)
     words = F.col(copy)["words"]
     part = F.regexp_extract(F.col(f"`{text}`"), r"^[\x20\x09-\x0D]*", 0)
     # words are counted off one by one only in the single copy that is cut

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.frames import fresh, stored
+from eventflow.llm.frames import fresh, one_for_each, stored
 from eventflow.llm.words import Words, mix, slices, windows
 
 SHINGLE_WORDS = 5
@@ -318,4 +318,4 @@ def keep_one_of_each(
     row = fresh("row", docs)
     firsts = found.where(F.col("class_row").isNull() | (F.col("row") == F.col("class_row"))).select(F.col("row").alias(row))
     own = docs.withColumn(row, _row(F.col(f"`{id}`"), F.xxhash64(F.col(f"`{text}`"))))
-    return own.join(firsts, row, "left_semi").dropDuplicates([row]).drop(row)
+    return one_for_each(own.join(firsts, row, "left_semi"), row).drop(row)

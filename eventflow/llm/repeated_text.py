@@ -120,9 +120,10 @@ def _around_hits(words: Words, answers: pa.Table, size: int, passage: int, bucke
     hashes = words.hashes()
     at, keys = _blocks(words, hashes, size, buckets)
     sent = np.unique(keys)
-    hit = np.zeros(len(words) + 1, np.int64)
+    hit = np.zeros(len(words) + 1, bool)
     hit[at + 1] = found(keys, sent[_chosen(sent >> np.uint64(_REST), _bits(answers, 0))])
-    hits = np.cumsum(hit)
+    del at, keys, sent
+    hits = np.cumsum(hit, dtype=np.int32)
     starts = np.flatnonzero(words.room() >= passage)
     starts = starts[hits[starts + passage - size + 1] > hits[starts]]
     return starts, windows(hashes, passage)[starts] if len(starts) else np.zeros(0, np.uint64)
@@ -176,7 +177,8 @@ def _without(words: Words, texts: pa.ChunkedArray, drop: np.ndarray) -> pa.Array
     steps[words.starts[drop]] += 1
     steps[ends[drop]] -= 1
     keep = np.cumsum(steps[:-1], dtype=np.int8) == 0
-    offsets = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
+    removed = words.total(np.where(drop, ends - words.starts, 0))
+    offsets = words.offsets - np.concatenate([[0], np.cumsum(removed)])
     data = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[keep]))
     return pc.if_else(pc.is_valid(texts), pa.chunked_array([data.cast(pa.string())]), None)
 
@@ -186,6 +188,7 @@ def _remove(key, table: pa.Table, answers: pa.Table, *, names, size: int, passag
     words = Words(table[names[1]])
     starts, keys = _around_hits(words, answers, size, passage, buckets)
     _, bucket, first, which = _first_here(keys, buckets)
+    del keys
     later = np.ones(len(starts), bool)  # also than one in the same group
     later[first] = _chosen(bucket, _bits(answers, 1))
     marked = np.zeros(len(words), bool)
