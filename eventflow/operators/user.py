@@ -73,15 +73,19 @@ def _group_key(values) -> tuple:
     return tuple(None if v is None or v != v else v for v in values)
 
 
+# Accumulators that a task holds before it passes them on.
+MOST_GROUPS = 100_000
+
+
 def aggregate(df: DataFrame, keys: list[str], value: str, agg: UserAggregate,
-              out: str) -> DataFrame:
+              out: str, most_groups: int = MOST_GROUPS) -> DataFrame:
     """Apply a user aggregate per group with map-side partial aggregation.
 
-    Each task folds its rows into one accumulator per group (create + add),
-    the accumulators are hash-partitioned by group, and each task of the
-    final stage merges the accumulators of its groups in a dictionary, as a
-    hash aggregate does.  The shuffle carries accumulators, not rows, so a
-    hot group costs one row per task.
+    Each task folds its rows into one accumulator per group (create + add)
+    and sends them on whenever it holds ``most_groups``.  The accumulators
+    are hash-partitioned and sorted by group, so the final stage merges
+    neighbours and holds one group at a time.  The shuffle carries
+    accumulators, not rows, so a hot group costs few rows per task.
     """
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("_acc", agg.acc_type)])
@@ -92,23 +96,32 @@ def aggregate(df: DataFrame, keys: list[str], value: str, agg: UserAggregate,
             for *k, v in pdf[[*keys, value]].itertuples(index=False, name=None):
                 k = _group_key(k)
                 accs[k] = agg.add(accs[k] if k in accs else agg.create(), v)
+                if len(accs) >= most_groups:
+                    yield pd.DataFrame([[*k, a] for k, a in accs.items()], columns=[*keys, "_acc"])
+                    accs = {}
         if accs:
             yield pd.DataFrame([[*k, a] for k, a in accs.items()], columns=[*keys, "_acc"])
 
     result_schema = T.StructType(key_fields + [T.StructField(out, agg.result_type)])
 
     def finish(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict = {}
+        group, acc = None, None
         for pdf in batches:
+            done = []
             for *k, a in pdf.itertuples(index=False, name=None):
                 k = _group_key(k)
-                accs[k] = agg.merge(accs[k] if k in accs else agg.create(), a)
-        if accs:
-            yield pd.DataFrame([[*k, agg.result(a)] for k, a in accs.items()],
-                               columns=[*keys, out])
+                if k != group:
+                    if group is not None:
+                        done.append([*group, agg.result(acc)])
+                    group, acc = k, agg.create()
+                acc = agg.merge(acc, a)
+            if done:
+                yield pd.DataFrame(done, columns=[*keys, out])
+        if group is not None:
+            yield pd.DataFrame([[*group, agg.result(acc)]], columns=[*keys, out])
 
     partial = df.select(*keys, value).mapInPandas(fold, partial_schema)
-    return partial.repartition(*keys).mapInPandas(finish, result_schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(finish, result_schema)
 
 
 def per_window(df: DataFrame, keys: list[str],

@@ -214,11 +214,13 @@ def dict_file_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def dict_file_changes_resumable(spark: SparkSession, root: str, cut: int = 90) -> DataFrame:
+def dict_file_changes_resumable(spark: SparkSession, root: str, cut: int = 90,
+                                folder: str | None = None) -> DataFrame:
     """``dict_file_changes`` run twice: over the polls before ``cut``, then,
     after a restart from the manifest, over all polls.  Returns the emitted
-    lines read back (equal to a single run, no line twice)."""
-    base = work_dir(spark, "dict-file-changes")
+    lines read back (equal to a single run, no line twice).  A later call with
+    the same shared ``folder`` continues from the manifest there."""
+    base = folder or work_dir(spark, "dict-file-changes")
     out, manifest = f"{base}/lines", f"{base}/manifest"
     all_polls = polls(spark, root)
     files.emit_changes_resumable(spark, all_polls.filter(F.col("poll") < cut), out, manifest)

@@ -100,10 +100,13 @@ INGEST_SCHEMA = T.StructType([
 
 
 @job
-def resumable_ingest(spark: SparkSession, root: str) -> DataFrame:
+def resumable_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Text lines streamed into a Parquet table through a checkpointed file
-    sink (exactly once across restarts) and read back: ``seq, value``."""
-    base = work_dir(spark, "ingest")
+    sink (exactly once across restarts) and read back: ``seq, value``.
+
+    ``folder`` keeps the table and its checkpoint; a later call with the same
+    shared folder goes on where the last one ended, also after its driver died."""
+    base = folder or work_dir(spark, "ingest")
     lines = stream_table(spark, root, "text_lines", "seq", "value")
     ingest_to_parquet(lines, f"{base}/table", f"{base}/checkpoint")
     return spark.read.schema(INGEST_SCHEMA).parquet(f"{base}/table")

@@ -48,11 +48,12 @@ def parse_json_records(spark: SparkSession, root: str, topic: str = "app-events"
 
 @job
 def topic_lines_to_hourly_text(spark: SparkSession, root: str, topic: str = "app-lines",
-                               zone: str = "Asia/Shanghai") -> DataFrame:
+                               zone: str = "Asia/Shanghai", folder: str | None = None) -> DataFrame:
     """Archive one topic's payloads as hourly text folders by record time,
     from a checkpointed stream (each record written once across restarts).
+    A later call with the same shared ``folder`` continues the archive.
     Returns the committed files read back: ``year, day, hour, value``."""
-    base = work_dir(spark, "topic-archive")
+    base = folder or work_dir(spark, "topic-archive")
     stream = stream_table(spark, root, "topic_records", *RECORD_COLUMNS)
     lines = stream.filter((F.col("topic") == topic) & F.col("value").isNotNull()).select(
         "timestamp", utf8_text("value").alias("value")

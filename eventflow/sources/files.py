@@ -2,7 +2,7 @@
 
 Spark's file source only sees new files, so a file rewritten in place is
 read by polling: each poll records ``path, poll, polled_at, content``
-(``content`` null while the file is missing), e.g. with ``poll_files``.
+(``content`` null while the file is missing), e.g. with ``watch_files``.
 ``changed_versions`` keeps the polls whose bytes differ from that path's
 previous present content, and ``version_lines`` re-emits every line of each
 such version.  ``emit_changes_resumable`` keeps a manifest of emitted
@@ -11,6 +11,10 @@ checksums so a restarted job does not emit an unchanged file again.
 
 from __future__ import annotations
 
+import itertools
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,17 +43,45 @@ def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFram
     return spark.readStream.text(path) if stream else spark.read.text(path)
 
 
-def poll_files(spark: SparkSession, pattern: str, poll: int) -> DataFrame:
-    """One poll of the files matching ``pattern`` (read on the executors):
-    ``path, poll, polled_at, content``.  Append each poll to a poll log and
-    feed the log to ``changed_versions``."""
-    files = spark.read.format("binaryFile").load(pattern)
-    return files.select(
+def _locate(spark: SparkSession, path: str):
+    """The file system of ``path`` and its full name there."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system, system.makeQualified(found)
+
+
+def poll_files(spark: SparkSession, paths: Sequence[str], poll: int) -> DataFrame:
+    """One poll of the files ``paths`` (read on the executors): ``path, poll,
+    polled_at, content``, with a null ``content`` for a missing file."""
+    located = [_locate(spark, path) for path in paths]
+    present = [name.toString() for system, name in located if system.exists(name)]
+    polled = spark.createDataFrame([(name.toString(),) for _, name in located], "path string")
+    if present:
+        # a file may vanish between the look and the read
+        found = spark.read.format("binaryFile").option("ignoreMissingFiles", "true").load(present)
+        polled = polled.join(found.select("path", "content"), "path", "left")
+    else:
+        polled = polled.withColumn("content", F.lit(None).cast("binary"))
+    return polled.select(
         "path", F.lit(int(poll)).cast("long").alias("poll"),
         F.current_timestamp().alias("polled_at"), "content",
     )
 
 
+def watch_files(spark: SparkSession, paths: Sequence[str], log: str, seconds: float,
+                polls: int | None = None) -> None:
+    """Append a poll of ``paths`` to the Parquet table ``log`` every ``seconds``,
+    ``polls`` times or until stopped.  Poll numbers go on where the log ends, so a
+    restarted watch continues it; feed the log to ``changed_versions``."""
+    system, folder = _locate(spark, log)
+    last = spark.read.parquet(log).agg(F.max("poll")).first()[0] if system.exists(folder) else None
+    first = 0 if last is None else last + 1
+    for poll in itertools.count(first) if polls is None else range(first, first + polls):
+        if poll > first:
+            time.sleep(seconds)
+        poll_files(spark, paths, poll).coalesce(1).write.mode("append").parquet(log)
+
+
 def changed_versions(polls: DataFrame, carry: DataFrame | None = None,
                      block_size: int | None = None) -> DataFrame:
     """Polls whose content is present and differs from the path's latest

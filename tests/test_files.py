@@ -1,4 +1,5 @@
 import hashlib
+import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -82,3 +83,18 @@ def test_update_log_rows(spark, sf01):
         if len(f) >= 2:
             exp.append((path, poll, no, f[0], f[1]))
     assert bag(log.select("path", "poll", "line_no", "code", "name").collect()) == bag(exp)
+
+
+def test_a_watched_file_may_appear_change_vanish_and_return(spark, tmp_dir):
+    name, log = os.path.join(tmp_dir, "codes.txt"), os.path.join(tmp_dir, "log")
+    for content in (None, b"CN\tChina", b"CN\tChina", b"FR\tFrance", None, b"FR\tFrance", b"CN\tChina"):
+        if content is not None:
+            with open(name, "wb") as fh:
+                fh.write(content)
+        elif os.path.exists(name):
+            os.remove(name)
+        files.watch_files(spark, [name], log, seconds=0, polls=1)
+    polls = spark.read.parquet(log)
+    assert [r.content is None for r in polls.orderBy("poll").collect()] == [True, False, False, False, True, False, False]
+    changes = files.dict_file_changes(polls).orderBy("poll").collect()
+    assert [(r.poll, r.line) for r in changes] == [(1, "CN\tChina"), (3, "FR\tFrance"), (6, "CN\tChina")]

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventflow.operators.prefix import Agg, block_of, prefix_scan
-from eventflow.plans import dictionary
+from eventflow.plans import dictionary, outputs, topics
 from tests.helpers import bag
 
 rows_strategy = st.lists(
@@ -36,3 +36,23 @@ def test_counter_and_ttl_lookup_resume_at_any_cut(spark, sf001):
         assert bag(dictionary.keyed_state_counter(spark, sf001, cut=cut).collect()) == counter
     for cut_ms in (0, 10**15):
         assert bag(dictionary.code_lookup_ttl(spark, sf001, cut_ms=cut_ms).collect()) == ttl
+
+
+def test_a_second_call_with_the_same_folder_continues(spark, tmp_dir):
+    lines = spark.range(9).select(F.col("id").alias("seq"), F.col("id").cast("string").alias("value"))
+    records = spark.range(9).select(
+        F.lit(None).cast("binary").alias("key"), F.col("id").cast("string").cast("binary").alias("value"), F.lit("app-lines").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"))
+    for rows, order, name, job in (
+        (lines, "seq", "text_lines", outputs.resumable_ingest), (records, "offset", "topic_records", topics.topic_lines_to_hourly_text),
+    ):
+        for part, n in ((F.col(order) < 4, 4), (F.col(order) >= 4, 9)):
+            rows.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/{name}.parquet")
+            found = job(spark, tmp_dir, folder=f"{tmp_dir}/job-{name}")
+            assert sorted(int(r.value) for r in found.collect()) == list(range(n))
+
+
+def test_file_changes_continue_from_their_manifest(spark, sf001, tmp_dir):
+    once = bag(dictionary.dict_file_changes(spark, sf001).collect())
+    for _ in range(2):
+        assert bag(dictionary.dict_file_changes_resumable(spark, sf001, folder=f"{tmp_dir}/job").collect()) == once

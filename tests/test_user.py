@@ -41,9 +41,11 @@ def test_user_aggregate_merges_like_a_built_in(spark):
         acc_type=T.LongType(),
         result_type=T.LongType(),
     )
-    got = user.aggregate(df, ["k"], "v", total, "s")
-    expected = df.groupBy("k").agg(F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("s"))
-    assert bag(got.collect()) == bag(expected.collect())
+    many = spark.range(3000).select((F.col("id") % 700).cast("string").alias("k"), F.col("id").cast("int").alias("v"))
+    for rows, most_groups in ((df, 100), (df, 1), (many, 50)):
+        got = user.aggregate(rows, ["k"], "v", total, "s", most_groups)
+        expected = rows.groupBy("k").agg(F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("s"))
+        assert bag(got.collect()) == bag(expected.collect())
 
 
 def test_table_function_positions(spark):
