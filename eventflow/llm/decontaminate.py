@@ -8,6 +8,10 @@ blocks: two that differ in three bits or fewer agree in one block at least, so n
 window within that radius is missed.  A hit is verified exactly: the five-word
 shingles of the item, weighted by their length, that the text has at that place.
 
+Edits may change a word in every fingerprint of an item.  Each item is therefore
+looked up by some of its shingles as well: so many that the others weigh less than
+the similarity asked for.  A text that reaches it has one of these at least.
+
 Items are matched in blocks of bounded size.  Each block is one pass over the
 documents, without a shuffle.
 """
@@ -23,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import Words, slices, windows
+from eventflow.llm.words import Words, found, slices, windows
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -74,8 +78,37 @@ class _Index:
         return np.concatenate(at), np.concatenate(which)
 
 
+class _Keys:
+    """The shingles by which items are looked up, with their places in the items."""
+
+    def __init__(self, words: list[np.ndarray], shingles: list[np.ndarray], weights: list[np.ndarray], similarity: float):
+        full = [i for i, own in enumerate(words) if len(own) >= SHINGLE_WORDS]
+        values, counts = np.unique(np.concatenate([shingles[i] for i in full] or [np.zeros(0, np.uint64)]), return_counts=True)
+        keys, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in full:
+            # those that few items share come first, and long ones before short ones
+            order = np.lexsort((-weights[i], counts[np.searchsorted(values, shingles[i])]))
+            total = weights[i].sum()
+            rest = (total - np.cumsum(weights[i][order])) / total
+            own = windows(words[i], SHINGLE_WORDS)
+            at = np.flatnonzero(np.isin(own, shingles[i][order[: int((rest >= similarity).sum()) + 1]]))
+            keys.append(own[at])
+            item.append(np.full(len(at), i))
+            offset.append(at)
+        self.keys = np.concatenate(keys)
+        order = np.argsort(self.keys, kind="stable")
+        self.keys, self.item, self.offset = self.keys[order], np.concatenate(item)[order], np.concatenate(offset)[order]
+
+    def hits(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a place in ``shingles`` and an own key that is equal."""
+        at = np.flatnonzero(found(shingles, self.keys))
+        first = np.searchsorted(self.keys, shingles[at])
+        n = np.searchsorted(self.keys, shingles[at], side="right") - first
+        return np.repeat(at, n), np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+
+
 class _Items:
-    def __init__(self, ids: list[int | None], texts: list[str | None]):
+    def __init__(self, ids: list[int | None], texts: list[str | None], similarity: float):
         words = Words(pc.utf8_lower(pa.array(texts, pa.string())))
         hashes, lengths = words.hashes(), words.lengths()
         self.ids, self.sizes, self.shingles, self.weights = ids, words.counts, [], []
@@ -92,8 +125,9 @@ class _Items:
                 for offset in sorted({*range(0, len(prints), size), len(prints) - 1}):
                     rows.setdefault(size, []).append((int(prints[offset]), item, offset))
         self.index = {size: _Index(r) for size, r in rows.items()}
+        self.similarity, self.keys = similarity, _Keys(self.words, self.shingles, self.weights, similarity)
 
-    def found(self, texts: pa.Array, similarity: float) -> list[dict[int, tuple[int, float]]]:
+    def found(self, texts: pa.Array) -> list[dict[int, tuple[int, float]]]:
         """For each text: the items it holds, with the first word and the
         similarity of the best place."""
         out: list[dict[int, tuple[int, float]]] = [{} for _ in range(len(texts))]
@@ -103,16 +137,23 @@ class _Items:
             return out
         hashes, room, sizes = words.hashes(), words.room(), set(self.index)
         places = set()
+
+        def add(at: np.ndarray, offset: np.ndarray, item: np.ndarray) -> None:
+            text = np.searchsorted(words.first, at, side="right") - 1
+            places.update(zip((at - offset).tolist(), item.tolist(), text.tolist()))
+
         for low in range(0, len(words), _STEP):
             for size, prints in _fingerprints(hashes[low : low + _STEP + max(sizes) - 1], sizes):
                 index = self.index[size]
                 at, which = index.near(prints[:_STEP])
                 inside = room[at + low] >= size
                 at, which = at[inside] + low, which[inside]
-                places.update(zip((at - index.offset[which]).tolist(), index.item[which].tolist(), at.tolist()))
-        shingles: dict[int, np.ndarray] = {}
-        for start, item, at in sorted(places):
-            text = int(np.searchsorted(words.first, at, side="right")) - 1
+                add(at, index.offset[which], index.item[which])
+        shingles = {SHINGLE_WORDS: windows(hashes, SHINGLE_WORDS)}
+        at, which = self.keys.hits(shingles[SHINGLE_WORDS])
+        inside = room[at] >= SHINGLE_WORDS
+        add(at[inside], self.keys.offset[which[inside]], self.keys.item[which[inside]])
+        for start, item, text in sorted(places):
             size = int(self.sizes[item])
             n, slack = min(SHINGLE_WORDS, size), size // 8
             begin = max(int(words.first[text]), start - slack)
@@ -121,7 +162,7 @@ class _Items:
                 shingles[n] = windows(hashes, n)
             has = np.isin(self.shingles[item], shingles[n][begin : max(begin, end - n + 1)])
             alike = float(self.weights[item][has].sum() / self.weights[item].sum())
-            if alike < similarity:
+            if alike < self.similarity:
                 continue
             first = max(start, int(words.first[text]))
             own = hashes[first : start + size]
@@ -132,22 +173,22 @@ class _Items:
         return out
 
 
-def _blocks(items: DataFrame, id: str, text: str) -> Iterator[_Items]:
+def _blocks(items: DataFrame, id: str, text: str, similarity: float) -> Iterator[_Items]:
     """The items in blocks that are small enough to go to every task."""
     items = items.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     n, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(1, math.ceil(max(n / BLOCK_ITEMS, size / BLOCK_BYTES)))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        yield _Items([r.id for r in rows], [r.text for r in rows])
+        yield _Items([r.id for r in rows], [r.text for r in rows], similarity)
 
 
-def _held(items: _Items, similarity: float, text: Column) -> Column:
+def _held(items: _Items, text: Column) -> Column:
     kind = pa.struct([("item_id", pa.int64()), ("start_word", pa.int64()), ("similarity", pa.float64())])
 
     @F.arrow_udf("array<struct<item_id:bigint,start_word:bigint,similarity:double>>")
     def held(texts: pa.Array) -> pa.Array:
-        rows = [found for _, part in slices(texts) for found in items.found(part, similarity)]
+        rows = [found for _, part in slices(texts) for found in items.found(part)]
         return pa.array([[(items.ids[i], *at) for i, at in sorted(r.items())] for r in rows], pa.list_(kind))
 
     return held(text)
@@ -166,8 +207,8 @@ def benchmark_passages(
     whole.  Letters match in either case.
     """
     found = None
-    for block in _blocks(items, item_id, item_text):
-        own = docs.select(F.col(f"`{id}`").alias("id"), F.explode(_held(block, similarity, F.col(f"`{text}`"))).alias("hit"))
+    for block in _blocks(items, item_id, item_text, similarity):
+        own = docs.select(F.col(f"`{id}`").alias("id"), F.explode(_held(block, F.col(f"`{text}`"))).alias("hit"))
         own = own.select(F.col("id").alias(id), F.col("hit.item_id").alias("item_id"), "hit.start_word", "hit.similarity")
         found = own if found is None else found.unionAll(own)
     return found
@@ -178,6 +219,6 @@ def drop_contaminated(
     item_id: str = "item_id", item_text: str = "text", similarity: float = SIMILARITY,
 ) -> DataFrame:
     """The rows of ``docs`` that hold none of the items, with all their columns."""
-    for block in _blocks(items, item_id, item_text):
-        docs = docs.where(F.size(_held(block, similarity, F.col(f"`{text}`"))) == 0)
+    for block in _blocks(items, item_id, item_text, similarity):
+        docs = docs.where(F.size(_held(block, F.col(f"`{text}`"))) == 0)
     return docs

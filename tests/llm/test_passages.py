@@ -31,6 +31,25 @@ def test_benchmark_passages_are_found_with_a_changed_word(spark):
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_edited_items_are_found_wherever_words_changed(spark):
+    rng = random.Random(9)
+    docs, items = [], []
+    for n in [14, 15, 16, 32, 40, 44, 48] * 12:
+        item = [f"w{rng.randrange(10_000, 99_999)}" for _ in range(n)]
+        edited = ["first1", *item[1:-1], "last01"]
+        if n >= 40:
+            edited[n // 2] = "middle"
+        items.append((len(items), " ".join(item)))
+        docs.append((len(docs), " ".join(["before"] * 9 + edited + ["after"] * 9)))
+    # one long word carries most of the weight, and only its surroundings are left
+    long = "x" * 400
+    items.append((len(items), " ".join(f"a{k}" for k in range(12)) + f" {long} " + " ".join(f"b{k}" for k in range(12))))
+    docs.append((len(docs), f"c a8 a9 a10 a11 {long} b0 b1 b2 b3 d"))
+    found = decontaminate.benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(len(items))]
+
+
 def test_all_items_are_matched_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 2)
     rows = [(i, " ".join(f"v{i}x{k}" for k in range(20))) for i in range(9)]
