@@ -67,6 +67,30 @@ def test_every_notice_is_found_at_any_place(spark):
     assert all(doc >= 0 for doc, _ in found)
 
 
+def test_short_notices_and_licenses_that_differ_by_a_word(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = licenses._BSD_2.replace("Redistributions", "* Redistributions")
+    texts = {
+        "Some text. (c) ALL RIGHTS  RESERVED": {"LicenseRef-All-Rights-Reserved"}, "all rights": set(), "reserved": set(),
+        header.format("program", "General Public License", 2): {"GPL-2.0"},
+        header.format("program", "General Public License", 3): {"GPL-3.0"},
+        header.format("program", "Affero General Public License", 3): {"AGPL-3.0"},
+        header.format("library", "Lesser General Public License", "2.1"): {"LGPL-2.1"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 2. This work is licensed under the GNU General Public License, version 3.": {"GPL-2.0", "GPL-3.0"},
+        bsd + " THIS SOFTWARE IS PROVIDED AS IS": {"BSD-2-Clause"}, licenses._BSD_3: {"BSD-3-Clause"}, licenses._BSD: {"BSD-3-Clause"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": {"CC-BY-SA-3.0"},
+        "This work is licensed under CC0 1.0 Universal": {"CC0-1.0"},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for r in licenses.scan_licenses(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert found == dict(enumerate(texts.values()))
+    own = licenses.scan_licenses(docs, notices=(("own", "reserved"),))
+    assert sorted((r.doc_id, r.start_word) for r in own.collect()) == [(0, 5), (2, 0)]
+
+
 def test_repetition_counts_equal_brute_force(spark):
     rng = random.Random(4)
     texts = [None, "", " \n ", "x\n\nx\nx ", "a b c a b c", "# a | b $5 é" * 3]
