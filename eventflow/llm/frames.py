@@ -18,14 +18,14 @@ def fresh(name: str, *frames: DataFrame) -> str:
     return name
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the shared working folder and read again.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs its own tasks only and long plans are cut short.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ passage that occurs twice always holds a whole indexed block, so all repeats are
 hit.  Hits are then extended: the full-length windows around them are compared
 between documents, and all but the first occurrence of each are removed.
 
-Texts are gathered in groups of a few megabytes.  A group sends each different
+Texts are gathered in groups of a few megabytes, whatever their ids.  A group sends each different
 window once, packed and sorted, to the bucket of its hash, and gets back one bit
 for each.  A passage that half of all documents share therefore costs one entry
 for each group, not one for each document or pair.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.llm.frames import fresh, text_groups
+from eventflow.llm.frames import fresh, stored, text_groups
 from eventflow.llm.words import Words, covered, found, windows
 
 PASSAGE_WORDS = 20
@@ -152,14 +152,15 @@ def _send_passages(key, table: pa.Table, answers: pa.Table, *, names, size: int,
 
 
 def _answer_passages(table: pa.Table) -> pa.Table:
-    """One bit for each passage: an earlier document has it."""
+    """One bit for each passage: an earlier document has it.  Groups come in the
+    order of their numbers where ids are equal."""
     sent = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
     owners = []
     for keys, ids in zip(sent, table["marks"].to_pylist()):
         n = len(keys)
         owners.append(np.frombuffer(ids, np.uint32, n).astype(np.int64) | np.frombuffer(ids, np.int32, n, 4 * n).astype(np.int64) << 32)
     keys, owner = np.concatenate(sent), np.concatenate(owners)
-    order = np.lexsort((owner, keys))
+    order = np.lexsort((np.repeat(table["part"].to_numpy(), [len(k) for k in sent]), owner, keys))
     later = np.ones(len(keys), bool)
     later[order[_runs(keys[order])]] = False
     cuts = np.cumsum([0, *map(len, sent)])
@@ -211,13 +212,15 @@ def remove_repeated_text(docs: DataFrame, id: str = "doc_id", text: str = "text"
     between the others stay), and two longs, ``n_words`` (before) and
     ``n_removed``; columns of these names are replaced.
 
-    Null and empty texts stay as they are.  Rows with a null id come last; of
-    repeated rows one counts as the earliest.  Passages are told apart by a
+    Null and empty texts stay as they are.  Rows with a null id come last; rows
+    that share an id, or have none, are put in some order.  Passages are told apart by a
     64-bit hash.
     """
     part = fresh("part", docs)
     buckets = text_groups(docs, text, GROUP_BYTES)
-    docs = docs.drop("n_words", "n_removed").withColumn(part, F.pmod(F.xxhash64(F.col(f"`{id}`")), F.lit(buckets)))
+    # stored, as every pass must find a row in the same group
+    docs = docs.drop("n_words", "n_removed").withColumn(part, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)))
+    docs = stored(docs, "text-groups", compression="zstd")
     size = (passage + 1) // 2
     blocks = {"names": (id, text), "size": size, "buckets": min(buckets, _MOST_BUCKETS)}
     common = {"passage": passage, **blocks}

@@ -99,3 +99,18 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).count() == 0
     assert repeated_text.remove_repeated_text(docs).count() == 0
+
+
+def test_rows_without_an_id_are_spread_over_groups(spark, monkeypatch):
+    send = repeated_text._send_blocks
+
+    def bounded(key, table, **options):
+        assert table.num_rows < 100
+        return send(key, table, **options)
+
+    monkeypatch.setattr(repeated_text, "_send_blocks", bounded)
+    monkeypatch.setattr(repeated_text, "GROUP_BYTES", 20_000)
+    same = " ".join(f"same{k}" for k in range(100))
+    rows = [(None, same if i % 2 else " ".join(f"own{i}x{k}" for k in range(100))) for i in range(400)]
+    clean = repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.n_removed for r in clean.collect()) == [0] * 201 + [100] * 199
