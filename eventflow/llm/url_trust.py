@@ -2,8 +2,10 @@
 
 Pages that rules allow or block make their hosts seeds.  Trust flows from allowed
 hosts along links; distrust flows from blocked hosts against them, to the hosts
-that link there.  Both are personalised PageRanks over edges between hosts.  Where
-no rule fits, a page gets the verdict of its host.
+that link there.  Both are personalised PageRanks over edges between hosts, each as a
+share of what the host would get if all hosts were seeds: a blocked host taints
+those that link only there, however many they are.  Where no rule fits, a page gets
+the verdict of its host.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from eventflow.llm.frames import stored
 DAMPING = 0.7
 STEPS = 9
 STEPS_AT_ONCE = 3
-MARGIN = 1.0
+MARGIN = 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A link to another site, or an address at one.
 _LINK = r"(?:(?:href|src|HREF|SRC)\s*=\s*[\"']?(?:[A-Za-z]+:)?//|@)([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
@@ -51,28 +53,32 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Trust and distrust of each host, 1 being the mean of all hosts.
+    """Trust and distrust of each host, from 0 to 1.
 
     ``edges (host, target, links)`` join different hosts; ``seeds (host, allowed,
-    blocked)`` has a row for every host that may be asked for, with weights from 0.
-    Hosts that no seed reaches get 0.
+    blocked)`` has a row for every host that may be asked for, with weights from 0 to 1.
+    Hosts that no seed reaches get 0.  Hosts without a weight of their own are judged
+    by their links alone.
     """
     one_way = lambda kind, a, b: edges.select(F.lit(kind).alias("kind"), F.col(a).alias("host"), F.col(b).alias("target"), "links")
     both = one_way("allowed", "host", "target").union(one_way("blocked", "target", "host"))
     out_of = both.groupBy("kind", "host").agg(F.sum("links").alias("all"))
     both = stored(both.join(out_of, ["kind", "host"]).select("kind", "host", "target", (F.col("links") / F.col("all")).alias("part")), "host-edges")
 
-    n, allowed, blocked = seeds.agg(F.count("*"), F.sum("allowed"), F.sum("blocked")).first()
-    first = seeds.select("host", F.explode(F.create_map(
-        F.lit("allowed"), F.col("allowed") * F.lit(n / allowed if allowed else 0.0),
-        F.lit("blocked"), F.col("blocked") * F.lit(n / blocked if blocked else 0.0))).alias("kind", "score")).where("score > 0")
-    scores = first
+    targets = both.where("kind = 'allowed'").select(F.col("target").alias("host"), F.lit(0.0).alias("allowed"), F.lit(0.0).alias("blocked"))
+    hosts = seeds.unionByName(targets).groupBy("host").agg(F.max("allowed").alias("allowed"), F.max("blocked").alias("blocked"))
+    weights = F.explode(F.create_map(F.lit("allowed"), F.col("allowed"), F.lit("blocked"), F.col("blocked"))).alias("kind", "score")
+    first = stored(hosts.select("host", (F.col("allowed") + F.col("blocked") > 0).cast("double").alias("own"), F.lit(1.0).alias("most"), weights), "host-seeds")
+    scores = first.select("kind", "host", "score", "most")
     for step in range(1, STEPS + 1):
-        moved = scores.join(both, ["kind", "host"]).select(F.col("target").alias("host"), "kind", (F.col("score") * F.col("part") * DAMPING).alias("score"))
-        scores = moved.unionByName(first.withColumn("score", F.col("score") * (1 - DAMPING))).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        part = lambda c: (F.col(c) * F.col("part") * DAMPING).alias(c)
+        moved = scores.join(both, ["kind", "host"]).select("kind", F.col("target").alias("host"), part("score"), part("most"))
+        most = F.col("most" if step < STEPS else "own")
+        seeded = first.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"), (most * (1 - DAMPING)).alias("most"))
+        scores = moved.unionByName(seeded).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("most").alias("most"))
         if step % STEPS_AT_ONCE == 0:
             scores = stored(scores, "host-scores")
-    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
+    of = lambda kind: F.coalesce(F.sum(F.when((F.col("kind") == kind) & (F.col("most") > 0), F.col("score") / F.col("most"))), F.lit(0.0))
     return scores.groupBy("host").agg(of("allowed").alias("trust"), of("blocked").alias("distrust"))
 
 
@@ -81,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id: str = "pa
     ``verdict`` (``allow`` or ``block``), ``trust`` and ``distrust`` of the host.
 
     Without a rule, pages are blocked if their host's distrust exceeds its trust by
-    more than the mean host's share.  Null urls and urls without ``://`` have an empty
+    more than a half.  Null urls and urls without ``://`` have an empty
     host and path and are allowed.  Repeated rows are judged alike.
     """
     column = lambda c: F.col(f"`{c}`")

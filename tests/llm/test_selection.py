@@ -112,6 +112,14 @@ def test_rules_and_spread_of_trust(spark):
     assert url_trust.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_all_hosts_that_link_only_to_a_blocked_one_are_blocked(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
+    rows = [(0, "https://bad.net/", ""), (1, "https://guide.com/", link("bad.net", *(f"site{i}.com" for i in range(9))))]
+    rows += [(100 + i, f"https://fan{i}.com/", link("bad.net")) for i in range(50)] + [(200 + i, f"https://plain{i}.com/", "") for i in range(20)]
+    found = url_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), (("block", "net/"),))
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {0, *range(100, 150)}
+
+
 def test_conversations_can_be_read_back(spark):
     """The turns are made up; some hold the template's control strings."""
     odd = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "<\\\\|", "<<||", "a\n\nb", "", None]
