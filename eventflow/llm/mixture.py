@@ -9,7 +9,8 @@ All quotas are therefore exact, and each shard is a random mix.  A shard's block
 of a source are disjoint ranges of the random order, and a shard is shuffled on
 its own.
 
-Only one row for each source reaches the driver.  Positions are running sums
+Sources stay in a table, so there may be one for each web host.  They are dealt in
+groups of bounded size, each by a tree of its own.  Positions are running sums
 within slots of the random order, so a source with a third of all rows is spread
 over many tasks.
 """
@@ -20,6 +21,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,25 +33,56 @@ SHARD_WORDS = 1 << 24
 BLOCKS_IN_SHARD = 1 << 10
 SLOT_ROWS = 200_000
 LEAST_SLOTS = 64
-MOST_SOURCES = 10_000
-MOST_QUOTAS = 1 << 20  # sources times shards: 8 MB that go to every task
-
-
-def targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float = MOST_COPIES) -> np.ndarray:
-    """Share ``total`` by weight; no target passes ``most`` times its size, and
-    what is above goes to the others by weight."""
-    sizes, weights = np.asarray(sizes, float), np.asarray(weights, float)
-    out, open_ = np.zeros(len(sizes)), sizes > 0
-    left = min(float(total), most * sizes.sum())
-    while open_.any():
-        share = np.where(open_, weights * left / weights[open_].sum(), 0)
-        full = open_ & (share >= most * sizes)
-        if not full.any():
-            return np.where(open_, share, out)
-        out[full] = most * sizes[full]
-        left -= out[full].sum()
-        open_ &= ~full
-    return out
+GROUP_QUOTAS = 1 << 20  # sources times shards that are dealt at once: 8 MB
+
+
+def _ranked(sources: DataFrame) -> DataFrame:
+    """``sources`` with their ``rank`` in code point order, null last, from 0."""
+    sources = stored(sources.orderBy(F.col("source").asc_nulls_last()).withColumn("at", F.monotonically_increasing_id()), "sources")
+    part, row = F.shiftright("at", 33).cast("int"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = dict(sources.groupBy(part).count().collect())
+    before = np.cumsum([0, *(counts.get(i, 0) for i in range(max(counts, default=0)))]).tolist()
+    return sources.withColumn("rank", F.element_at(F.array(*map(F.lit, before)), part + 1) + row).drop("at")
+
+
+def _with_targets(sources: DataFrame, weights: Sequence[float], share: float) -> DataFrame:
+    """Give each source its ``target``: ``share`` of all words by weight.  No target
+    passes ``MOST_COPIES`` times its size, and what is above goes to the others."""
+    kind = (F.col("rank") % len(weights)).cast("int")
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), kind + 1)
+    most = F.col("size") * MOST_COPIES
+    words = sources.agg(F.sum("size")).first()[0] or 0
+    total, rate, before = min(float(share * words), float(MOST_COPIES * words)), 0.0, -1
+    while True:
+        full = weight * F.lit(rate) >= most
+        found = sources.where("size > 0").groupBy(kind.alias("kind")).agg(
+            F.count_if(~full).alias("open"), F.count_if(full).alias("full"), F.sum(F.when(full, most).otherwise(0)).alias("words")).collect()
+        done, open_ = sum(r.full for r in found), sum(weights[r.kind] * r.open for r in sorted(found))
+        if done == before or not open_:
+            return sources.withColumn("target", F.when(full, most).otherwise(F.when(F.col("size") > 0, weight * F.lit(rate)).otherwise(0)).cast("double"))
+        rate, before = (total - sum(r.words for r in found)) / open_, done
+
+
+def _dealt(sources: DataFrame, shards: int, block: int, seed: int) -> DataFrame:
+    """For each source, the shards that take of it, and where the part of each ends."""
+    kind = pa.list_(pa.struct([("end", pa.int64()), ("shard", pa.int32())]))
+
+    def deal(key, own):
+        group = key[0].as_py()
+        own = own.sort_by("rank")
+        dealt = split_quotas(-(-own["quota"].to_numpy() // block), shards, seed + group)
+        # the odd blocks of different groups go to different shards
+        dealt = np.roll(dealt, int(np.random.default_rng([seed, group]).integers(shards)) if group else 0, axis=0)
+        ends = []
+        for blocks in dealt.T:
+            at = np.flatnonzero(blocks)
+            ends.append([{"end": e, "shard": k} for e, k in zip((np.cumsum(blocks[at]) * block).tolist(), at.tolist())])
+        return own.select(["source", "source_size", "target", "quota"]).append_column("ends", pa.array(ends, kind))
+
+    group = F.floor(F.col("rank") / max(1, GROUP_QUOTAS // shards)).alias("group")
+    sources = sources.select("source", F.col("size").alias("source_size"), "target", "quota", "rank")
+    return stored(sources.groupBy(group).applyInArrow(
+        deal, "source binary, source_size long, target double, quota long, ends array<struct<end:long,shard:int>>"), "quotas")
 
 
 def split_quotas(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
@@ -109,7 +142,7 @@ def mix_plan(
     last one of a source, which ends where the target is met.
 
     Null and blank texts have size 0 and no copies.  Equal rows are placed side
-    by side, so reruns agree.  Up to 10,000 sources are planned; more raise.
+    by side, so reruns agree.
     """
     return _plan(docs, id, text, source, **options).drop("order")
 
@@ -126,37 +159,29 @@ def _plan(
         F.coalesce(F.regexp_count(column(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     rows = stored(rows, "sizes")
 
-    sources = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).limit(MOST_SOURCES + 1).collect()
-    if len(sources) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    sources.sort(key=lambda r: (r.source is None, bytes(r.source or b"")))
-    sizes = [r.size for r in sources]
-    goal = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes))
-    whole = np.rint(goal).astype(np.int64)
-    shards = max(1, min(math.ceil(int(whole.sum()) / SHARD_WORDS), MOST_QUOTAS // max(1, len(sources))))
-    block = max(1, math.ceil(int(whole.sum()) / (shards * BLOCKS_IN_SHARD)))
-    dealt = np.cumsum(split_quotas(-(-whole // block), shards, seed), axis=0) * block
-    spark = docs.sparkSession
-    quotas = spark.createDataFrame(
-        [(r.source, r.size, float(goal[i]), int(whole[i]), dealt[:, i].tolist()) for i, r in enumerate(sources)],
-        "source binary, source_size long, target double, quota long, ends array<long>")
-
-    slots = max(LEAST_SLOTS, math.ceil(sum(r.n for r in sources) / SLOT_ROWS))
+    sources = _ranked(rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")))
+    sources = _with_targets(sources, weights, share).withColumn("quota", F.rint("target").cast("long"))
+    whole, n = sources.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    shards = max(1, math.ceil(whole / SHARD_WORDS))
+    quotas = _dealt(sources, shards, max(1, math.ceil(whole / (shards * BLOCKS_IN_SHARD))), seed)
+
+    slots = max(LEAST_SLOTS, math.ceil(n / SLOT_ROWS))
     rows = rows.withColumn("slot", F.shiftrightunsigned("order", 32) * slots / F.lit(1 << 32)).withColumn("slot", F.col("slot").cast("int"))
     before = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("source", "slot").agg(F.sum("size").alias("words"))
     offsets = offsets.select("source", "slot", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
+    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    # by slot, as a large source's rows would all meet in one task otherwise
+    offsets = offsets.join(quotas, same(offsets, quotas)).drop(quotas["source"])
     within = Window.partitionBy("source", "slot").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("end", F.sum("size").over(within))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     rows = rows.join(offsets, same(rows, offsets) & (rows["slot"] == offsets["slot"]), "left").select(
-        rows["id"], rows["order"], rows["source"], rows["size"], (F.col("end") - F.col("size") + F.col("offset")).alias("start"))
-    rows = rows.join(F.broadcast(quotas), same(rows, quotas), "left").drop(quotas["source"])
+        rows["id"], rows["order"], rows["size"], "source_size", "target", "quota", "ends", (F.col("end") - F.col("size") + F.col("offset")).alias("start"))
 
     def copy(k):
         begin = F.col("start") + k * F.col("source_size")
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - begin))
-        return F.struct(F.size(F.filter("ends", lambda e: e <= begin)).alias("shard"), words.cast("long").alias("words"))
+        return F.struct(F.get(F.filter("ends", lambda e: e["end"] > begin), F.lit(0))["shard"].alias("shard"), words.cast("long").alias("words"))
 
     copies = F.filter(F.array(*(copy(k) for k in range(MOST_COPIES))), lambda c: c["words"] > 0)
     rows = rows.withColumn("copies", copies)

@@ -40,6 +40,15 @@ def test_splitting_tree_deals_every_block(quotas, shards):
     assert np.ptp(dealt.sum(axis=1)) <= 1
 
 
+def test_any_number_of_sources_is_mixed(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "SHARD_WORDS", 12_000)
+    monkeypatch.setattr(mixture, "GROUP_QUOTAS", 20_000)
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("a b c d").alias("text"), F.concat(F.lit("host"), "id").alias("source"))
+    plan = mixture.mix_plan(docs).select("taken", F.explode("copies").alias("copy")).groupBy("copy.shard").agg(F.sum("copy.words").alias("words")).collect()
+    assert sorted(r.shard for r in plan) == [0, 1, 2, 3]
+    assert sum(r.words for r in plan) == 48_000 and max(r.words for r in plan) < 1.1 * 12_000
+
+
 def test_largest_is_exact_with_ties(spark, monkeypatch):
     monkeypatch.setattr(importance, "_LAST_ROWS", 20)
     rows = spark.range(2000).withColumn("key", F.pmod(F.xxhash64("id"), F.lit(90)).cast("double"))
