@@ -11,7 +11,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import decontaminate, importance, licenses, mixture, near_duplicates, repeated_text, repetition, toxicity, url_trust
+from eventflow.llm import decontaminate, importance, language, licenses, mixture, near_duplicates, repeated_text, repetition, toxicity, url_trust
 from eventflow.session import configure, ship_package
 from eventflow.sources.tables import read_table
 
@@ -98,3 +98,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     docs = repeated_text.remove_repeated_text(read_table(spark, root, "documents", "doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+@text_job
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document.  A fifth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, root, "documents", "doc_id", "text", "lang")
+    model = language.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
