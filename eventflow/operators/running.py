@@ -9,7 +9,6 @@ per key use a plain ``groupBy().agg()``; the last running row equals it.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,74 +208,3 @@ def running_concat(
     return joined.select(
         *df.columns, both.otherwise(F.concat_ws(sep, "_car", "_loc")).alias(out)
     )
-
-
-def _ddl(fields) -> str:
-    """A DDL schema string for ``fields``."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-
-
-def running_reduce(
-    df: DataFrame, key: str, value: str, fn, return_type: str, order_by="seq",
-    out: str = "reduced", block_size: int | None = None,
-) -> DataFrame:
-    """Fold each key's values with a user binary function ``fn(acc, v)``
-    and emit the folded value after every row (null values are skipped).
-
-    ``fn`` must be associative, as a reduce function merged across tasks
-    is.  Built-in aggregates (``running_sum`` and friends) are faster; this
-    is the escape hatch for user logic.  Each ``(key, block)`` is folded in
-    order while its sorted partition streams through, the block results
-    are folded per key over the block summary, and each row combines the
-    carry of earlier blocks with its local value.
-    """
-    order_names = [order_by] if isinstance(order_by, str) else list(order_by)
-    d = df.withColumn(BLOCK, block_of(df, order_names[0], block_size))
-    part = [key, BLOCK]
-    loc_schema = _ddl(d.schema.fields) + f", _loc {return_type}"
-
-    def fold_blocks(batches):
-        """Values of a sorted partition, folded anew for each key and block."""
-        last, acc = None, None
-        for pdf in batches:
-            vals = []
-            for k, b, v in zip(pdf[key].tolist(), pdf[BLOCK].tolist(), pdf[value].tolist()):
-                if (k, b) != last:
-                    last, acc = (k, b), None
-                if v is not None and v == v:
-                    acc = v if acc is None else fn(acc, v)
-                vals.append(acc)
-            yield pdf.assign(_loc=vals)
-
-    loc = d.repartition(*part).sortWithinPartitions(*part, *order_names).mapInPandas(fold_blocks, loc_schema)
-    totals = loc.groupBy(*part).agg(
-        F.max_by("_loc", F.struct(*[F.col(c) for c in order_names])).alias("_tot")
-    )
-    car_schema = _ddl([d.schema[key], d.schema[BLOCK]]) + f", _car {return_type}"
-
-    def scan_blocks(batches):
-        """What the earlier blocks of each key come to."""
-        last, acc = None, None
-        for pdf in batches:
-            cars = []
-            for k, t in zip(pdf[key].tolist(), pdf["_tot"].tolist()):
-                if last is None or k != last[0]:
-                    last, acc = (k,), None
-                cars.append(acc)
-                if t is not None and t == t:
-                    acc = t if acc is None else fn(acc, t)
-            yield pd.DataFrame({key: pdf[key].tolist(), BLOCK: pdf[BLOCK].tolist(), "_car": cars})
-
-    carry = totals.repartition(key).sortWithinPartitions(key, BLOCK).mapInPandas(scan_blocks, car_schema)
-
-    @F.pandas_udf(return_type)
-    def combine(car: pd.Series, local: pd.Series) -> pd.Series:
-        out_vals = []
-        for c, v in zip(car.tolist(), local.tolist()):
-            c_none = c is None or c != c
-            v_none = v is None or v != v
-            out_vals.append(v if c_none else (c if v_none else fn(c, v)))
-        return pd.Series(out_vals, dtype="object")
-
-    joined = loc.join(carry, part, "inner")
-    return joined.select(*df.columns, combine(F.col("_car"), F.col("_loc")).alias(out))

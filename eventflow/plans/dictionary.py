@@ -34,6 +34,13 @@ def parsed_updates(spark: SparkSession, root: str, keep_raw: bool = False) -> Da
 UPDATE_OUTPUTS = "seq long, upd_ms long, code string, name string, raw string, valid boolean"
 
 
+@job
+def dict_file_watch(spark: SparkSession, root: str) -> DataFrame:
+    """What every poll of the dictionary files found: ``path, poll, status,
+    version, checksum``.  Live files are polled by ``files.watch_files``."""
+    return files.poll_log(read_table(spark, root, "dict_polls", "path", "poll", "content"))
+
+
 @job
 def parse_dict_updates(spark: SparkSession, root: str) -> DataFrame:
     """Typed dictionary updates written in one job as a valid output and a
@@ -75,6 +82,19 @@ def code_lookup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
+def code_lookup_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Probes whose answer the dictionary has changed since, or only learned
+    later: ``seq, code, served, current``.  ``served`` is null where the
+    dictionary had no name yet."""
+    updates = valid_updates(spark, root)
+    answered = lookups.lookup(probes(spark, root).filter(F.col("code").isNotNull()), updates)
+    served = F.when(F.col("matched"), F.col("name"))
+    current = updates.groupBy("code").agg(F.max_by("name", F.struct("upd_ms", "seq")).alias("current"))
+    return answered.select("seq", "code", served.alias("served")).join(current, "code").filter(
+        ~F.col("served").eqNullSafe(F.col("current"))).select("seq", "code", "served", "current")
+
+
 _LINE = f"""
 WITH u AS {UPDATES},
 line AS (
@@ -98,6 +118,14 @@ FROM scan WHERE NOT is_u
 """
 
 
+CODE_LOOKUP_CORRECTIONS_SQL = f"""
+SELECT seq, code, served, current
+FROM (SELECT seq, code, CASE WHEN matched THEN name END AS served FROM ({CODE_LOOKUP_SQL}))
+JOIN (SELECT code, arg_max(name, (upd_ms, seq)) AS current FROM {UPDATES} GROUP BY code) USING (code)
+WHERE served IS DISTINCT FROM current
+"""
+
+
 @job
 def code_lookup_ttl(spark: SparkSession, root: str, ttl_ms: int = 100_000,
                     cut_ms: int | None = None) -> DataFrame:

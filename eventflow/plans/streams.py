@@ -18,7 +18,8 @@ from eventflow.functions.text import space_tokens
 from eventflow.operators import lookups, tokens
 from eventflow.plans import dictionary, scores
 from eventflow.session import job, work_dir
-from eventflow.sources.tables import read_table
+from eventflow.sinks import files as sinks
+from eventflow.sources.tables import read_table, stream_table
 from eventflow.sources.topic import partition_of, topic_records
 from eventflow.streaming import carry, replay, stateful
 from eventflow.streaming.replay import BATCH_ROWS
@@ -174,6 +175,35 @@ def stream_window_rows_on_close(spark: SparkSession, root: str, rows_per_batch:
     )
 
 
+@job
+def stream_window_sum_on_close(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Sums of n per sensor and 10 s window, each given once when the per-row
+    ascending watermark closes its window: ``sensor, window_start,
+    window_end, rows, n_sum``."""
+    base = work_dir(spark, "stream-sum-on-close")
+    data = replay.replay(spark, _readings(spark, root), "seq", f"{base}/input", rows_per_batch)
+    _foreach(data, carry.sums_on_close_batches(spark, f"{base}/out"), f"{base}/checkpoint")
+    return carry.closed_sums(spark, f"{base}/out", ended=True)
+
+
+@job
+def stream_rolling_hourly_text(spark: SparkSession, root: str, folder: str | None = None,
+                               interval_ms: int = 10_000) -> DataFrame:
+    """Text lines archived by a query that finishes files every ten seconds:
+    ``year, day, hour, roll_start, value`` of the finished files.  The query
+    is stopped once it has archived all present lines; a later call with the
+    same shared ``folder`` goes on from there."""
+    base = folder or work_dir(spark, "rolling-text")
+    lines = stream_table(spark, root, "text_lines", "received_at", "value")
+    query = sinks.roll_hourly_text(lines, f"{base}/out", f"{base}/checkpoint", interval_ms)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = sinks.read_text_buckets(spark, f"{base}/out", parts=sinks.ROLLED)
+    return rows.select("year", "day", "hour", F.col("roll_start").cast("long").alias("roll_start"), "value")
+
+
 @job
 def stream_late_split(spark: SparkSession, root: str, rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Readings classified against 2 s windows with 1 s lateness on a

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.time import epoch_ms, window_start
 from eventflow.functions.text import space_tokens
-from eventflow.operators import running, tokens, windows
+from eventflow.operators import fold, tokens, windows
 from eventflow.plans.sql_common import TOKENS
 from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
@@ -51,11 +51,11 @@ def running_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def running_reduce(spark: SparkSession, root: str) -> DataFrame:
-    """A user's function of two values folded over each word's tokens, with
-    the result after every token.  The function here adds ones, so the result
-    is the word's count so far: ``seq, pos, word, count``."""
-    toks = tokens.tokenize(read_table(spark, root, "text_lines", "seq", "value")).withColumn("one", F.lit(1).cast("long"))
-    out = running.running_reduce(toks, "word", "one", lambda a, b: a + b, "long", ["seq", "pos"], "count")
+    """A user's function of two records folded over each word's tokens, with the result
+    after every token.  The function here keeps the word and adds the numbers, so the
+    result is the word's count so far: ``seq, pos, word, count``."""
+    toks = tokens.tokenize(read_table(spark, root, "text_lines", "seq", "value")).withColumn("count", F.lit(1).cast("long"))
+    out = fold.running_reduce(toks, "word", ["word", "count"], lambda a, b: (a[0], a[1] + b[1]), ["seq", "pos"])
     return out.select("seq", "pos", "word", "count")
 
 

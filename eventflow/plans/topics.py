@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventflow.functions.json_fields import field_profile
 from eventflow.functions.text import utf8_text
-from eventflow.operators import tokens
+from eventflow.operators import tokens, windows
 from eventflow.operators.prefix import Agg, block_of, prefix_scan
 from eventflow.session import job, work_dir
+from eventflow.sinks import archive
 from eventflow.sinks import files as sinks
 from eventflow.sources import topic as topics
 from eventflow.sources.tables import read_table, stream_table
+from eventflow.streaming import latest
 
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -130,6 +133,57 @@ def topic_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
+def topic_latest_per_key(spark: SparkSession, root: str, topic: str = "app-events", folder: str | None = None) -> DataFrame:
+    """The latest record of every key of a topic, deleted keys left out: ``key,
+    value, timestamp, partition, offset``.  A later call with the same shared
+    ``folder`` reads only the records that are new since."""
+    table = folder or work_dir(spark, "latest-per-key")
+    latest.update_latest(spark, records(spark, root).filter(F.col("topic") == topic), table)
+    return latest.read_latest(spark, table)
+
+
+@job
+def topic_field_profile(spark: SparkSession, root: str, topic: str = "app-events") -> DataFrame:
+    """The fields in a topic's JSON events, at any depth: ``path, type, records``."""
+    return field_profile(read_table(spark, root, "topic_records", "topic", "value").filter(F.col("topic") == topic))
+
+
+ARCHIVED = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("hour", T.StringType()),
+])
+
+
+@job
+def compact_hourly_archive(spark: SparkSession, root: str, rows_per_file: int = archive.ROWS_PER_FILE) -> DataFrame:
+    """All records archived by hour (UTC) in a file for each task and hour, as a
+    continuous job leaves them, then merged into few files: ``topic,
+    partition, offset, value, hour, file`` read back."""
+    folder = work_dir(spark, "hourly-archive")
+    rows = records(spark, root).withColumn("hour", sinks.hour_bucket("timestamp")).select(ARCHIVED.names)
+    archive.write_archive(rows.repartition(spark.sparkContext.defaultParallelism), folder, ["hour"])
+    archive.merge_files(spark, folder, ARCHIVED, rows_per_file=rows_per_file)
+    return archive.read_archive(spark, folder, ARCHIVED)
+
+
+@job
+def topic_user_sessions(spark: SparkSession, root: str, topic: str = "app-events", gap_ms: int = 1_800_000) -> DataFrame:
+    """Sessions of a topic's users, which end after ``gap_ms`` without an event:
+    ``user, session_start, session_end, events, first_act, last_act``.
+    Unreadable records and producer retries do not count."""
+    sent = topics.mark_retries(records(spark, root).filter(F.col("topic") == topic)).filter("not retry")
+    events = topics.parse_json_records(sent).filter("status = 'ok' and user is not null")
+    events = events.select("user", "act", "timestamp", "partition", "offset", F.unix_millis("timestamp").alias("t"))
+    order = F.struct("timestamp", "partition", "offset")
+    return windows.sessionize(events, "user", "t", F.lit(gap_ms), "offset").groupBy("user", "session_start").agg(
+        F.max("_end").alias("session_end"), F.count("*").alias("events"),
+        F.min_by("act", order).alias("first_act"), F.max_by("act", order).alias("last_act"))
+
+
 def _before(column: str) -> str:
     return f"lag({column}) OVER (PARTITION BY topic, partition ORDER BY \"offset\")"
 

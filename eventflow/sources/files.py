@@ -104,6 +104,20 @@ def changed_versions(polls: DataFrame, carry: DataFrame | None = None,
     return changed.select(*polls.columns, "checksum")
 
 
+def poll_log(polls: DataFrame, block_size: int | None = None) -> DataFrame:
+    """What each poll found: ``path, poll, status, version, checksum``.
+
+    ``status`` is ``missing``, ``changed`` (the first content of a path counts) or
+    ``unchanged`` since the path's latest present content; ``version`` counts
+    the changes so far and ``checksum`` is the content's MD5."""
+    changed = changed_versions(polls, block_size=block_size).select("path", "poll", F.lit(True).alias("_changed"))
+    marked = polls.select("path", "poll", F.md5("content").alias("checksum")).join(changed, ["path", "poll"], "left")
+    counted = prefix_scan(marked, ["path"], [F.col("poll")], [Agg("version", "count", F.col("_changed"))],
+                          block=block_of(marked, "poll", block_size))
+    status = F.when(F.col("checksum").isNull(), "missing").when(F.col("_changed"), "changed").otherwise("unchanged")
+    return counted.select("path", "poll", status.alias("status"), "version", "checksum")
+
+
 def version_lines(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line of each version: ``path, poll, *keep, line_no, line``."""
     return versions.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.parse import json_field, json_object
 from eventflow.functions.text import utf8_text
+from eventflow.operators.prefix import Agg, block_of, prefix_scan
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, start="earliest",
@@ -106,6 +107,18 @@ def parse_json_records(records: DataFrame) -> DataFrame:
     )
 
 
+def mark_retries(records: DataFrame, out: str = "retry") -> DataFrame:
+    """Add ``out``: the record equals the one at the preceding offset of its
+    partition in key, value and timestamp, as when a producer sends twice."""
+    content = F.struct(F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"), "timestamp")
+    rows = records.withColumn("_content", content)
+    seen = prefix_scan(
+        rows, ["topic", "partition"], [F.col("offset")], [Agg("_before", "max", F.struct("offset", "_content"))],
+        block=block_of(rows, "offset"), include_current=False)
+    same = (F.col("_before.offset") == F.col("offset") - 1) & F.col("_before._content").eqNullSafe(F.col("_content"))
+    return seen.select(*records.columns, F.coalesce(same, F.lit(False)).alias(out))
+
+
 def partition_of(*cols, n: int) -> Column:
     """The output partition of a record: ``pmod(hash(cols), n)``, so every
     record of one key goes to the same partition and all ``n`` are used."""

@@ -194,6 +194,59 @@ def flush_open(spark: SparkSession, out: str, last_batch_id: int) -> None:
         _write(waiting, f"{out}/emitted/batch_id=final")
 
 
+CLOSING_SUMS = "sensor string, window_start long, window_end long, rows long, n_sum long, batch_id long, closed boolean"
+
+
+def sums_on_close_batches(spark: SparkSession, out: str, size_ms: int = 10_000,
+                          offset_ms: int = 2_000, t_col: str = "event_ms"):
+    """``foreachBatch`` handler: sum ``n`` per sensor and window, and give each
+    sum once, when the ascending per-row watermark (front - 1 ms) passes the
+    window's last millisecond.  Rows of closed windows are dropped.
+
+    Each batch is summed before the shuffle and added to the sums of the
+    windows that the previous batch left open: one row per sensor and open
+    window, whatever the number of readings.  ``closed_sums`` reads the result."""
+    log = FrontLog(spark, f"{out}/_front")
+    window = ["sensor", "window_start", "window_end"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            before = log.after(batch_id - 1)
+            after = _batch_front(batch, before, t_col)
+            start = window_start(t_col, size_ms, offset_ms)
+            rows = event_time.front(batch, t_col, carry=before).withColumn("window_start", start)
+            rows = rows.withColumn("window_end", F.col("window_start") + size_ms)
+            in_time = F.col("_front").isNull() | (F.col("_front") < F.col("window_end"))
+            sums = rows.filter(in_time).groupBy(*window).agg(
+                F.count("*").alias("rows"), F.sum(F.col("n").cast("long")).alias("n_sum"))
+            if batch_id > 0:
+                waiting = _closing(spark, out).filter((F.col("batch_id") == batch_id - 1) & ~F.col("closed"))
+                sums = sums.unionByName(waiting.select(*window, "rows", "n_sum")).groupBy(*window).agg(
+                    F.sum("rows").alias("rows"), F.sum("n_sum").alias("n_sum"))
+            closed = F.lit(False) if after is None else F.col("window_end") <= F.lit(after)
+            sums.withColumn("closed", closed).write.mode("overwrite").partitionBy("closed").parquet(
+                f"{out}/sums/batch_id={batch_id}")
+            log.put(batch_id, after)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
+def _closing(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(CLOSING_SUMS).parquet(f"{out}/sums")
+
+
+def closed_sums(spark: SparkSession, out: str, ended: bool = False) -> DataFrame:
+    """Sums of the windows closed so far; those of all windows once the stream has ``ended``."""
+    sums, fronts = _closing(spark, out), spark.read.schema("front long, batch_id long").parquet(f"{out}/_front")
+    done = F.col("closed")
+    if ended:
+        done = done | (F.col("batch_id") == F.lit(fronts.agg(F.max("batch_id")).first()[0]))
+    return sums.filter(done).select("sensor", "window_start", "window_end", "rows", "n_sum")
+
+
 _PENDING = T.StructType([
     T.StructField("idx", T.LongType()),
     T.StructField("seq", T.LongType()),
