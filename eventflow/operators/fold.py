@@ -75,7 +75,7 @@ def running_reduce(df: DataFrame, key: str, record: Sequence[str], fn: Callable[
         return _folded(rows, record, fn, order).where(~F.col(_HELD)).select(df.columns)
 
     spark, base = df.sparkSession, work_dir(df.sparkSession, "running-reduce")
-    rows.withColumn(BLOCK, block_at(cuts, F.col(order[0]))).write.partitionBy(BLOCK).parquet(f"{base}/rows")
+    rows.withColumn(BLOCK, F.coalesce(block_at(cuts, F.col(order[0])), F.lit(0))).write.partitionBy(BLOCK).parquet(f"{base}/rows")
     fields = [T.StructField(f.name, f.dataType) for f in rows.schema]
     staged = spark.read.schema(T.StructType([*fields, T.StructField(BLOCK, T.LongType())])).parquet(f"{base}/rows")
     held = None

@@ -86,8 +86,7 @@ def auto_blocks(df: DataFrame, order_col: str, rows: int = BLOCK_ROWS) -> tuple[
 
 def block_at(blocks: tuple[list[int], int], value: Column) -> Column:
     """The block that holds ``value``; later values never have smaller blocks.
-    Values outside the measured range belong to the first or last block, nulls, which
-    sort first, to the first."""
+    Values outside the measured range belong to the first or last block."""
     bounds, parts = blocks
     value = value.cast("long")
     longs = lambda values: F.array(*(F.lit(v).cast("long") for v in values))
@@ -100,16 +99,16 @@ def block_at(blocks: tuple[list[int], int], value: Column) -> Column:
         low, high = F.get(longs(bounds), at).cast("double"), F.get(longs(bounds), at + 1).cast("double")
         part = F.floor((value.cast("double") - low) / (high - low + 1) * parts).cast("long")
         cell = cell * parts + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1)))
-    return F.when(value.isNotNull(), cell).otherwise(0)
+    return F.when(value.isNotNull(), cell)
 
 
 def block_of(df: DataFrame, order_col: str, size: int | None = None) -> Column:
     """Block id of each row: ``floor(order_col / size)``, or the blocks of
-    ``auto_blocks`` without a size."""
+    ``auto_blocks`` without a size.  Rows without an order value come first."""
     if size:
         block = F.floor(F.col(order_col) / F.lit(int(size)).cast("long")).cast("long")
         return F.coalesce(block, F.lit(-(1 << 62)))
-    return block_at(auto_blocks(df, order_col), F.col(order_col))
+    return F.coalesce(block_at(auto_blocks(df, order_col), F.col(order_col)), F.lit(0))
 
 
 def prefix_scan(

@@ -16,11 +16,10 @@ from pyspark.sql import types as T
 from eventflow.functions.parse import phone_ok
 from eventflow.functions.text import space_tokens
 from eventflow.operators import lookups, tokens
-from eventflow.plans import dictionary, scores
+from eventflow.plans import dictionary, scores, text
 from eventflow.session import job, work_dir
 from eventflow.sinks import files as sinks
 from eventflow.sources.tables import read_table, stream_table
-from eventflow.sources.topic import partition_of, topic_records
 from eventflow.streaming import carry, replay, stateful
 from eventflow.streaming.replay import BATCH_ROWS
 
@@ -306,7 +305,7 @@ def _feed_update_or_probe(code, row, state, default: str = "not match"):
     if row["is_update"]:
         name = row["name"]
         text = None if code is None or name is None else f"({code},{name})"
-        return [("update", row["seq"], code, text)], (name,)
+        return [("update", row["seq"], code, text)], stateful.latest_write(row, state)
     if code is None or state is None:
         return [("probe", row["seq"], code, default)], state
     return [("probe", row["seq"], code, state[0])], state
@@ -322,7 +321,7 @@ def stream_dict_change_feed(spark: SparkSession, root: str, rows_per_batch: int
     line = dictionary_line(spark, root).withColumn("tie", F.when(F.col("is_update"), 0).otherwise(1))
     data = replay.replay(spark, line, "t_ms", f"{base}/input", rows_per_batch)
     feed = stateful.keyed_process(data, "code", ["t_ms", "tie", "seq"], _feed_update_or_probe,
-                                  "name string", CHANGE_FEED_OUT)
+                                  stateful.LATEST_WRITE, CHANGE_FEED_OUT)
     _to_parquet(feed, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select("kind", "seq", "code", "text")
 
@@ -485,7 +484,7 @@ def _salted_update_or_probe(key, row, state, default: str = "not match!"):
     """An update writes the entry of its (code, salt); a probe reads it."""
     code, salt = key
     if row["is_update"]:
-        return [], (row["name"],)
+        return [], stateful.latest_write(row, state)
     if code is None or state is None:
         return [(row["seq"], code, default, False, salt)], state
     return [(row["seq"], code, state[0], True, salt)], state
@@ -510,7 +509,7 @@ def stream_code_lookup_salted(spark: SparkSession, root: str, n: int = 8,
     )
     stream = replay.replay(spark, line, "t_ms", f"{base}/input", rows_per_batch)
     out = stateful.keyed_process(stream, ["code", "salt"], ["t_ms", "tie", "seq"],
-                                 _salted_update_or_probe, "name string", SALTED_OUT)
+                                 _salted_update_or_probe, stateful.LATEST_WRITE, SALTED_OUT)
     _to_parquet(out, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
@@ -583,17 +582,8 @@ def stream_word_count_to_topic(spark: SparkSession, root: str, topic: str = "wor
     lines = replay.replay(spark, read_table(spark, root, "text_lines", "seq", "value"), "seq",
                           f"{base}/input", rows_per_batch)
 
-    def as_records(counted: DataFrame) -> DataFrame:
-        return topic_records(
-            counted, key=F.col("word"),
-            value=F.concat(F.col("word"), F.lit("--"), F.col("count").cast("string")),
-            topic=topic, partition=partition_of("word", n=n),
-        ).select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition")
-
-    handler = carry.running_count_batches(spark, f"{base}/out", "word", ["seq", "pos"], shape=as_records)
+    handler = carry.running_count_batches(spark, f"{base}/out", "word", ["seq", "pos"],
+                                          shape=lambda counted: text.count_records(counted, topic, n))
     _foreach(tokens.tokenize(lines), handler, f"{base}/checkpoint")
-    return spark.read.schema(TOPIC_ROWS).parquet(f"{base}/out/rows").select(
+    return spark.read.schema(text.TOPIC_RECORDS).parquet(f"{base}/out/rows").select(
         "seq", "pos", "key", "value", "topic", "partition")
-
-
-TOPIC_ROWS = "seq long, pos int, key binary, value binary, topic string, partition int, batch_id long"

@@ -10,8 +10,9 @@ from eventflow.functions.text import space_tokens
 from eventflow.operators import fold, tokens, windows
 from eventflow.plans.sql_common import TOKENS
 from eventflow.session import job, work_dir
-from eventflow.sources.tables import read_table
-from eventflow.sources.topic import partition_of, publish, topic_records
+from eventflow.sources.tables import read_table, stream_table
+from eventflow.sources.topic import partition_of, topic_records
+from eventflow.streaming import carry
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
@@ -67,30 +68,32 @@ FROM ({TOKENIZE_LINES_SQL})
 """
 
 
-@job
-def word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-counts",
-                        n: int = 3) -> DataFrame:
-    """Running word counts published as producer records: key ``word``,
-    value ``word--count`` (UTF-8), every record of a word in one partition
-    out of ``n``.  Without a broker the records are published to a topic
-    table; the published records are read back:
-    ``seq, pos, key, value, topic, partition``."""
-    counts = tokens.running_word_count(read_table(spark, root, "text_lines", "seq", "value"))
-    recs = topic_records(
-        counts,
-        key=F.col("word"),
-        value=F.concat(F.col("word"), F.lit("--"), F.col("count").cast("string")),
-        topic=topic,
-        partition=partition_of("word", n=n),
-    )
-    table = f"{work_dir(spark, 'word-count-topic')}/topic"
-    publish(recs.select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition"),
-            table=table)
-    return spark.read.schema(TOPIC_RECORDS).parquet(table).select(
-        "seq", "pos", "key", "value", "topic", "partition")
+def count_records(counted: DataFrame, topic: str = "word-counts", n: int = 3) -> DataFrame:
+    """Counted words as producer records: key ``word``, value ``word--count``, and every
+    record of a word in one of ``n`` partitions."""
+    text = F.concat(F.col("word"), F.lit("--"), F.col("count").cast("string"))
+    records = topic_records(counted, key=F.col("word"), value=text, topic=topic, partition=partition_of("word", n=n))
+    return records.select("seq", "pos", "key", F.col("value_bytes").alias("value"), "topic", "partition")
+
 
+TOPIC_RECORDS = "seq long, pos int, key binary, value binary, topic string, partition int, batch_id long"
 
-TOPIC_RECORDS = "seq long, pos int, key binary, value binary, topic string, partition int"
+
+@job
+def word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-counts",
+                        n: int = 3, folder: str | None = None) -> DataFrame:
+    """Running word counts published as producer records (``count_records``), to
+    a topic table where no broker is at hand: ``seq, pos, key, value, topic,
+    partition`` read back.  A later call with the same shared ``folder``
+    counts on from there, over the lines that are new; a batch that breaks
+    off is published again in place of its first attempt."""
+    base = folder or work_dir(spark, "word-count-topic")
+    lines = stream_table(spark, root, "text_lines", "seq", "value")
+    handler = carry.running_count_batches(
+        spark, f"{base}/out", "word", ["seq", "pos"], shape=lambda counted: count_records(counted, topic, n))
+    tokens.tokenize(lines).writeStream.foreachBatch(handler).option(
+        "checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(TOPIC_RECORDS).parquet(f"{base}/out/rows").drop("batch_id")
 
 
 @job

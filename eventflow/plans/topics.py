@@ -96,13 +96,24 @@ def land_json_records(parsed: DataFrame, main_path: str, quarantine_path: str, b
 
 
 @job
-def topic_json_to_parquet_with_quarantine(spark: SparkSession, root: str,
-                                          topic: str = "app-events") -> DataFrame:
-    """Parsed JSON records landed in hourly Parquet, rejects quarantined.
-    Returns the main table read back."""
-    base = work_dir(spark, "topic-landing")
-    parsed = topics.parse_json_records(records(spark, root).filter(F.col("topic") == topic))
-    land_json_records(parsed, f"{base}/main", f"{base}/quarantine", "0")
+def topic_json_to_parquet_with_quarantine(spark: SparkSession, root: str, topic: str = "app-events",
+                                          folder: str | None = None) -> DataFrame:
+    """Parsed JSON records landed in hourly Parquet, rejects quarantined, by a
+    checkpointed stream: a batch that breaks off is landed again in place of
+    its first attempt.  A later call with the same shared ``folder`` lands
+    the records that are new.  Returns the main table read back."""
+    base = folder or work_dir(spark, "topic-landing")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        parsed = topics.parse_json_records(batch).persist()
+        try:
+            land_json_records(parsed, f"{base}/main", f"{base}/quarantine", str(batch_id))
+        finally:
+            parsed.unpersist()
+
+    stream = stream_table(spark, root, "topic_records", *RECORD_COLUMNS).filter(F.col("topic") == topic)
+    stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{base}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
     return sinks.read_parquet_buckets(spark, f"{base}/main", MAIN_SCHEMA).select(MAIN_SCHEMA.names)
 
 

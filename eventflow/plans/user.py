@@ -15,7 +15,7 @@ from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
 from eventflow.streaming import replay
 from eventflow.streaming.replay import BATCH_ROWS
-from eventflow.streaming.stateful import keyed_process
+from eventflow.streaming.stateful import LATEST_WRITE, keyed_process, latest_write
 
 
 def split_on_space(line: str) -> list[str]:
@@ -106,7 +106,7 @@ def dictionary_or_probe(code, row, state):
     """Example connected-input logic: an update writes the code's entry, a
     probe reads it (``not match`` when absent or the code is null)."""
     if row["is_update"]:
-        return [], (row["name"],)
+        return [], latest_write(row, state)
     if code is None or state is None:
         return [(row["seq"], code, "not match", False)], state
     return [(row["seq"], code, state[0], True)], state
@@ -120,7 +120,7 @@ def coprocess_code_lookup(spark: SparkSession, root: str, rows_per_batch: int =
     line = dictionary_line(spark, root).withColumn("tie", F.when(F.col("is_update"), 0).otherwise(1))
     stream = replay.replay(spark, line, "t_ms", f"{base}/input", rows_per_batch)
     out = keyed_process(stream, "code", ["t_ms", "tie", "seq"], dictionary_or_probe,
-                        "name string", LOOKUP_OUT)
+                        LATEST_WRITE, LOOKUP_OUT)
     _to_parquet(out, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 

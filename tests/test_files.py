@@ -98,3 +98,12 @@ def test_a_watched_file_may_appear_change_vanish_and_return(spark, tmp_dir):
     assert [r.content is None for r in polls.orderBy("poll").collect()] == [True, False, False, False, True, False, False]
     changes = files.dict_file_changes(polls).orderBy("poll").collect()
     assert [(r.poll, r.line) for r in changes] == [(1, "CN\tChina"), (3, "FR\tFrance"), (6, "CN\tChina")]
+
+
+def test_poll_log_counts_versions(spark):
+    contents = [None, b"A", None, b"A", b"B", b"A", b""]
+    polls = spark.createDataFrame([("f", i, c) for i, c in enumerate(contents)], "path string, poll long, content binary")
+    found = sorted(tuple(r) for r in files.poll_log(polls, block_size=2).select("poll", "status", "version", "checksum").collect())
+    assert [r[1:3] for r in found] == [
+        ("missing", 0), ("changed", 1), ("missing", 1), ("unchanged", 1), ("changed", 2), ("changed", 3), ("changed", 4)]
+    assert [r[3] for r in found] == [None if c is None else hashlib.md5(c).hexdigest() for c in contents]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import int32, json_object
+from eventflow.operators import lookups, running
 from eventflow.plans.outputs import write_sessions
 from eventflow.plans.topics import land_json_records
 from eventflow.sources.topic import starting_offsets_json
@@ -39,6 +40,27 @@ def test_a_probe_that_arrives_late_gets_its_answer(spark, tmp_dir):
     assert found == {2: "hit", 3: "expired", 4: "hit"}
 
 
+def test_updates_that_arrive_late_do_not_replace_newer_ones(spark, tmp_dir):
+    line = "seq long, code string, name string, t_ms long, is_update boolean"
+    rows = [(1, "AA", "new", 5000, True), (2, "AA", "old", 1000, True), (3, "AA", None, 6000, False), (4, "AA", None, 1500, False), (5, "AA", None, 500, False)]
+    for rows_per_batch in (1, 10):
+        base = f"{tmp_dir}/{rows_per_batch}"
+        source = replay.replay(spark, spark.createDataFrame(rows, line), "seq", f"{base}/in", rows_per_batch=rows_per_batch)
+        stateful.lookup_ttl_stream(source).writeStream.format("parquet").option("path", f"{base}/out").option(
+            "checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+        found = {r.seq: (r.name, r.status) for r in spark.read.parquet(f"{base}/out").collect()}
+        assert found == {3: ("new", "hit"), 4: ("old", "hit"), 5: ("no match", "miss")}
+    assert stateful.latest_write({"name": "old", "t_ms": 1, "seq": 9}, ("new", 5, 1)) == ("new", 5, 1)
+
+
+def test_rows_without_an_order_value_come_first(spark):
+    rows = spark.createDataFrame([(None, "a", 1), (2, "a", 2), (1, "a", 4)], "seq long, k string, v int")
+    assert sorted((r.v, r.running_sum) for r in running.running_sum(rows, "k", "v").collect()) == [(1, 1), (2, 7), (4, 5)]
+    probes = spark.createDataFrame([(1, "AA", 5), (2, "AA", None)], "seq long, code string, probe_ms long")
+    updates = spark.createDataFrame([(1, "AA", 3, "one")], "seq long, code string, upd_ms long, name string")
+    assert sorted((r.seq, r.matched) for r in lookups.lookup(probes, updates).collect()) == [(1, True), (2, False)]
+
+
 def test_missing_state_stops_the_stream(spark, tmp_dir):
     handle = carry.running_count_batches(spark, tmp_dir, "k", ["seq"])
     batch = lambda *seqs: spark.createDataFrame([(s, "a") for s in seqs], "seq long, k string")

@@ -30,6 +30,7 @@ BATCH = [
     (dictionary.parse_dict_updates, dictionary.PARSE_DICT_UPDATES_SQL),
     (dictionary.code_lookup, dictionary.CODE_LOOKUP_SQL),
     (dictionary.code_lookup_ttl, dictionary.CODE_LOOKUP_TTL_SQL),
+    (dictionary.code_lookup_corrections, dictionary.CODE_LOOKUP_CORRECTIONS_SQL),
     (dictionary.dict_change_feed, dictionary.DICT_CHANGE_FEED_SQL),
     (dictionary.dict_snapshots, dictionary.DICT_SNAPSHOTS_SQL),
     (dictionary.code_counts_per_window, dictionary.CODE_COUNTS_PER_WINDOW_SQL),
@@ -54,6 +55,7 @@ BATCH = [
     (sensors.late_window_status, sensors.LATE_WINDOW_STATUS_SQL),
     (sensors.late_window_sums, sensors.LATE_WINDOW_SUMS_SQL),
     (sensors.late_rows_side_output, sensors.LATE_ROWS_SIDE_OUTPUT_SQL),
+    (sensors.late_window_backfill, sensors.LATE_BACKFILL_SQL),
     (sensors.disorder_audit, sensors.DISORDER_AUDIT_SQL),
     (pairs.pair_join, pairs.PAIR_JOIN_SQL),
     (pairs.pair_join_cumulative, pairs.PAIR_JOIN_CUMULATIVE_SQL),
@@ -71,6 +73,7 @@ STREAM = [
     (streams.stream_phone_split, scores.PHONE_SPLIT_SQL),
     (streams.stream_sessions, sensors.DYNAMIC_SESSIONS_SQL),
     (streams.stream_window_rows_on_close, sensors.ROWS_ON_CLOSE_SQL),
+    (streams.stream_window_sum_on_close, sensors.SUM_ON_CLOSE_SQL),
     (streams.stream_code_lookup_ttl, dictionary.CODE_LOOKUP_TTL_SQL),
     (streams.stream_pair_join, pairs.PAIR_JOIN_SQL),
     (streams.stream_late_split, sensors.LATE_SPLIT_SQL),

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventflow.operators.prefix import Agg, block_of, prefix_scan
-from eventflow.plans import dictionary, outputs, topics
+from eventflow.plans import dictionary, outputs, text, topics
 from tests.helpers import bag
 
 rows_strategy = st.lists(
@@ -52,6 +52,21 @@ def test_a_second_call_with_the_same_folder_continues(spark, tmp_dir):
             assert sorted(int(r.value) for r in found.collect()) == list(range(n))
 
 
+def test_published_counts_and_landed_events_continue(spark, tmp_dir):
+    events = [(i, b'{"user": %d}' % i, "app-events", 0, i, i) for i in range(6)] + [(6, b"{", "app-events", 0, 6, 6)]
+    lines = [(i, "a b a") for i in range(5)]
+    for part in (slice(0, 2), slice(2, None)):
+        table = spark.createDataFrame(events[part], "id int, value binary, topic string, partition int, offset long, s long")
+        table.select(F.lit(None).cast("binary").alias("key"), "value", "topic", "partition", "offset", F.timestamp_seconds("s").alias("timestamp"),
+                     F.lit(0).alias("timestampType")).write.mode("append").parquet(f"{tmp_dir}/topic_records.parquet")
+        spark.createDataFrame(lines[part], "seq long, value string").write.mode("append").parquet(f"{tmp_dir}/text_lines.parquet")
+        landed = topics.topic_json_to_parquet_with_quarantine(spark, tmp_dir, folder=f"{tmp_dir}/landing").collect()
+        counted = text.word_count_to_topic(spark, tmp_dir, folder=f"{tmp_dir}/counts").collect()
+        assert sorted(r.user for r in landed) == list(range(6))[: part.stop]
+        n = part.stop or 5
+        assert sorted(r.value.decode() for r in counted) == sorted([f"a--{i + 1}" for i in range(2 * n)] + [f"b--{i + 1}" for i in range(n)])
+
+
 def test_file_changes_continue_from_their_manifest(spark, sf001, tmp_dir):
     once = bag(dictionary.dict_file_changes(spark, sf001).collect())
     for _ in range(2):

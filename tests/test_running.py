@@ -1,13 +1,16 @@
 """Running concatenation and user reduce against single-window versions,
 with blocks small enough that keys cross many block boundaries."""
 
+import random
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import delimited
-from eventflow.operators import running
+from eventflow.operators import fold, running
 from tests.helpers import bag
 
 rows_strategy = st.lists(
@@ -32,24 +35,23 @@ def test_running_concat_matches_whole_key_window(spark, rows, block):
     assert bag(got.collect()) == bag(exp.collect())
 
 
-@settings(max_examples=6, deadline=None)
-@given(rows=rows_strategy, block=st.integers(1, 15))
-def test_running_reduce_with_user_function_matches_running_sum(spark, rows, block):
-    df = _frame(spark, rows)
-    got = running.running_reduce(df, "k", "v", lambda a, b: a + b, "bigint", block_size=block)
-    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    exp = df.select("*", F.sum(F.col("v").cast("long")).over(w).alias("reduced"))
-    assert bag(got.collect()) == bag(exp.collect())
-
-
-def test_running_reduce_strings_in_order(spark):
-    df = spark.createDataFrame(
-        [(1, "x", "a"), (2, "x", "b"), (3, "y", "c"), (4, "x", None), (5, "x", "d")],
-        "seq long, k string, s string",
-    )
-    got = running.running_reduce(df, "k", "s", lambda a, b: a + "-" + b, "string", block_size=2)
-    assert bag(got.collect()) == bag([(1, "x", "a", "a"), (2, "x", "b", "a-b"), (3, "y", "c", "c"),
-                                      (4, "x", None, "a-b"), (5, "x", "d", "a-b-d")])
+@pytest.mark.parametrize("block_rows", [1000, 7])
+@pytest.mark.parametrize("fn", [
+    lambda a, b: (b[0], a[1] - b[1]),
+    lambda a, b: a,
+    lambda a, b: b,
+    lambda a, b: (a[0] + b[0], None if b[1] is None else b[1] // 2),
+], ids=["subtract", "first", "second", "mixed"])
+def test_running_reduce_equals_a_plain_fold(spark, fn, block_rows):
+    # Made-up records with nulls, numbers beyond 2^53 and a key of half the rows.
+    pick = random.Random(5)
+    rows = [(i if i else None, pick.choice(["a", "a", "b", "c", None]), f"s{i}", 2**53 + 2 * i + 1) for i in range(40)]
+    held, expected = {}, []
+    for seq, key, s, v in rows:
+        held[key] = fn(held[key], (s, v)) if key in held else (s, v)
+        expected.append((seq, key, *held[key]))
+    df = spark.createDataFrame(rows, "seq long, k string, s string, v long").repartition(3)
+    assert bag(fold.running_reduce(df, "k", ["s", "v"], fn, block_rows=block_rows).collect()) == bag(expected)
 
 
 def test_delimited_lines(spark):

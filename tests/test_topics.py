@@ -115,3 +115,17 @@ def test_topic_record_examples(spark):
     assert parsed[100].status == "reject"
     decoded = [r.record for r in topic_src.decode_records(df).orderBy("partition", "offset").collect()]
     assert decoded[-1] == "a�"
+
+
+def test_user_sessions_leave_out_retries_and_unreadable_records(spark, tmp_dir):
+    # Made-up events of one user in two partitions; times in minutes.
+    event = b'{"user": 1, "act": "%s"}'
+    rows = [(0, 0, 0, event % b"view"), (0, 1, 0, event % b"view"), (1, 5, 25, event % b"cart"), (0, 2, 10, b"{"), (0, 3, 55, b'{"user": 1}'),
+            (1, 6, 86, event % b"late"), (0, 4, 20, b'{"act": "none"}'), (0, 9, 0, event % b"view")]
+    table = spark.createDataFrame(rows, "partition int, offset long, minute long, value binary").select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit("app-events").alias("topic"), "partition", "offset",
+        F.timestamp_seconds(F.col("minute") * 60).alias("timestamp"), F.lit(0).alias("timestampType"))
+    table.write.parquet(f"{tmp_dir}/topic_records.parquet")
+    found = topics.topic_user_sessions(spark, tmp_dir).select("user", "session_start", "session_end", "events", "first_act", "last_act").collect()
+    minute = 60_000
+    assert sorted(tuple(r) for r in found) == [(1, 0, 85 * minute, 4, "view", None), (1, 86 * minute, 116 * minute, 1, "late", "late")]
