@@ -27,10 +27,12 @@ from eventflow.llm.words import mix, slices
 WIDTH = 1024
 UNKNOWN = "und"
 _SLICE = 1 << 20  # bytes of text looked at together
-_TEXTS = 256
+_TEXTS = 512
 _GRAMS = 8192  # trigram vectors held at once
 _PIECE = 1 << 20  # characters of a long text
 _BLANK = 32
+#: The eight signs that each byte stands for.
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
 
 @functools.cache
@@ -60,7 +62,7 @@ def _signs(grams: np.ndarray) -> np.ndarray:
         kinds, at = np.unique(letter, return_inverse=True)
         vectors = mix(mix(kinds)[:, None] + words + np.uint64(1))
         bits ^= np.roll(vectors, place, axis=1)[at]  # signs as bits: xor multiplies them
-    return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    return _SIGNS[bits.view(np.uint8)].reshape(len(grams), WIDTH)
 
 
 def bundles(texts: pa.Array) -> np.ndarray:
@@ -70,7 +72,8 @@ def bundles(texts: pa.Array) -> np.ndarray:
         for first in range(0, len(part), _TEXTS):
             own = [(raw or b"").decode("utf-8", "replace") for raw in part[first : first + _TEXTS].to_pylist()]
             grams, owner = _trigrams(own)
-            kinds, at = np.unique(grams, return_inverse=True)
+            coded = pa.array(grams).dictionary_encode()
+            kinds, at = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
             order = np.argsort(at, kind="stable") if len(kinds) > _GRAMS else slice(None)
             at, owner = at[order], owner[order]
             sums = out[start + first : start + first + len(own)]
