@@ -70,3 +70,24 @@ def cumulative_pair_join(
     return fired.join(arrivals, ["value", "pos"]).select(
         "trigger_seq", "left_seq", "right_seq", "value"
     )
+
+
+def reconcile(left: DataFrame, right: DataFrame, within: str, late: str) -> DataFrame:
+    """Pair equal lines of two streams that arrive ``within`` each other, and report
+    lines left without a partner: ``left_seq, right_seq, value, status``.
+
+    Both have ``seq, received_at, value``.  Watermarks on both sides (lines may be
+    ``late`` by so much) tell when a line can have no more partners: it is then
+    reported, if it had none, and dropped from the join state.  A null line has no
+    partner.
+    """
+    def side(lines: DataFrame, name: str) -> DataFrame:
+        # Null lines get keys of their own, as they equal nothing.
+        key = F.coalesce(F.concat(F.lit("="), "value"), F.concat(F.lit(f"{name} "), F.col("seq").cast("string")), F.lit(name))
+        return lines.withWatermark("received_at", late).select(
+            F.col("seq").alias(f"{name}_seq"), F.col("received_at").alias(f"{name}_at"), F.col("value").alias(f"{name}_value"), key.alias(f"{name}_key"))
+
+    near = F.expr(f"left_key = right_key and right_at >= left_at - interval {within} and right_at <= left_at + interval {within}")
+    status = F.when(F.col("left_key").isNull(), "right_only").when(F.col("right_key").isNull(), "left_only").otherwise("paired")
+    return side(left, "left").join(side(right, "right"), near, "full_outer").select(
+        "left_seq", "right_seq", F.coalesce("left_value", "right_value").alias("value"), status.alias("status"))

@@ -56,3 +56,10 @@ SELECT seq, value, string_agg(value, chr(9)) OVER (PARTITION BY value ORDER BY s
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS concat
 FROM pair_lines WHERE value IS NOT NULL
 """
+
+RECONCILE_LINES_SQL = """
+SELECT l.seq AS left_seq, r.seq AS right_seq, coalesce(l.value, r.value) AS value,
+       CASE WHEN l.seq IS NULL THEN 'right_only' WHEN r.seq IS NULL THEN 'left_only' ELSE 'paired' END AS status
+FROM (SELECT * FROM pair_lines WHERE side = 'left') l FULL JOIN (SELECT * FROM pair_lines WHERE side = 'right') r
+  ON l.value = r.value AND abs(epoch_us(l.received_at) - epoch_us(r.received_at)) <= 600000000
+"""

@@ -9,13 +9,15 @@ The stream results equal the batch jobs of the same name without the
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.parse import phone_ok
 from eventflow.functions.text import space_tokens
-from eventflow.operators import lookups, tokens
+from eventflow.operators import joins, lookups, tokens
 from eventflow.plans import dictionary, scores, text
 from eventflow.session import job, work_dir
 from eventflow.sinks import files as sinks
@@ -430,12 +432,12 @@ def stream_pair_join(spark: SparkSession, root: str, rows_per_batch: int = BATCH
     ``left_seq, right_seq, value, text``."""
     base = work_dir(spark, "stream-pair-join")
     rows = read_table(spark, root, "pair_lines", "seq", "side", "value")
-    replay.stage_chunks(rows, "seq", f"{base}/input", rows_per_batch)
-    src = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/input")
+    files = replay.stage_chunks(rows, "seq", f"{base}/input", rows_per_batch)
+    src = replay.stream_chunks(spark, rows.schema, f"{base}/input", files)
     left = src.filter((F.col("side") == "left") & F.col("value").isNotNull()).select(
         F.col("seq").alias("left_seq"), F.col("value").alias("lv")
     )
-    src2 = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/input")
+    src2 = replay.stream_chunks(spark, rows.schema, f"{base}/input", files)
     right = src2.filter((F.col("side") == "right") & F.col("value").isNotNull()).select(
         F.col("seq").alias("right_seq"), F.col("value").alias("rv")
     )
@@ -549,6 +551,33 @@ def _refire_pairs(value, row, state):
     return pairs, (lefts, rights)
 
 
+@job
+def stream_reconcile_lines(spark: SparkSession, root: str, within: str = "10 minutes", late: str = "10 minutes",
+                           rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Two line streams reconciled: equal lines that arrive ``within`` each other
+    are paired, the others reported alone once no partner can come:
+    ``left_seq, right_seq, value, status``.  Join state holds only lines
+    that can still match (see ``joins.reconcile``)."""
+    base = work_dir(spark, "stream-reconcile")
+    rows = read_table(spark, root, "pair_lines", "seq", "received_at", "side", "value")
+    files = replay.stage_chunks(rows, "seq", f"{base}/input", rows_per_batch)
+    spark.createDataFrame([], rows.schema).write.parquet(f"{base}/control")
+
+    def side(name: str) -> DataFrame:
+        lines = replay.stream_chunks(spark, rows.schema, f"{base}/input", files)
+        ends = replay.control_stream(spark, rows.schema, f"{base}/control")
+        return lines.unionByName(ends).filter(F.col("side") == name).drop("side")
+
+    found = joins.reconcile(side("left"), side("right"), within, late)
+    _to_parquet(found, f"{base}/out", f"{base}/checkpoint")
+    # A last line on either side, far in the future, settles all lines before it.
+    end = datetime.datetime.fromtimestamp(END_OF_TIME_MS / 1000)
+    for name in ("left", "right"):
+        replay.write_end_marker(spark, rows.schema, f"{base}/control", {"received_at": end, "side": name})
+    _to_parquet(found, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
 @job
 def stream_pair_join_cumulative(spark: SparkSession, root: str,
                                 rows_per_batch: int = BATCH_ROWS) -> DataFrame:

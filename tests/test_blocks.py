@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import running
 from eventflow.operators.prefix import auto_blocks, block_at
+from eventflow.streaming import replay
 
 ROWS = 40_000
 
@@ -44,3 +45,19 @@ def test_running_sum_over_wide_sequence_numbers(spark):
     for seq, _, v in sorted(rows):
         total += v
         assert got[seq] == total
+
+
+def test_replayed_batches_are_even_and_written_by_many_tasks(spark, tmp_dir, monkeypatch):
+    # One value far off must not gather the rest in one micro-batch.
+    monkeypatch.setattr(replay, "FILE_ROWS", 50)
+    rows = spark.createDataFrame([(i, i) for i in range(399)] + [(10**15, 399)], "seq long, n int")
+    sizes = []
+
+    def handle(batch, batch_id):
+        sizes.append((batch.count(), batch.agg({"n": "min"}).first()[0], len(batch.inputFiles())))
+
+    stream = replay.replay(spark, rows, "seq", f"{tmp_dir}/in", rows_per_batch=100)
+    stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{tmp_dir}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
+    assert sum(n for n, _, _ in sizes) == 400 and all(90 <= n <= 110 for n, _, _ in sizes)
+    assert [first for _, first, _ in sizes] == sorted(first for _, first, _ in sizes) and len(sizes) == 4

@@ -76,6 +76,7 @@ STREAM = [
     (streams.stream_window_sum_on_close, sensors.SUM_ON_CLOSE_SQL),
     (streams.stream_code_lookup_ttl, dictionary.CODE_LOOKUP_TTL_SQL),
     (streams.stream_pair_join, pairs.PAIR_JOIN_SQL),
+    (streams.stream_reconcile_lines, pairs.RECONCILE_LINES_SQL),
     (streams.stream_late_split, sensors.LATE_SPLIT_SQL),
     (streams.stream_count_window, sensors.KEYED_COUNT_WINDOW_SQL),
     (streams.stream_score_running_min_by, scores.SCORE_RUNNING_MIN_BY_SQL),
