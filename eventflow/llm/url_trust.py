@@ -2,10 +2,12 @@
 
 Pages that rules allow or block make their hosts seeds.  Trust flows from allowed
 hosts along links; distrust flows from blocked hosts against them, to the hosts
-that link there.  Both are personalised PageRanks over edges between hosts, each as a
-share of what the host would get if all hosts were seeds: a blocked host taints
-those that link only there, however many they are.  Where no rule fits, a page gets
-the verdict of its host.
+that link there.  Both are personalised PageRanks over edges between hosts: trust is
+what walks from allowed hosts bring, distrust the chance that a walk from the host
+ends at a blocked one.  Each is taken as a share of what the host would get if all
+hosts were seeds.  A blocked host thus taints those that link only there, however
+many they are, and hardly those with many other links.  Where no rule fits, a page
+gets the verdict of its host.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ STEPS_AT_ONCE = 3
 MARGIN = 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A link to another site, or an address at one.
-_LINK = r"(?:(?:href|src|HREF|SRC)\s*=\s*[\"']?(?:[A-Za-z]+:)?//|@)([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+_LINK = r"(?:(?:href|src|HREF|SRC)\s*=\s*[\"']?(?:[A-Za-z]+:)?//|@)([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?)"
 
 
 def host_of(url: Column) -> Column:
@@ -60,10 +62,11 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Hosts that no seed reaches get 0.  Hosts without a weight of their own are judged
     by their links alone.
     """
-    one_way = lambda kind, a, b: edges.select(F.lit(kind).alias("kind"), F.col(a).alias("host"), F.col(b).alias("target"), "links")
-    both = one_way("allowed", "host", "target").union(one_way("blocked", "target", "host"))
-    out_of = both.groupBy("kind", "host").agg(F.sum("links").alias("all"))
-    both = stored(both.join(out_of, ["kind", "host"]).select("kind", "host", "target", (F.col("links") / F.col("all")).alias("part")), "host-edges")
+    one_way = lambda kind, a, b: edges.select(F.lit(kind).alias("kind"), F.col(a).alias("host"), F.col(b).alias("target"), "part")
+    # Either way a link counts as its share of all links on the host that has it.
+    out_of = edges.groupBy("host").agg(F.sum("links").alias("all"))
+    edges = edges.join(out_of, "host").withColumn("part", F.col("links") / F.col("all"))
+    both = stored(one_way("allowed", "host", "target").union(one_way("blocked", "target", "host")), "host-edges")
 
     targets = both.where("kind = 'allowed'").select(F.col("target").alias("host"), F.lit(0.0).alias("allowed"), F.lit(0.0).alias("blocked"))
     hosts = seeds.unionByName(targets).groupBy("host").agg(F.max("allowed").alias("allowed"), F.max("blocked").alias("blocked"))
