@@ -11,7 +11,7 @@ from eventflow.operators import fold, tokens, windows
 from eventflow.plans.sql_common import TOKENS
 from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table, stream_table
-from eventflow.sources.topic import partition_of, topic_records
+from eventflow.sources.topic import partition_of, topic_records, write_topic
 from eventflow.streaming import carry
 
 
@@ -81,17 +81,24 @@ TOPIC_RECORDS = "seq long, pos int, key binary, value binary, topic string, part
 
 @job
 def word_count_to_topic(spark: SparkSession, root: str, topic: str = "word-counts",
-                        n: int = 3, folder: str | None = None) -> DataFrame:
-    """Running word counts published as producer records (``count_records``), to
-    a topic table where no broker is at hand: ``seq, pos, key, value, topic,
-    partition`` read back.  A later call with the same shared ``folder``
+                        n: int = 3, folder: str | None = None, servers: str | None = None) -> DataFrame:
+    """Running word counts as producer records (``count_records``), landed in a
+    topic table and, with ``servers``, published to these brokers: ``seq, pos,
+    key, value, topic, partition`` read back.  A later call with the same shared ``folder``
     counts on from there, over the lines that are new; a batch that breaks
     off is published again in place of its first attempt."""
     base = folder or work_dir(spark, "word-count-topic")
     lines = stream_table(spark, root, "text_lines", "seq", "value")
-    handler = carry.running_count_batches(
+    count = carry.running_count_batches(
         spark, f"{base}/out", "word", ["seq", "pos"], shape=lambda counted: count_records(counted, topic, n))
-    tokens.tokenize(lines).writeStream.foreachBatch(handler).option(
+
+    def count_and_publish(batch: DataFrame, batch_id: int) -> None:
+        count(batch, batch_id)
+        if servers:
+            landed = spark.read.schema(TOPIC_RECORDS).parquet(f"{base}/out/rows")
+            write_topic(landed.filter(F.col("batch_id") == batch_id), servers)
+
+    tokens.tokenize(lines).writeStream.foreachBatch(count_and_publish).option(
         "checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(TOPIC_RECORDS).parquet(f"{base}/out/rows").drop("batch_id")
 

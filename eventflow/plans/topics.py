@@ -189,6 +189,10 @@ def topic_user_sessions(spark: SparkSession, root: str, topic: str = "app-events
     sent = topics.mark_retries(records(spark, root).filter(F.col("topic") == topic)).filter("not retry")
     events = topics.parse_json_records(sent).filter("status = 'ok' and user is not null")
     events = events.select("user", "act", "timestamp", "partition", "offset", F.unix_millis("timestamp").alias("t"))
+    # Stored, as sessions read their rows several times and parsing is the larger part.
+    parsed = work_dir(spark, "session-events")
+    events.write.parquet(parsed)
+    events = spark.read.schema(events.schema).parquet(parsed)
     order = F.struct("timestamp", "partition", "offset")
     return windows.sessionize(events, "user", "t", F.lit(gap_ms), "offset").groupBy("user", "session_start").agg(
         F.max("_end").alias("session_end"), F.count("*").alias("events"),

@@ -137,7 +137,7 @@ def topic_records(df: DataFrame, key: Column, value: Column, topic: str,
     )
 
 
-def write_topic(df: DataFrame, servers: str, checkpoint: str, acks: str = "all",
+def write_topic(df: DataFrame, servers: str, checkpoint: str | None = None, acks: str = "all",
                 linger_ms: int = 100):
     """Publish ``key, value, topic, partition`` rows with Spark's Kafka sink
     (at-least-once; a retried batch may write a record twice).  Streaming
@@ -150,27 +150,10 @@ def write_topic(df: DataFrame, servers: str, checkpoint: str, acks: str = "all",
     }
     cols = df.select("key", "value", "topic", "partition")
     if df.isStreaming:
+        if not checkpoint:
+            raise ValueError("a stream needs a checkpoint folder")
         return cols.writeStream.format("kafka").options(**opts).option(
             "checkpointLocation", checkpoint
         ).start()
     cols.write.format("kafka").options(**opts).save()
     return None
-
-
-def publish(records: DataFrame, *, servers: str | None = None, table: str | None = None,
-            checkpoint: str | None = None):
-    """Publish producer records (``key, value, topic, partition``).
-
-    With ``servers`` they go to the brokers through Spark's Kafka sink
-    (``write_topic``, at-least-once).  With ``table`` they are appended, all
-    columns kept, to a Parquet table partitioned by ``topic`` and
-    ``partition``: one atomic commit per batch job, so a failed run
-    publishes nothing and its rerun loses no record."""
-    if servers:
-        if records.isStreaming and not checkpoint:
-            raise ValueError("a stream needs a checkpoint folder")
-        return write_topic(records, servers, checkpoint or "")
-    if not table:
-        raise ValueError("publish needs servers or a table")
-    records.write.mode("append").partitionBy("topic", "partition").parquet(table)
-    return None
