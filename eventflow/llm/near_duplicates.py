@@ -9,14 +9,21 @@ third sampled shingle.  Texts of similarity ``s`` stay together with probability
 sets of a small bucket are then compared exactly, each with each.
 
 Texts with equal sets are joined first and compared once.  A bucket of near copies
-that no shingle splits is compared in tiles of bounded size.  Tiles return one row
-for each text (its links and one text of its group), never pairs.
+that no shingle splits is dealt into tiles of bounded size, and a few of its texts,
+the leaders, go to every tile.  Texts that are connected to the largest group of
+leaders need no further comparison: they are one class already.  Only the others
+are compared with the whole bucket, so the work on a million copies of one page
+grows with their number, not its square, and no class falls apart.
+
+Links are counted afterwards, where they are asked for, by comparing the texts of
+each class once.  Tiles return one row for each text, never pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +38,8 @@ SIMILARITY = 0.8
 RECALL = 0.995
 DEPTH = 3
 TILE = 400
+LEADERS = 64
+_TILE = ["leaf", "tile_a", "tile_b"]
 
 
 def runs_for(recall: float, similarity: float, depth: int) -> int:
@@ -119,65 +128,140 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     shared = np.bincount(column)[column] > 1
     column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
     out = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for low in range(0, columns, 4096):
         i, j = np.searchsorted(column, [low, low + 4096])
-        block = np.zeros((len(sets), 4096), np.float32)
+        block = np.zeros((len(sets), min(4096, columns - low)), np.float32)
         block[owner[i:j], column[i:j] - low] = 1
         out += block @ block.T
     return out
 
 
-def _linked(rows: dict[str, list], similarity: float) -> tuple[list[int], list[int], list[int]]:
-    """Compare the texts of one tile: those with links, one text of the group
-    of each, and how many documents each is linked to here for the first time."""
-    ids, at = np.unique(np.array(rows["id"], np.int64), return_index=True)
-    if len(ids) < 2:
-        return [], [], []
-    take = lambda name: [rows[name][i] for i in at]
-    sets = [np.frombuffer(s, np.uint32) for s in take("shingles")]
+def _near(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which two sets are linked, as a square of booleans."""
     sizes = np.array([len(s) for s in sets], np.float32)
     common = _overlaps(sets)
     near = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
     np.fill_diagonal(near, False)
-    side, (left, right) = np.array(take("side")), rows["pair"][0]
-    if left != right:  # pairs on the same side have a tile of their own
-        near &= side[:, None] != side
-    new = near.copy()
-    leaves, run = np.array(take("leaves")), rows["run"][0]
-    for earlier in leaves[:, :run].T:
-        new &= (earlier[:, None] != earlier) | (earlier == 0)
-    label = np.arange(len(ids))
+    return near
+
+
+def _groups(near: np.ndarray) -> np.ndarray:
+    """For each text the first one that it is connected to."""
+    label = np.arange(len(near))
     while True:
-        least = np.minimum(label, np.where(near, label, len(ids)).min(axis=1))
+        least = np.minimum(label, np.where(near, label, len(near)).min(axis=1, initial=len(near)))
+        least = least[least]
         if (least == label).all():
-            break
+            return label
         label = least
-    linked = np.flatnonzero(near.any(axis=1))
-    return ids[linked].tolist(), ids[label[linked]].tolist(), (new[linked] @ np.array(take("copies"), np.int64)).tolist()
-
-
-def _compare(similarity: float):
-    """Go through a partition that is sorted by tile, one tile at a time."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, rows = None, []
 
-        def finish() -> pa.RecordBatch:
-            columns = {n: [r[n] for r in rows] for n in rows[0]} | {"pair": [(rows[0]["tile_a"], rows[0]["tile_b"])]}
-            return pa.record_batch([pa.array(x, pa.int64()) for x in _linked(columns, similarity)], ["id", "with_id", "links"])
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                key = row["leaf"], row["tile_a"], row["tile_b"]
-                if key != tile and rows:
-                    yield finish()
-                    rows = []
-                tile = key
-                rows.append(row)
-        if rows:
-            yield finish()
-
-    return compare
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The texts of each tile, by id and without repeats: their numbers (tile, id,
+    mark, copies) and their sets.  The partition is sorted by tile."""
+    parts: list[tuple[np.ndarray, list[np.ndarray]]] = []
+
+    def tile() -> tuple[np.ndarray, list[np.ndarray]]:
+        numbers = np.concatenate([n for n, _ in parts], axis=1)
+        sets = [s for _, own in parts for s in own]
+        at = np.unique(numbers[3], return_index=True)[1]
+        return numbers[:, at], [sets[i] for i in at]
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        numbers = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in [*_TILE, "id", "mark", "copies"]])
+        sets = [np.frombuffer(s, np.uint32) for s in batch.column("shingles").to_pylist()]
+        cuts = np.flatnonzero((np.diff(numbers[:3], axis=1) != 0).any(axis=0)) + 1
+        for i, j in pairwise([0, *cuts.tolist(), len(sets)]):
+            if parts and (parts[-1][0][:3, -1] != numbers[:3, i]).any():
+                yield tile()
+                parts = []
+            parts.append((numbers[:, i:j], sets[i:j]))
+    if parts:
+        yield tile()
+
+
+def _link(similarity: float):
+    """Connect the texts of each tile.  ``mark`` is 0 in buckets of one tile, else 1,
+    and 2 for leaders.  Texts apart from the largest group of leaders are ``alone``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (leaf, _, _, ids, mark, _), sets in _tiles(batches):
+            if len(ids) < 2:
+                near = np.zeros((len(ids), len(ids)), bool)
+            else:
+                near = _near(sets, similarity)
+            group, leaders = _groups(near), np.flatnonzero(mark == 2)
+            alone = mark > 0
+            if len(leaders):
+                # all tiles of a bucket have the same leaders and so choose the same group
+                among = _groups(near[np.ix_(leaders, leaders)])
+                alone &= group != group[leaders[np.bincount(among).argmax()]]
+            out = np.flatnonzero(near.any(axis=1) | alone)
+            yield pa.record_batch([pa.array(c[out]) for c in (leaf, ids, ids[group], alone)], ["leaf", "id", "with_id", "alone"])
+
+    return link
+
+
+def _count(similarity: float):
+    """Count the documents that each text of a tile is linked to.  ``mark`` is the
+    text's side; texts of one side have a tile of their own."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, tile_a, tile_b, ids, side, copies), sets in _tiles(batches):
+            if len(ids) < 2:
+                continue
+            near = _near(sets, similarity)
+            if tile_a[0] != tile_b[0]:
+                near &= side[:, None] != side
+            yield pa.record_batch([pa.array(ids), pa.array(near @ copies)], ["id", "links"])
+
+    return count
+
+
+def _compared(tiles: DataFrame, compare, schema: str) -> DataFrame:
+    rows = tiles.select(*(F.col(c).cast("long").alias(c) for c in [*_TILE, "id", "mark", "copies"]), "shingles")
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(compare, schema)
+
+
+def _up_to(n: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+
+
+def _links(sets: DataFrame, similarity: float) -> DataFrame:
+    """Edges ``(a, b)`` that connect all texts with a link inside their buckets."""
+    schema = "leaf long, id long, with_id long, alone boolean"
+    texts = sets.select("id", "copies", "shingles", F.explode("own").alias("bucket")).select("*", "bucket.*").drop("bucket")
+    texts = texts.withColumn("sides", F.ceil(F.col("members") / TILE))
+    texts = texts.withColumn("side", F.pmod(F.xxhash64("id", "leaf"), "sides"))
+    leads = F.pmod(F.xxhash64("leaf", "id"), "members") < LEADERS
+    tiles = texts.withColumn("mark", F.when(F.col("sides") == 1, 0).when(leads, 2).otherwise(1))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)
+    tiles = tiles.withColumn("tile_a", F.explode(F.when(F.col("mark") == 2, everywhere).otherwise(F.array("side"))))
+    links = stored(_compared(tiles.withColumn("tile_b", F.lit(0)), _link(similarity), schema), "links")
+
+    alone = links.where("alone").select("leaf", "id").distinct()
+    if not alone.isEmpty():
+        sizes = alone.groupBy("leaf").agg(F.ceil(F.count("*") / TILE).alias("others"))
+        bucket = texts.join(sizes, "leaf").withColumn("mark", F.lit(0))
+        whole = bucket.withColumn("tile_a", F.col("side")).withColumn("tile_b", _up_to(F.col("others")))
+        rest = bucket.join(alone, ["leaf", "id"], "left_semi").withColumn("tile_a", _up_to(F.col("sides")))
+        rest = rest.withColumn("tile_b", F.pmod(F.xxhash64("id"), "others"))
+        links = links.union(stored(_compared(whole.unionByName(rest), _link(similarity), schema), "links"))
+    return links.where("id != with_id").select(F.col("id").alias("a"), F.col("with_id").alias("b"))
+
+
+def _link_counts(sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Rows ``(id, links)``: each two texts of a component are compared once."""
+    sizes = roots.groupBy("root").agg(F.ceil(F.count("*") / TILE).alias("sides"))
+    tiles = roots.join(sizes, "root").withColumn("mark", F.pmod(F.xxhash64("id"), "sides"))
+    tiles = tiles.join(sets.select("id", "copies", "shingles"), "id").withColumn("other", _up_to(F.col("sides")))
+    tiles = tiles.select(
+        F.col("root").alias("leaf"), F.least("mark", "other").alias("tile_a"), F.greatest("mark", "other").alias("tile_b"),
+        "id", "mark", "copies", "shingles")
+    return _compared(tiles, _count(similarity), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -231,8 +315,11 @@ def _row(id: Column, text_hash: Column) -> Column:
     return F.xxhash64(id.cast("long"), text_hash)
 
 
-def _classes(docs: DataFrame, id: str, text: str, similarity: float, shingle_words: int, recall: float) -> DataFrame:
-    """Rows ``(id, row, class_id, class_row, n_links)``, one for each row of ``docs``.
+def _classes(
+    docs: DataFrame, id: str, text: str, similarity: float, shingle_words: int, recall: float, count: bool,
+) -> DataFrame:
+    """Rows ``(id, row, class_id, class_row)``, one for each row of ``docs``, with
+    ``n_links`` if ``count`` is set.
 
     ``class_row`` is the key of the row that stands for the class, the one with the
     smallest id; it is null for texts without words.
@@ -253,35 +340,23 @@ def _classes(docs: DataFrame, id: str, text: str, similarity: float, shingle_wor
     # Buckets of different runs that hold the same texts are compared once.
     alike = members.groupBy("leaf").agg(F.min("run").alias("run"), F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"))
     kept = alike.groupBy("n", "sum").agg(F.min(F.struct("run", "leaf"))["leaf"].alias("leaf"))
-    members = members.join(kept.withColumn("kept", F.lit(True)), "leaf", "left")
-    leaf_of = F.map_from_entries(F.collect_list(F.struct("run", "leaf")))
-    by_text = members.groupBy("id").agg(leaf_of.alias("of"), F.collect_list(F.when(F.col("kept"), F.struct("run", "leaf", "members"))).alias("own"))
-    leaves = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.col("of")[r], F.lit(0)))
-    by_text = by_text.where(F.size("own") > 0).select("id", leaves.alias("leaves"), "own")
-    by_text = by_text.join(texts.select("id", "first.row", "copies"), "id")
-
+    own = members.join(kept, "leaf", "left_semi").groupBy("id").agg(F.collect_list(F.struct("leaf", "members")).alias("own"))
+    own = own.join(texts.select("id", "first.row", "copies"), "id")
     source = docs.select(row.alias("row"), column(text).alias("text"))
-    sets = source.join(by_text, "row").withColumn("shingles", _set_of(shingle_words)(F.col("text"))).drop("text", "row")
-    sets = sets.select("*", F.explode("own").alias("bucket")).drop("own").select("*", "bucket.*").drop("bucket")
-    sides = F.ceil(F.col("members") / TILE)
-    sets = sets.withColumn("side", F.pmod(F.xxhash64("id", "leaf"), sides))
-    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), sides - 1)))
-    sets = sets.select("*", F.least("side", "other").alias("tile_a"), F.greatest("side", "other").alias("tile_b")).drop("other", "members")
-    tile = ["leaf", "tile_a", "tile_b"]
-    links = sets.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_compare(similarity), "id long, with_id long, links long")
-    links = stored(links, "links")
-
-    roots = connected(links.where("id != with_id").select(F.col("id").alias("a"), F.col("with_id").alias("b")))
-    roots = roots.withColumnRenamed("node", "id")
+    sets = source.join(own, "row").withColumn("shingles", _set_of(shingle_words)(F.col("text")))
+    sets = stored(sets.select("id", "copies", "shingles", "own"), "shingles")
+
+    roots = connected(_links(sets, similarity)).withColumnRenamed("node", "id")
     least = roots.join(texts.select("id", "first"), "id").groupBy("root").agg(F.min("first").alias("class"))
     classes = roots.join(least, "root").select("id", "class")
-    near = links.groupBy("id").agg(F.sum("links").alias("links"))
-    found = texts.select("set_a", "set_b", "id", "first", "copies").join(classes, "id", "left").join(near, "id", "left")
-    found = found.select("set_a", "set_b", F.coalesce("class", "first").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    out = rows.select("id", "row", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
-    return out.select(
-        "id", "row", F.coalesce("class.id", "id").alias("class_id"), F.col("class.row").alias("class_row"),
-        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
+    found = texts.select("set_a", "set_b", "id", "first", "copies").join(classes, "id", "left")
+    kept_columns = ["set_a", "set_b", F.coalesce("class", "first").alias("class")]
+    if count:
+        found = found.join(_link_counts(sets, roots, similarity), "id", "left")
+        kept_columns.append((F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    out = rows.select("id", "row", "set_a", "set_b").join(found.select(*kept_columns), ["set_a", "set_b"], "left")
+    links = [F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")] if count else []
+    return out.select("id", "row", F.coalesce("class.id", "id").alias("class_id"), F.col("class.row").alias("class_row"), *links)
 
 
 def near_duplicates(
@@ -300,7 +375,7 @@ def near_duplicates(
     other, and rows that share an id but not a text are judged apart.  An integer
     ``id`` is expected; a class whose rows all lack one has a null ``class_id``.
     """
-    found = _classes(docs, id, text, similarity, shingle_words, recall)
+    found = _classes(docs, id, text, similarity, shingle_words, recall, count=True)
     return found.select(F.col("id").alias(id), "class_id", "n_links")
 
 
@@ -314,7 +389,7 @@ def keep_one_of_each(
     Texts without words have no duplicates and stay.  Of rows that are equal in id
     and text one stays.
     """
-    found = _classes(docs, id, text, similarity, shingle_words, recall)
+    found = _classes(docs, id, text, similarity, shingle_words, recall, count=False)
     row = fresh("row", docs)
     firsts = found.where(F.col("class_row").isNull() | (F.col("row") == F.col("class_row"))).select(F.col("row").alias(row))
     own = docs.withColumn(row, _row(F.col(f"`{id}`"), F.xxhash64(F.col(f"`{text}`"))))

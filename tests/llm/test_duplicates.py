@@ -46,11 +46,34 @@ def near_copies():
 
 def test_classes_and_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE", 16)  # one group fills several tiles
+    monkeypatch.setattr(near_duplicates, "LEADERS", 3)
     rows = near_copies()
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.999999).collect()
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == links_by_hand(rows)
 
 
+def test_texts_between_two_large_groups_join_them(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 8)
+    monkeypatch.setattr(near_duplicates, "LEADERS", 2)
+    page = [f"w{k}" for k in range(200)]
+    rows = []
+    for i in range(120):  # three steps of 15 words: only neighbouring steps are near
+        words = [f"v{k}" if k < 15 * (i % 3) else w for k, w in enumerate(page)]
+        words[199] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    rows = [r for r in rows if r[0] % 3 != 1 or r[0] == 61]  # a single text is left in the middle
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.999999).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == links_by_hand(rows)
+    assert {r.class_id for r in found} == {0}
+
+
+def test_thousands_of_copies_leave_one(spark):
+    page = [f"w{k}" for k in range(100)]
+    rows = [(i, " ".join([*page[: i % 100], f"x{i}", *page[i % 100 + 1 :]])) for i in range(5000)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     rows = [(2, "a b c", "x"), (1, "a b c", "y"), (1, "a b c", "y"), (3, None, "z"), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
