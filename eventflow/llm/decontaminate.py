@@ -1,16 +1,16 @@
 """Benchmark decontamination: documents that hold items of a test set.
 
-Every window of a text gets a 64-bit SimHash of its words, at window sizes that
-double, up to the size of the largest item.  An item has fingerprints of the
-largest size that fits into it and of half that size, side by side, so that a few
-changed words leave one of them whole.  Fingerprints are looked up by four 16-bit
+Every window of a text gets a 64-bit SimHash of its words, at the sizes that the
+items have.  Sizes of eight words or more are rounded down by a fifth at most, so
+that a large test set needs few of them.  Fingerprints are looked up by four 16-bit
 blocks: two that differ in three bits or fewer agree in one block at least, so no
 window within that radius is missed.  A hit is verified exactly: the five-word
 shingles of the item, weighted by their length, that the text has at that place.
 
-Edits may change a word in every fingerprint of an item.  Each item is therefore
-looked up by some of its shingles as well: so many that the others weigh less than
-the similarity asked for.  A text that reaches it has one of these at least.
+A few changed words can take an item's own fingerprint out of the radius.  Items
+therefore have fingerprints of five-word windows as well, at so many places that
+all others together weigh less than the similarity asked for.  A text that reaches
+it has one of these windows unchanged, wherever the edits are.
 
 Items are matched in blocks of bounded size.  Each block is one pass over the
 documents, without a shuffle.
@@ -19,7 +19,7 @@ documents, without a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import Words, found, slices, windows
+from eventflow.llm.words import Words, slices, windows
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -35,20 +35,22 @@ RADIUS = 3
 BLOCK_ITEMS = 10_000
 BLOCK_BYTES = 16 << 20
 _STEP = 1 << 14
-_LARGEST = 128  # counts of a window's words must fit into a byte
+_LARGEST = 224  # counts of a window's words must fit into a byte
 
 
-def _fingerprints(hashes: np.ndarray, sizes: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+def _window_size(words: int) -> int:
+    """The size of the fingerprint for an item: its three leading binary digits."""
+    rest = max(0, words.bit_length() - 3)
+    return min(_LARGEST, words >> rest << rest)
+
+
+def _fingerprints(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
     """SimHash of each window, for each size: each bit is what most words have."""
-    counts = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    size = 1
-    while len(counts):
-        if size in sizes:
-            yield size, np.packbits(counts > size // 2, axis=1).view(np.uint64).reshape(-1)
-        if size >= max(sizes):
-            return
-        counts = counts[:-size] + counts[size:] if len(counts) > size else counts[:0]
-        size *= 2
+    sums = np.zeros((len(hashes) + 1, 64), np.uint8)  # they wrap around, their differences are right
+    np.cumsum(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=np.uint8, out=sums[1:])
+    for size in sizes:
+        if size <= len(hashes):
+            yield size, np.packbits(sums[size:] - sums[:-size] > size // 2, axis=1).view(np.uint64).reshape(-1)
 
 
 class _Index:
@@ -78,33 +80,14 @@ class _Index:
         return np.concatenate(at), np.concatenate(which)
 
 
-class _Keys:
-    """The shingles by which items are looked up, with their places in the items."""
-
-    def __init__(self, words: list[np.ndarray], shingles: list[np.ndarray], weights: list[np.ndarray], similarity: float):
-        full = [i for i, own in enumerate(words) if len(own) >= SHINGLE_WORDS]
-        values, counts = np.unique(np.concatenate([shingles[i] for i in full] or [np.zeros(0, np.uint64)]), return_counts=True)
-        keys, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i in full:
-            # those that few items share come first, and long ones before short ones
-            order = np.lexsort((-weights[i], counts[np.searchsorted(values, shingles[i])]))
-            total = weights[i].sum()
-            rest = (total - np.cumsum(weights[i][order])) / total
-            own = windows(words[i], SHINGLE_WORDS)
-            at = np.flatnonzero(np.isin(own, shingles[i][order[: int((rest >= similarity).sum()) + 1]]))
-            keys.append(own[at])
-            item.append(np.full(len(at), i))
-            offset.append(at)
-        self.keys = np.concatenate(keys)
-        order = np.argsort(self.keys, kind="stable")
-        self.keys, self.item, self.offset = self.keys[order], np.concatenate(item)[order], np.concatenate(offset)[order]
-
-    def hits(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a place in ``shingles`` and an own key that is equal."""
-        at = np.flatnonzero(found(shingles, self.keys))
-        first = np.searchsorted(self.keys, shingles[at])
-        n = np.searchsorted(self.keys, shingles[at], side="right") - first
-        return np.repeat(at, n), np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+def _telling(shingles: list[np.ndarray], weights: list[np.ndarray], similarity: float) -> Iterator[np.ndarray]:
+    """For each item the shingles of which a similar text must have one."""
+    values, counts = np.unique(np.concatenate([*shingles, np.zeros(0, np.uint64)]), return_counts=True)
+    for own, weight in zip(shingles, weights):
+        # those that few items share come first, and long ones before short ones
+        order = np.lexsort((-weight, counts[np.searchsorted(values, own)]))
+        rest = (weight.sum() - np.cumsum(weight[order])) / max(1, weight.sum())
+        yield own[order[: int((rest >= similarity).sum()) + 1]]
 
 
 class _Items:
@@ -113,19 +96,21 @@ class _Items:
         hashes, lengths = words.hashes(), words.lengths()
         self.ids, self.sizes, self.shingles, self.weights = ids, words.counts, [], []
         self.words = [hashes[i:j] for i, j in zip(words.first, words.first[1:])]
-        rows: dict[int, list] = {}
         for item, (i, j) in enumerate(zip(words.first, words.first[1:])):
             own, n = hashes[i:j], min(SHINGLE_WORDS, j - i)
             shingles, at = np.unique(windows(own, n), return_index=True) if n else (own, own)
             sums = np.concatenate([[0], np.cumsum(lengths[i:j])])
             self.shingles.append(shingles)
             self.weights.append(sums[at + n] - sums[at] if n else own)
-            top = min(_LARGEST, 1 << (int(j - i).bit_length() - 1)) if n else 0
-            for size, prints in _fingerprints(own, {top, top // 2} if top >= 16 else {top}) if n else ():
-                for offset in sorted({*range(0, len(prints), size), len(prints) - 1}):
-                    rows.setdefault(size, []).append((int(prints[offset]), item, offset))
-        self.index = {size: _Index(r) for size, r in rows.items()}
-        self.similarity, self.keys = similarity, _Keys(self.words, self.shingles, self.weights, similarity)
+        rows: dict[int, list] = {}
+        for item, telling in enumerate(_telling(self.shingles, self.weights, similarity)):
+            own, n = self.words[item], len(self.words[item])
+            for size, prints in _fingerprints(own, {_window_size(n), min(SHINGLE_WORDS, n)}) if n else ():
+                places = {0, n - size} if size == _window_size(n) else set()
+                if size == SHINGLE_WORDS:
+                    places.update(np.flatnonzero(np.isin(windows(own, size), telling)).tolist())
+                rows.setdefault(size, []).extend((int(prints[at]), item, at) for at in sorted(places))
+        self.index, self.similarity = {size: _Index(r) for size, r in rows.items()}, similarity
 
     def found(self, texts: pa.Array) -> list[dict[int, tuple[int, float]]]:
         """For each text: the items it holds, with the first word and the
@@ -137,22 +122,15 @@ class _Items:
             return out
         hashes, room, sizes = words.hashes(), words.room(), set(self.index)
         places = set()
-
-        def add(at: np.ndarray, offset: np.ndarray, item: np.ndarray) -> None:
-            text = np.searchsorted(words.first, at, side="right") - 1
-            places.update(zip((at - offset).tolist(), item.tolist(), text.tolist()))
-
         for low in range(0, len(words), _STEP):
             for size, prints in _fingerprints(hashes[low : low + _STEP + max(sizes) - 1], sizes):
                 index = self.index[size]
                 at, which = index.near(prints[:_STEP])
                 inside = room[at + low] >= size
                 at, which = at[inside] + low, which[inside]
-                add(at, index.offset[which], index.item[which])
-        shingles = {SHINGLE_WORDS: windows(hashes, SHINGLE_WORDS)}
-        at, which = self.keys.hits(shingles[SHINGLE_WORDS])
-        inside = room[at] >= SHINGLE_WORDS
-        add(at[inside], self.keys.offset[which[inside]], self.keys.item[which[inside]])
+                text = np.searchsorted(words.first, at, side="right") - 1
+                places.update(zip((at - index.offset[which]).tolist(), index.item[which].tolist(), text.tolist()))
+        shingles: dict[int, np.ndarray] = {}
         for start, item, text in sorted(places):
             size = int(self.sizes[item])
             n, slack = min(SHINGLE_WORDS, size), size // 8

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventflow.llm import decontaminate, licenses, repetition
@@ -50,6 +51,30 @@ def test_edited_items_are_found_wherever_words_changed(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(len(items))]
 
 
+def test_fingerprints_find_all_pairs_that_brute_force_finds(monkeypatch):
+    rng = random.Random(12)
+    items = [[rng.choice("abcdefgh") * rng.randrange(1, 9) + str(rng.randrange(99)) for _ in range(rng.randrange(3, 90))] for _ in range(60)]
+    texts = []
+    for _ in range(400):
+        text = list(rng.choice(items))
+        for _ in range(rng.randrange(5)):
+            text[rng.randrange(len(text))] = f"y{rng.randrange(99)}"
+        texts.append(["before"] * rng.randrange(20) + text + ["after"] * rng.randrange(20))
+
+    def alike(item, text):
+        n = min(5, len(item))
+        own = {tuple(item[k : k + n]) for k in range(len(item) - n + 1)}
+        weight = lambda shingles: sum(len(w) for s in shingles for w in s)
+        return weight(own & {tuple(text[k : k + n]) for k in range(len(text) - n + 1)}) / weight(own)
+
+    table, rows = decontaminate._Items(list(range(60)), [" ".join(i) for i in items], 0.8), pa.array([" ".join(t) for t in texts])
+    expected = [{i for i, item in enumerate(items) if alike(item, text) >= 0.8} for text in texts]
+    assert [set(found) for found in table.found(rows)] == expected
+    assert 100 < sum(map(len, expected)) < 400
+    monkeypatch.setattr(decontaminate, "RADIUS", -1)
+    assert not any(table.found(rows))
+
+
 def test_all_items_are_matched_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 2)
     rows = [(i, " ".join(f"v{i}x{k}" for k in range(20))) for i in range(9)]
