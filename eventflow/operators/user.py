@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventflow.llm.frames import fresh
+
 
 def flat_map(df: DataFrame, col: str, fn: Callable[[str], list], keep: tuple[str, ...] = ("seq",),
              out: str = "word") -> DataFrame:
@@ -124,6 +129,24 @@ def aggregate(df: DataFrame, keys: list[str], value: str, agg: UserAggregate,
     return partial.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(finish, result_schema)
 
 
+# Rows of small windows that a task passes on together.
+ROWS_TOGETHER = 10_000
+
+
+def _together(frames: Iterable[pd.DataFrame], most_rows: int = ROWS_TOGETHER) -> Iterator[pd.DataFrame]:
+    """The same rows in fewer frames.  Only frames of equal column types are
+    joined, so no value changes its type."""
+    held: dict[tuple, list[pd.DataFrame]] = {}
+    rows = 0
+    for frame in frames:
+        held.setdefault((*frame.columns, *frame.dtypes), []).append(frame)
+        rows += len(frame)
+        if rows >= most_rows:
+            yield from (pd.concat(alike, ignore_index=True) for alike in held.values())
+            held, rows = {}, 0
+    yield from (pd.concat(alike, ignore_index=True) for alike in held.values())
+
+
 def per_window(df: DataFrame, keys: list[str],
                fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                schema: T.StructType) -> DataFrame:
@@ -133,9 +156,50 @@ def per_window(df: DataFrame, keys: list[str],
     The group's rows reach ``fn`` as an iterator of Arrow-sized pandas
     batches rather than one frame, so a window of a hot key is streamed
     through its task instead of being held in memory at once.
+
+    Spark sorts the rows by group and marks where each begins.  A task then
+    cuts its batches at the marks, so many small windows share the cost of
+    one batch.
     """
+    begins, nulls = fresh("_begins", df), fresh("_nulls", df)
+    # pandas turns a batch's whole integers into floats for one null, so nulls travel as bits.
+    whole = [f.name for f in df.schema.fields if isinstance(f.dataType, T.IntegralType) and f.nullable]
+    bits = F.concat(F.lit(""), *(F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in whole))
+    group = [F.col(f"`{k}`") for k in keys]
+    first = F.lag(F.lit(True)).over(Window.partitionBy(*group).orderBy(*group)).isNull()
+    filled = {c: F.coalesce(F.col(f"`{c}`"), F.lit(0).cast(df.schema[c].dataType)) for c in whole}
+    rows = df.withColumn(begins, first).withColumn(nulls, bits).withColumns(filled)
+    no_nulls = "0" * len(whole)
+
+    def pieces(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[bool, tuple, pd.DataFrame]]:
+        for pdf in batches:
+            starts, gaps = pdf[begins].to_numpy(), pdf[nulls].to_numpy()
+            some = gaps != no_nulls
+            pdf = pdf.drop(columns=[begins, nulls])
+            of = [pdf[k].array for k in keys]
+            cuts = np.flatnonzero(starts[1:]) + 1
+            for i, j in pairwise([0, *cuts.tolist(), len(pdf)]):
+                if i == j:
+                    continue
+                piece = pdf.iloc[i:j].reset_index(drop=True)
+                key = tuple(values[i] for values in of)
+                if some[i:j].any():
+                    for n, c in enumerate(whole):
+                        piece[c] = piece[c].mask([g[n] == "1" for g in gaps[i:j]])
+                    key = tuple(piece[k].iloc[0] for k in keys)
+                yield bool(starts[i]), key, piece
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = 0
+
+        def numbered() -> Iterator[tuple[int, tuple, pd.DataFrame]]:
+            nonlocal number
+            for new, key, piece in pieces(batches):
+                number += new
+                yield number, key, piece
 
-    def run(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from fn(key, batches)
+        for _, own in groupby(numbered(), key=itemgetter(0)):
+            _, key, piece = next(own)
+            yield from fn(key, chain([piece], (later for _, _, later in own)))
 
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    return rows.mapInPandas(lambda batches: _together(run(batches)), schema)

@@ -161,9 +161,9 @@ WINDOW_ROWS = T.StructType([
 
 
 def emit_rows_with_window(key, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Example whole-window function: re-emit every row with its window."""
-    for rows in batches:
-        yield rows[["seq", "sensor", "event_ms", "window_start", "window_end"]]
+    """Example whole-window function: re-emit every row with its window, whose
+    bounds are columns of the row."""
+    yield from batches
 
 
 @job

@@ -52,3 +52,30 @@ def test_table_function_positions(spark):
     df = spark.createDataFrame([(1, "a,b"), (2, None), (3, "")], "seq long, value string")
     got = user.flat_map(df, "value", lambda v: v.split(","))
     assert bag(got.collect()) == bag([(1, 0, "a"), (1, 1, "b"), (3, 0, "")])
+
+
+def test_window_function_gets_whole_windows_and_exact_integers(spark):
+    big = 2**60 + 1  # a float cannot hold it
+    rows = [(k, w, big + i if k != "b" else None) for k in ("a", "b", None) for w in (0, 10, None) for i in range(7)]
+    rows += [("hot", 0, i) for i in range(25_000)] + [("z", 0, big)]
+    df = spark.createDataFrame(rows, "k string, w long, v long").repartition(5)
+    schema = T.StructType([*df.schema.fields, T.StructField("n", T.LongType())])
+
+    def sized(key, batches):
+        parts = list(batches)
+        n = sum(len(part) for part in parts)
+        for part in parts:
+            assert all(part[c].isna().all() if pd.isna(of) else (part[c] == of).all() for c, of in zip(["k", "w"], key))
+            yield part.assign(n=n)
+
+    got = user.per_window(df, ["k", "w"], sized, schema)
+    sizes = {"hot": 25_000, "z": 1}
+    assert bag(got.collect()) == bag([(k, w, v, sizes.get(k, 7)) for k, w, v in rows])
+
+
+def test_small_windows_share_python_batches(spark, capsys):
+    df = spark.range(0, 4000, numPartitions=2).select("id", (F.col("id") / 2).cast("long").alias("w"))
+    got = user.per_window(df, ["w"], lambda key, batches: batches, df.schema)
+    assert bag(got.collect()) == bag(df.collect())
+    got.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out  # it would build frames and a batch for each window
