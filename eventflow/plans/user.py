@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.operators import user, windows
-from eventflow.plans.streams import _to_parquet, dictionary_line
+from eventflow.plans.streams import _foreach, dictionary_line
 from eventflow.session import job, work_dir
 from eventflow.sources.tables import read_table
-from eventflow.streaming import replay
+from eventflow.streaming import keyed, replay
 from eventflow.streaming.replay import BATCH_ROWS
-from eventflow.streaming.stateful import LATEST_WRITE, keyed_process, latest_write
+from eventflow.streaming.stateful import LATEST_WRITE, latest_write
 
 
 def split_on_space(line: str) -> list[str]:
@@ -89,9 +89,9 @@ def keyed_process_running_concat(spark: SparkSession, root: str,
     base = work_dir(spark, "keyed-process")
     rows = read_table(spark, root, "pair_lines", "seq", "value").filter(F.col("value").isNotNull())
     stream = replay.replay(spark, rows, "seq", f"{base}/input", rows_per_batch)
-    out = keyed_process(stream, "value", ["seq"], append_line, "text string", CONCAT_OUT)
-    _to_parquet(out, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    handler = keyed.process_batches(spark, f"{base}/out", "value", ["seq"], append_line, "text string", CONCAT_OUT)
+    _foreach(stream, handler, f"{base}/checkpoint")
+    return keyed.emitted(spark, f"{base}/out", CONCAT_OUT)
 
 
 LOOKUP_OUT = T.StructType([
@@ -119,10 +119,10 @@ def coprocess_code_lookup(spark: SparkSession, root: str, rows_per_batch: int =
     base = work_dir(spark, "coprocess")
     line = dictionary_line(spark, root).withColumn("tie", F.when(F.col("is_update"), 0).otherwise(1))
     stream = replay.replay(spark, line, "t_ms", f"{base}/input", rows_per_batch)
-    out = keyed_process(stream, "code", ["t_ms", "tie", "seq"], dictionary_or_probe,
-                        LATEST_WRITE, LOOKUP_OUT)
-    _to_parquet(out, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    handler = keyed.process_batches(spark, f"{base}/out", "code", ["t_ms", "tie", "seq"], dictionary_or_probe,
+                                    LATEST_WRITE, LOOKUP_OUT)
+    _foreach(stream, handler, f"{base}/checkpoint")
+    return keyed.emitted(spark, f"{base}/out", LOOKUP_OUT)
 
 
 # Example mergeable aggregate: the sum of n as a 64-bit integer.
@@ -171,5 +171,5 @@ def window_function_rows(spark: SparkSession, root: str) -> DataFrame:
     """A user function over the full contents of each sensor's 10 s window
     (offset 2 s): ``seq, sensor, event_ms, window_start, window_end``."""
     rows = read_table(spark, root, "readings", "seq", "event_ms", "sensor")
-    keyed = windows.tumble(rows, "event_ms", 10_000, 2_000)
-    return user.per_window(keyed, ["sensor", "window_start"], emit_rows_with_window, WINDOW_ROWS)
+    placed = windows.tumble(rows, "event_ms", 10_000, 2_000)
+    return user.per_window(placed, ["sensor", "window_start"], emit_rows_with_window, WINDOW_ROWS)
