@@ -291,11 +291,18 @@ def connected(edges: DataFrame) -> DataFrame:
     return out
 
 
+def _dealt(texts: DataFrame, runs: int, depth: int) -> DataFrame:
+    """Rows ``(id, run, path)``, one for each text and run, with the shingles that this
+    run sampled.  Those of the other runs would make up most of what is shuffled."""
+    rows = texts.select("id", "path", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    return rows.select("id", "run", F.slice("path", F.col("run") * depth + 1, F.lit(depth)).alias("path"))
+
+
 def _buckets(texts: DataFrame, runs: int, depth: int) -> DataFrame:
     """Rows ``(id, run, leaf, members)`` of the buckets with two texts or more.
     Buckets above a tile's size are split again while there are levels left."""
-    path = lambda level: [F.col("path")[F.col("run") * depth + k] for k in range(level)]
-    rest = texts.select("id", "path", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    path = lambda level: [F.col("path")[k] for k in range(level)]
+    rest = _dealt(texts, runs, depth)
     out = []
     for level in range(1, depth + 1):
         own = rest.withColumn("leaf", F.xxhash64("run", *path(level)))

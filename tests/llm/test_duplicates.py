@@ -137,3 +137,9 @@ def test_rows_without_an_id_are_spread_over_groups(spark, monkeypatch):
     rows = [(None, same if i % 2 else " ".join(f"own{i}x{k}" for k in range(100))) for i in range(400)]
     clean = repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(r.n_removed for r in clean.collect()) == [0] * 201 + [100] * 199
+
+
+def test_a_run_carries_its_own_samples_only(spark):
+    texts = spark.createDataFrame([(7, list(range(6)))], "id long, path array<long>")
+    dealt = near_duplicates._dealt(texts, runs=2, depth=3).orderBy("run").collect()
+    assert [tuple(row) for row in dealt] == [(7, 0, [0, 1, 2]), (7, 1, [3, 4, 5])]
