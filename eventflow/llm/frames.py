@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from eventflow.session import work_dir
 
+BITMAPS = 8192  # of 32,768 bits each: 32 MB
+_BITS_FOR_EACH_KEY = 16
+
 
 def fresh(name: str, *frames: DataFrame) -> str:
     """A column name like ``name`` that none of the frames has."""
@@ -29,6 +32,25 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``df`` without most of the rows whose ``key`` is not in ``keys``.
+
+    No row with a partner is lost, and about one in sixteen of the others stays, so a
+    join must follow; it then shuffles little more than the rows that it returns.
+    All tasks get a bitmap of hashed keys.  It grows with ``keys`` up to ``BITMAPS``;
+    with more keys than that (about 17 million) more of the other rows stay.
+    """
+    bitmaps = min(BITMAPS, keys.count() * _BITS_FOR_EACH_KEY // 32768 + 1)
+    place = F.pmod(F.xxhash64(key), F.lit(bitmaps * 32768))
+    number, bit = F.shiftright(place, 15), place.bitwiseAND(32767)
+    number_, bits_ = fresh("number", df), fresh("bits", df)
+    marks = keys.select(number.alias(number_), bit.alias(bits_)).repartition(number_)
+    marks = marks.groupBy(number_).agg(F.bitmap_construct_agg(bits_).alias(bits_))
+    byte = F.conv(F.hex(F.substring(bits_, F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = F.getbit(byte, bit.bitwiseAND(7)) == 1
+    return df.join(F.broadcast(marks), (number == F.col(number_)) & marked, "left_semi")
+
+
 def one_for_each(df: DataFrame, key: str) -> DataFrame:
     """One of the rows with equal ``key``.  Unlike an aggregate, a window sorts long
     rows only once, after the shuffle, which a join on ``key`` then shares."""

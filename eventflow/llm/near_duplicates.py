@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.frames import fresh, one_for_each, stored
+from eventflow.llm.frames import fresh, likely_in, one_for_each, stored
 from eventflow.llm.words import Words, mix, slices, windows
 
 SHINGLE_WORDS = 5
@@ -242,12 +242,14 @@ def _links(sets: DataFrame, similarity: float) -> DataFrame:
     tiles = tiles.withColumn("tile_a", F.explode(F.when(F.col("mark") == 2, everywhere).otherwise(F.array("side"))))
     links = stored(_compared(tiles.withColumn("tile_b", F.lit(0)), _link(similarity), schema), "links")
 
-    alone = links.where("alone").select("leaf", "id").distinct()
+    alone = stored(links.where("alone").select("leaf", "id").distinct(), "alone")
     if not alone.isEmpty():
         sizes = alone.groupBy("leaf").agg(F.ceil(F.count("*") / TILE).alias("others"))
-        bucket = texts.join(sizes, "leaf").withColumn("mark", F.lit(0))
+        # few buckets are so large, and few of their texts are apart
+        bucket = likely_in(texts, sizes, "leaf").join(sizes, "leaf").withColumn("mark", F.lit(0))
         whole = bucket.withColumn("tile_a", F.col("side")).withColumn("tile_b", _up_to(F.col("others")))
-        rest = bucket.join(alone, ["leaf", "id"], "left_semi").withColumn("tile_a", _up_to(F.col("sides")))
+        rest = likely_in(texts, alone, "id").join(sizes, "leaf").withColumn("mark", F.lit(0))
+        rest = rest.join(alone, ["leaf", "id"], "left_semi").withColumn("tile_a", _up_to(F.col("sides")))
         rest = rest.withColumn("tile_b", F.pmod(F.xxhash64("id"), "others"))
         links = links.union(stored(_compared(whole.unionByName(rest), _link(similarity), schema), "links"))
     return links.where("id != with_id").select(F.col("id").alias("a"), F.col("with_id").alias("b"))
@@ -257,7 +259,8 @@ def _link_counts(sets: DataFrame, roots: DataFrame, similarity: float) -> DataFr
     """Rows ``(id, links)``: each two texts of a component are compared once."""
     sizes = roots.groupBy("root").agg(F.ceil(F.count("*") / TILE).alias("sides"))
     tiles = roots.join(sizes, "root").withColumn("mark", F.pmod(F.xxhash64("id"), "sides"))
-    tiles = tiles.join(sets.select("id", "copies", "shingles"), "id").withColumn("other", _up_to(F.col("sides")))
+    linked = likely_in(sets.select("id", "copies", "shingles"), roots, "id")
+    tiles = tiles.join(linked, "id").withColumn("other", _up_to(F.col("sides")))
     tiles = tiles.select(
         F.col("root").alias("leaf"), F.least("mark", "other").alias("tile_a"), F.greatest("mark", "other").alias("tile_b"),
         "id", "mark", "copies", "shingles")
@@ -307,10 +310,14 @@ def _buckets(texts: DataFrame, runs: int, depth: int) -> DataFrame:
     for level in range(1, depth + 1):
         own = rest.withColumn("leaf", F.xxhash64("run", *path(level)))
         sizes = own.groupBy("leaf").agg(F.count("*").alias("members")).where("members > 1")
-        own = own.join(sizes, "leaf")
+        sizes = stored(sizes, "sizes")
+        # most texts are alone in their buckets
+        own = stored(likely_in(own, sizes, "leaf").join(sizes, "leaf"), "buckets")
         done = F.lit(True) if level == depth else F.col("members") <= TILE
         out.append(own.where(done).select("id", "run", "leaf", "members"))
         rest = own.where(~done).drop("leaf", "members")
+        if rest.isEmpty():
+            break
     first, *others = out
     for other in others:
         first = first.union(other)
@@ -343,17 +350,18 @@ def _classes(
         F.min(F.struct(first.alias("first"), "path")).alias("s"), F.count("*").alias("copies"))
     texts = stored(texts.select("set_a", "set_b", F.xxhash64("set_a", "set_b").alias("id"), "s.first", "s.path", "copies"), "texts")
 
-    members = stored(_buckets(texts, runs, DEPTH), "buckets")
+    members = _buckets(texts, runs, DEPTH)
     # Buckets of different runs that hold the same texts are compared once.
     alike = members.groupBy("leaf").agg(F.min("run").alias("run"), F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"))
     kept = alike.groupBy("n", "sum").agg(F.min(F.struct("run", "leaf"))["leaf"].alias("leaf"))
     own = members.join(kept, "leaf", "left_semi").groupBy("id").agg(F.collect_list(F.struct("leaf", "members")).alias("own"))
-    own = own.join(texts.select("id", "first.row", "copies"), "id")
-    source = docs.select(row.alias("row"), column(text).alias("text"))
-    sets = source.join(own, "row").withColumn("shingles", _set_of(shingle_words)(F.col("text")))
+    own = stored(own.join(texts.select("id", "first.row", "copies"), "id"), "own")
+    # Texts that share no bucket are left out before the join shuffles the others.
+    source = likely_in(docs.select(row.alias("row"), column(text).alias("text")), own, "row")
+    sets = source.select("row", _set_of(shingle_words)(F.col("text")).alias("shingles")).join(own, "row")
     sets = stored(sets.select("id", "copies", "shingles", "own"), "shingles")
 
-    roots = connected(_links(sets, similarity)).withColumnRenamed("node", "id")
+    roots = stored(connected(_links(sets, similarity)).withColumnRenamed("node", "id"), "roots")
     least = roots.join(texts.select("id", "first"), "id").groupBy("root").agg(F.min("first").alias("class"))
     classes = roots.join(least, "root").select("id", "class")
     found = texts.select("set_a", "set_b", "id", "first", "copies").join(classes, "id", "left")

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from eventflow.llm import near_duplicates, repeated_text
+from eventflow.llm import frames, near_duplicates, repeated_text
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -143,3 +143,13 @@ def test_a_run_carries_its_own_samples_only(spark):
     texts = spark.createDataFrame([(7, list(range(6)))], "id long, path array<long>")
     dealt = near_duplicates._dealt(texts, runs=2, depth=3).orderBy("run").collect()
     assert [tuple(row) for row in dealt] == [(7, 0, [0, 1, 2]), (7, 1, [3, 4, 5])]
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark, monkeypatch):
+    rows, keys = spark.range(20_000).withColumnRenamed("id", "row"), spark.range(0, 20_000, 10).withColumnRenamed("id", "row")
+    left = {r.row for r in frames.likely_in(rows, keys, "row").collect()}
+    assert set(range(0, 20_000, 10)) <= left and len(left) < 2000 + 18_000 / 8
+    assert frames.likely_in(rows, keys.where("row < 0"), "row").count() == 0
+    monkeypatch.setattr(frames, "BITMAPS", 1)  # too small for the keys: more rows stay, none is lost
+    many = spark.range(0, 200_000, 2).withColumnRenamed("id", "row")
+    assert frames.likely_in(many, many, "row").count() == 100_000
