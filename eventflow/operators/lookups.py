dict_snapshots: share the snapshots of updates evenly among tasks

Symptom: One task wrote nearly all snapshots, while the others had ended long before.
Evidence: The updates are few bytes, so Spark merged their partitions, though each update gives one row per entry; over 30,312 update lines one task wrote 12.1 million rows in 8.2 s.
Fix: Each block of 4,096 updates is now a partition of its own, which Spark does not merge; blocks hold equally many updates, however often one code is written.
Effect: at 1 GB of input CPU 367 -> 400 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 57 -> 5 s, peak JVM execution memory of a task 81 -> 71 MB; at 6 GB of input CPU 8955 -> 2752 s, shuffle 0.10 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 795 -> 126 s, peak JVM execution memory of a task 129 -> 109 MB; with hot keys, at 1 GB of input CPU 357 -> 364 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 81 -> 71 MB.

@@ -275,6 +275,8 @@ def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = No
     blocks: a value is copied to each block it is current in, and each block
     pairs its events with its values under the range condition.  The output
     is the sum over events of the dictionary size, as the operation demands.
+    Blocks hold equally many events and each is a task of its own, so tasks stay
+    even however often single codes are written.
 
     ``initial`` (``key, seq, name``: one row per entry, written before every
     update here) is the dictionary the updates start from, e.g. what earlier
@@ -289,10 +291,12 @@ def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = No
     )
     last_seq = events.select(F.max("upd_seq")).scalar()
     if block_size:
-        at = lambda seq: F.floor(seq / F.lit(int(block_size)).cast("long")).cast("long")
+        at = lambda seq: F.floor(seq / F.lit(int(block_size)).cast("long")).cast("int")
+        tasks = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     else:
         blocks = auto_blocks(events, "upd_seq", SNAPSHOT_BLOCK_ROWS)
-        at = lambda seq: block_at(blocks, seq)
+        at = lambda seq: block_at(blocks, seq).cast("int")
+        tasks = max(1, len(blocks[0]) - 1) * blocks[1]
     first_seq = events.select(F.min("upd_seq")).scalar()
     ev = events.withColumn("_blk", at(F.col("upd_seq")))
     # A value is copied to the blocks from its write (or the first event,
@@ -308,7 +312,9 @@ def snapshots(updates: DataFrame, key: str = "code", block_size: int | None = No
             )
         ),
     )
-    joined = ev.join(vb, "_blk").where(
+    # Partitions by id are not merged, as those of a few small input rows would be.
+    ev, vb = (rows.repartitionById(tasks, F.col("_blk")) for rows in (ev, vb))
+    joined = vb.join(ev, "_blk").where(
         (F.col("from_seq") <= F.col("upd_seq"))
         & (F.col("to_seq").isNull() | (F.col("upd_seq") < F.col("to_seq")))
     )

@@ -60,6 +60,21 @@ def test_snapshots_and_feed(spark):
     assert updates == sorted(["(CN,China)", "(FR,France)", "(CN,中国)"])
 
 
+def test_snapshots_are_spread_evenly_over_tasks(spark, monkeypatch):
+    # Made-up updates: two of three write one code; one comes twice, one has no name.
+    monkeypatch.setattr(lookups, "SNAPSHOT_BLOCK_ROWS", 100)
+    rows = [(i, "hot" if i % 3 else f"c{i % 10}", f"n{i}" if i != 400 else None) for i in range(800)]
+    rows.append(rows[500])
+    snaps = lookups.snapshots(spark.createDataFrame(rows, "seq long, code string, name string"))
+    current, expected = {}, []
+    for seq, code, name in sorted(rows, key=lambda r: r[0]):
+        current[code] = name
+        expected += [(seq, c, n, n and f"{c}--->{n}") for c, n in current.items()]
+    assert bag(snaps.collect()) == bag(expected)
+    per_task = [r["count"] for r in snaps.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= 8 and max(per_task) < 1.5 * sorted(per_task)[len(per_task) // 2]
+
+
 def test_lookup_forms_agree_on_tables(spark, sf01):
     plain = dictionary.code_lookup(spark, sf01)
     salted = dictionary.code_lookup_salted(spark, sf01).select(
